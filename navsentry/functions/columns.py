@@ -55,24 +55,19 @@ def canonical_fault_type(c: str | Column) -> Column:
     return F.when(t.isin(FAULT_TYPES), t)
 
 
+def _literal_map(mapping: dict) -> Column:
+    return F.create_map(*[F.lit(v) for kv in mapping.items() for v in kv])
+
+
 def canonical_fund_type(c: str | Column) -> Column:
     """Fund class in its canonical spelling, matched ignoring case and outer space."""
-    t = F.lower(strip(c))
-    expr = None
-    for name in FUND_TYPES:
-        expr = (F.when(t == name.lower(), F.lit(name)) if expr is None
-                else expr.when(t == name.lower(), F.lit(name)))
-    return expr
+    spelling = _literal_map({name.lower(): name for name in FUND_TYPES})
+    return F.try_element_at(spelling, F.lower(strip(c)))
 
 
 def class_threshold(fund_type: str | Column) -> Column:
     """Default threshold of a canonical fund class."""
-    ft = col(fund_type)
-    expr = None
-    for name, value in CLASS_THRESHOLDS.items():
-        expr = (F.when(ft == name, F.lit(value)) if expr is None
-                else expr.when(ft == name, F.lit(value)))
-    return expr
+    return F.try_element_at(_literal_map(CLASS_THRESHOLDS), col(fund_type))
 
 
 def clean_regime(c: str | Column) -> Column:
@@ -89,3 +84,25 @@ def nav_key(fund_id: str | Column = "fund_id", price_date: str | Column = "price
     """
     days = F.datediff(col(price_date), F.lit("1900-01-01").cast("date"))
     return col(fund_id) * F.lit(1_000_000) + days.cast("long")
+
+
+# 1900-01-01 was a Monday; weekdays are counted from it.
+_WEEKDAY_EPOCH = "1900-01-01"
+
+
+def weekdays_before(d: str | Column) -> Column:
+    """Number of Monday-to-Friday dates from 1900-01-01 up to, not including, ``d``.
+
+    The difference of two values counts the weekdays between two dates with
+    plain arithmetic, so calendars need no window over all dates.  A Saturday
+    or Sunday counts the same as the following Monday.
+    """
+    k = F.datediff(col(d), F.lit(_WEEKDAY_EPOCH).cast("date"))
+    return (F.floor(k / 7) * 5 + F.least(F.pmod(k, F.lit(7)), F.lit(5))).cast("long")
+
+
+def weekday_date(n: str | Column) -> Column:
+    """The date of weekday number ``n`` (inverse of ``weekdays_before`` on weekdays)."""
+    n = col(n)
+    days = F.floor(n / 5) * 7 + F.pmod(n, F.lit(5))
+    return F.date_add(F.lit(_WEEKDAY_EPOCH).cast("date"), days.cast("int"))

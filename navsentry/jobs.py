@@ -79,31 +79,30 @@ def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fund isolation forest score of each scored row."""
     w = Workload(spark, data_dir)
     std = scoring.with_standardized(w.scoring_rows).select(*KEY, *outliers.STANDARDIZED)
-    return scoring.with_raw_outlier_scores(std, w.params, density=False).select(*KEY, "raw_if")
+    return scoring.with_model_scores(std, w.params, density=False).select(*KEY, "raw_if")
 
 
 def local_outlier_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fund local outlier factor of each scored row."""
     w = Workload(spark, data_dir)
     std = scoring.with_standardized(w.scoring_rows).select(*KEY, *outliers.STANDARDIZED)
-    return scoring.with_raw_outlier_scores(std, w.params, forest=False).select(*KEY, "raw_lof")
+    return scoring.with_model_scores(std, w.params, forest=False).select(*KEY, "raw_lof")
 
 
 def _raw_scores(w: Workload) -> DataFrame:
     std = scoring.with_standardized(w.scoring_rows).select(*KEY, *outliers.STANDARDIZED)
-    return scoring.with_raw_outlier_scores(std, w.params)
+    return scoring.with_model_scores(std, w.params)
 
 
 def minmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw model scores rescaled to 0..1 per fund."""
-    return scoring.with_minmax(_raw_scores(Workload(spark, data_dir))).select(
+    return _raw_scores(Workload(spark, data_dir)).select(
         *KEY, "raw_if", "raw_lof", "isolation_score", "lof_score")
 
 
 def contamination_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's worst 3% under each model."""
-    w = Workload(spark, data_dir)
-    return scoring.with_contamination_flags(_raw_scores(w), w.params.contamination).select(
+    return _raw_scores(Workload(spark, data_dir)).select(
         *KEY, "raw_if", "raw_lof", "iso_flag", "lof_flag")
 
 

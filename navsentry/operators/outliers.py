@@ -32,6 +32,8 @@ MAX_SAMPLES = 256
 SEED = 42
 N_NEIGHBORS = 20
 LOF_EPS = 1e-10
+MINMAX_EPS = 1e-9
+CONTAMINATION = 0.03
 
 STANDARDIZED = ["s_return", "s_volatility", "s_tracking_error", "s_drawdown"]
 
@@ -140,29 +142,71 @@ def local_outlier_factor_scores(x: np.ndarray, n_neighbors: int = N_NEIGHBORS,
     return lrd[neighbours].mean(axis=1) / lrd
 
 
-def _scorer(forest: bool, density: bool, n_trees: int, seed: int, n_neighbors: int):
+def minmax(values: np.ndarray, eps: float = MINMAX_EPS) -> np.ndarray:
+    """``(x - min) / (max - min + eps)`` over the non-NaN values."""
+    if np.all(np.isnan(values)):
+        return values.copy()
+    lo, hi = np.nanmin(values), np.nanmax(values)
+    return (values - lo) / (hi - lo + eps)
+
+
+def worst_share(values: np.ndarray, share: float) -> np.ndarray:
+    """True where a value lies strictly below the ``share`` percentile.
+
+    The percentile interpolates linearly between order statistics at position
+    ``share * (n - 1)``; NaN values are left out and never flagged.
+    """
+    known = ~np.isnan(values)
+    flags = np.zeros(len(values), dtype=bool)
+    if known.any():
+        cut = np.percentile(values[known], 100.0 * share)
+        flags[known] = values[known] < cut
+    return flags
+
+
+def _scorer(forest: bool, density: bool, n_trees: int, seed: int, n_neighbors: int,
+            contamination: float):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("price_date", kind="stable").reset_index(drop=True)
         x = pdf[STANDARDIZED].to_numpy(dtype=float)
         fund_id = int(pdf["fund_id"].iloc[0])
-        pdf["raw_if"] = (isolation_forest_scores(x, n_trees=n_trees, seed=seed, key=fund_id)
-                         if forest else np.nan)
-        pdf["raw_lof"] = (local_outlier_factor_scores(x, n_neighbors=n_neighbors)
-                          if density else np.nan)
+        nan = np.full(len(pdf), np.nan)
+        raw_if = (isolation_forest_scores(x, n_trees=n_trees, seed=seed, key=fund_id)
+                  if forest else nan)
+        raw_lof = local_outlier_factor_scores(x, n_neighbors=n_neighbors) if density else nan
+        pdf["raw_if"] = raw_if
+        pdf["raw_lof"] = raw_lof
+        pdf["isolation_score"] = 1.0 - minmax(raw_if)
+        pdf["lof_score"] = minmax(raw_lof)
+        pdf["iso_flag"] = worst_share(raw_if, contamination)
+        pdf["lof_flag"] = worst_share(-raw_lof, contamination)
         return pdf
     return score
 
 
+MODEL_COLUMNS = [("raw_if", T.DoubleType()), ("raw_lof", T.DoubleType()),
+                 ("isolation_score", T.DoubleType()), ("lof_score", T.DoubleType()),
+                 ("iso_flag", T.BooleanType()), ("lof_flag", T.BooleanType())]
+
+
 def outlier_scores(standardized: DataFrame, forest: bool = True, density: bool = True,
-                   n_trees: int = N_TREES, seed: int = SEED,
-                   n_neighbors: int = N_NEIGHBORS) -> DataFrame:
-    """The input rows with raw forest and LOF scores, fitted and applied per fund.
+                   n_trees: int = N_TREES, seed: int = SEED, n_neighbors: int = N_NEIGHBORS,
+                   contamination: float = CONTAMINATION) -> DataFrame:
+    """The input rows with the per-fund model columns added.
+
+    Adds ``raw_if`` and ``raw_lof``; their per-fund rescaling to 0..1
+    (``isolation_score = 1 - m(raw_if)``, ``lof_score = m(raw_lof)`` with
+    ``m(x) = (x - min) / (max - min + 1e-9)``); and the flags for each fund's
+    worst ``contamination`` share (``raw_if`` and ``-raw_lof`` strictly below
+    their percentile).  These per-fund statistics of the scores are computed
+    where the scores are, because Spark cannot tell that the grouped call's
+    output is still partitioned by fund and would shuffle again for windows.
 
     The input needs ``fund_id``, ``price_date`` and the four standardised
     features; its other columns pass through unchanged, so no join back on the
-    key (and no extra shuffle) is needed.
+    key is needed.
     """
-    schema = T.StructType(standardized.schema.fields + [
-        T.StructField("raw_if", T.DoubleType()), T.StructField("raw_lof", T.DoubleType())])
-    return (standardized.groupBy("fund_id")
-            .applyInPandas(_scorer(forest, density, n_trees, seed, n_neighbors), schema))
+    schema = T.StructType(standardized.schema.fields
+                          + [T.StructField(n, t) for n, t in MODEL_COLUMNS])
+    scorer = _scorer(forest, density, n_trees, seed, n_neighbors, contamination)
+    return standardized.groupBy("fund_id").applyInPandas(scorer, schema)

@@ -29,7 +29,6 @@ ANOMALY_COLUMNS = ["fund_id", "price_date", "nav_value", "daily_return", "z_scor
                    "is_cssf_breach", "cssf_threshold", "breach_magnitude", "market_regime",
                    "anomaly_cause", "llm_rationale", "reviewed"]
 
-MINMAX_EPS = 1e-9
 
 
 @dataclass(frozen=True)
@@ -92,38 +91,14 @@ def with_standardized(scored: DataFrame) -> DataFrame:
     return scored.withColumns(cols)
 
 
-def with_raw_outlier_scores(standardized: DataFrame, params: DetectorParams = DetectorParams(),
-                            forest: bool = True, density: bool = True) -> DataFrame:
-    """Adds ``raw_if`` and ``raw_lof`` from one grouped call per fund."""
+def with_model_scores(standardized: DataFrame, params: DetectorParams = DetectorParams(),
+                      forest: bool = True, density: bool = True) -> DataFrame:
+    """Adds the forest and LOF scores, their 0..1 rescaling and worst-share flags
+    from one grouped call per fund (see ``outliers.outlier_scores``)."""
     return outliers.outlier_scores(standardized, forest=forest, density=density,
                                    n_trees=params.n_trees, seed=params.seed,
-                                   n_neighbors=params.n_neighbors)
-
-
-def with_minmax(df: DataFrame) -> DataFrame:
-    """``isolation_score = 1 - m(raw_if)`` and ``lof_score = m(raw_lof)`` with
-    ``m(x) = (x - min) / (max - min + 1e-9)`` per fund."""
-    w = per_fund()
-
-    def m(c: str) -> Column:
-        lo = F.min(c).over(w)
-        return (F.col(c) - lo) / (F.max(c).over(w) - lo + F.lit(MINMAX_EPS))
-
-    return df.withColumns({"isolation_score": F.lit(1.0) - m("raw_if"),
-                           "lof_score": m("raw_lof")})
-
-
-def with_contamination_flags(df: DataFrame, contamination: float = 0.03) -> DataFrame:
-    """Each fund's worst ``contamination`` share: strictly below the exact,
-    linearly interpolated percentile (of ``raw_if`` and of ``-raw_lof``)."""
-    w = per_fund()
-    neg_lof = -F.col("raw_lof")
-    return df.withColumns({
-        "iso_flag": F.coalesce(F.col("raw_if") < F.percentile("raw_if", contamination).over(w),
-                               F.lit(False)),
-        "lof_flag": F.coalesce(neg_lof < F.percentile(neg_lof, contamination).over(w),
-                               F.lit(False)),
-    })
+                                   n_neighbors=params.n_neighbors,
+                                   contamination=params.contamination)
 
 
 def with_materiality(df: DataFrame) -> DataFrame:
@@ -164,9 +139,7 @@ def with_risk_points(df: DataFrame, z_threshold: float = 3.0) -> DataFrame:
 
 def score(scoring_rows: DataFrame, params: DetectorParams = DetectorParams()) -> DataFrame:
     """All detector columns for every scored row."""
-    df = with_standardized(with_z_score(scoring_rows))
-    df = with_raw_outlier_scores(df, params)
-    df = with_contamination_flags(with_minmax(df), params.contamination)
+    df = with_model_scores(with_standardized(with_z_score(scoring_rows)), params)
     df = with_statistical_flag(with_materiality(df), params.z_threshold)
     return with_risk_points(df, params.z_threshold)
 
