@@ -9,3 +9,12 @@ model.  Every step partitions by fund, so work scales with the number of funds.
 """
 
 __all__ = ["session", "schemas", "jobs"]
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions that run inside Spark tasks (the per-fund models, the
+# response parser) are pickled together with this package's code, so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

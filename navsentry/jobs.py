@@ -7,10 +7,26 @@ to collect, write or explain it.
 
 from __future__ import annotations
 
+import hashlib
+import os
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navsentry.operators import features, outliers, panel, scoring
+from navsentry import schemas
+from navsentry.functions.columns import nav_key
+from navsentry.operators import (
+    calendar, faults, features, outliers, panel, quality, rationale, refresh, reports, scoring,
+    valuation,
+)
+from navsentry.plans import lifecycle, pipeline, validation
+from navsentry.plans.store import TableStore
+from navsentry.session import tables_root
+from navsentry.sources import jdbc
+from navsentry.sources.raw import RawTables
+from navsentry.streaming import feed as feed_stream
 from navsentry.workload import Workload
 
 KEY = ["fund_id", "price_date"]
@@ -132,3 +148,431 @@ def flagged_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def breach_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaching fund-days, their excess and how unusual they were for the fund."""
     return scoring.breach_screen(Workload(spark, data_dir).scoring_rows)
+
+
+# ---------------------------------------------------------------------------
+# Stored tables: each job that writes keeps its tables in its own database
+# under the shared checkpoint folder, so jobs never overwrite each other's
+# tables and a rerun on the same inputs is idempotent.
+# ---------------------------------------------------------------------------
+
+def job_store(spark: SparkSession, job: str, data_dir: str) -> "TableStore":
+    """The table store of one job on one input folder."""
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    return TableStore(spark, f"navsentry_{job}_{digest}")
+
+
+def _run_time():
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def stored_fund_master_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fund dimension and rejections into stored tables; return the dimension."""
+    store = job_store(spark, "fund_master_load", data_dir)
+    lifecycle.create_all(store)
+    pipeline.load_funds(store, RawTables(spark, data_dir))
+    return store.read("dim_fund")
+
+
+def stored_nav_panel_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the panel into its stored table (quarantining rejected records) and return it."""
+    store = job_store(spark, "nav_panel_load", data_dir)
+    raw = RawTables(spark, data_dir)
+    lifecycle.create_all(store)
+    pipeline.load_funds(store, raw)
+    pipeline.load_panel(store, raw, _run_time())
+    store.create("feed_rejections", schemas.FEED_REJECTIONS)
+    store.insert_new("feed_rejections", panel.feed_rejections(raw.nav_prices, store.read("dim_fund")),
+                     ["record_id", "reason"])
+    stored = store.read("fact_nav_pricing")
+    received = Workload(spark, data_dir).panel.select(*KEY, "received_at")
+    return stored.join(received, KEY, "inner").select(*panel.PANEL_COLUMNS)
+
+
+def keys_and_defaults(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
+    """Surrogate id and declared defaults of every panel row."""
+    when = run_time if run_time is not None else _run_time()
+    return panel.keys_and_defaults(Workload(spark, data_dir).panel, when)
+
+
+def business_calendar(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Weekdays of a range, by default the feed's first to last price date."""
+    if start is None or end is None:
+        lo, hi = calendar.feed_date_range(RawTables(spark, data_dir).nav_prices)
+        start = lo if start is None else start
+        end = hi if end is None else end
+    return calendar.business_calendar(spark, start, end)
+
+
+def _feed_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.feed_calendar(RawTables(spark, data_dir).nav_prices)
+
+
+def fund_date_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted fund with every business day of the feed's range."""
+    w = Workload(spark, data_dir)
+    lo, hi = calendar.feed_date_range(w.raw.nav_prices)
+    return calendar.fund_date_grid(w.funds, lo, hi, w.panel)
+
+
+def missing_price_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpriced weekdays inside each fund's priced life."""
+    return calendar.missing_price_dates(Workload(spark, data_dir).panel)
+
+
+def regime_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timeline regime of every panel row."""
+    w = Workload(spark, data_dir)
+    return calendar.regime_tagging(w.panel, w.raw.regime_segments, _feed_calendar(spark, data_dir))
+
+
+def regime_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows whose delivered regime disagrees with the timeline."""
+    w = Workload(spark, data_dir)
+    return calendar.regime_mismatch(w.panel, w.raw.regime_segments, _feed_calendar(spark, data_dir))
+
+
+def nav_compounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NAV path rebuilt from opening NAV and stored returns."""
+    w = Workload(spark, data_dir)
+    return valuation.nav_compounding(w.panel, w.funds).select(*KEY, "nav_rebuilt")
+
+
+def valuation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilt NAVs as stored valuation rows."""
+    w = Workload(spark, data_dir)
+    return valuation.valuation_rows(valuation.nav_compounding(w.panel, w.funds))
+
+
+def nav_return_consistency(spark: SparkSession, data_dir: str, eps: float = 1e-6) -> DataFrame:
+    """Rows whose stored return disagrees with the NAV move."""
+    return valuation.nav_return_consistency(Workload(spark, data_dir).panel, eps)
+
+
+def eligible_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which faults may be planted."""
+    return faults.eligible_dates(Workload(spark, data_dir).panel)
+
+
+def plan_dates(spark: SparkSession, data_dir: str, seed: int = 99) -> DataFrame:
+    """Seeded planting date of every valid fault plan entry."""
+    w = Workload(spark, data_dir)
+    return faults.plan_dates(w.raw.fault_plan, faults.eligible_dates(w.panel), seed)
+
+
+def fault_injection(spark: SparkSession, data_dir: str, seed: int = 99) -> DataFrame:
+    """Load the panel, plant the plan's faults into the stored panel, return it."""
+    store = job_store(spark, "fault_injection", data_dir)
+    raw = RawTables(spark, data_dir)
+    lifecycle.create_all(store)
+    pipeline.load_funds(store, raw)
+    pipeline.load_panel(store, raw, _run_time())
+    pipeline.inject_faults(store, raw, seed)
+    return store.read("fact_nav_pricing").select(
+        *KEY, "nav_value", "daily_return", "is_injected_anomaly", "anomaly_type")
+
+
+def stored_feature_computation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four features onto the stored panel and return them."""
+    store = job_store(spark, "feature_computation", data_dir)
+    raw = RawTables(spark, data_dir)
+    lifecycle.create_all(store)
+    pipeline.load_funds(store, raw)
+    pipeline.load_panel(store, raw, _run_time())
+    pipeline.compute_features(store)
+    return store.read("fact_nav_pricing").select(*KEY, *features.FEATURES)
+
+
+def anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the stored panel, store the flagged rows and return the anomaly table."""
+    store = job_store(spark, "anomaly_detection", data_dir)
+    raw = RawTables(spark, data_dir)
+    lifecycle.create_all(store)
+    pipeline.load_funds(store, raw)
+    pipeline.load_panel(store, raw, _run_time())
+    pipeline.compute_features(store)
+    pipeline.detect_anomalies(store, scoring.DetectorParams(), _run_time())
+    return store.read("fact_anomalies").select("anomaly_id", *scoring.ANOMALY_COLUMNS)
+
+
+def stored_flagged_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert flagged rows into the anomaly table (skipping stored ones) and return them."""
+    return anomaly_detection(spark, data_dir).select(*scoring.ANOMALY_COLUMNS)
+
+
+def escalation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaches with risk of at least 60 and no rationale, highest risk first."""
+    w = Workload(spark, data_dir)
+    return rationale.escalation_queue(w.anomalies, w.funds)
+
+
+def asof_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-row context of each fund-day a rationale was requested for."""
+    w = Workload(spark, data_dir)
+    return rationale.asof_context(w.panel, w.raw.model_responses)
+
+
+def _prompts(w: Workload) -> tuple[DataFrame, DataFrame]:
+    queue = rationale.escalation_queue(w.anomalies, w.funds)
+    context = rationale.asof_context(w.panel, queue)
+    return queue, rationale.prompt_build(queue, context)
+
+
+def prompt_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request text of every queued anomaly."""
+    return _prompts(Workload(spark, data_dir))[1]
+
+
+def batch_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prompts of the queue answered by replaying the stored model responses."""
+    w = Workload(spark, data_dir)
+    return rationale.replayed_completions(_prompts(w)[1], w.raw.model_responses)
+
+
+def rationale_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue, prompt, answer (replayed), parse and resolve each escalated anomaly."""
+    w = Workload(spark, data_dir)
+    queue, prompts = _prompts(w)
+    answers = rationale.replayed_completions(prompts, w.raw.model_responses)
+    attempts = answers.select(
+        nav_key().alias("response_id"), *KEY,
+        F.lit(1).alias("attempt"), "requested_at", "response_text", "error_message")
+    outcomes = rationale.rationale_apply(attempts)
+    return (queue.select("queue_rank", *KEY, "risk_score")
+            .join(prompts, KEY, "inner")
+            .join(outcomes.select(*KEY, "status", "llm_rationale", "llm_confidence"), KEY, "left"))
+
+
+def response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored response classified and parsed."""
+    parsed = rationale.response_parse(RawTables(spark, data_dir).model_responses)
+    return parsed.select("response_id", *KEY, "attempt", "status", "llm_rationale",
+                         "llm_confidence")
+
+
+def response_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid-JSON responses as trimmed ASCII-safe text."""
+    return rationale.response_fallback(
+        rationale.response_parse(RawTables(spark, data_dir).model_responses))
+
+
+def rationale_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One resolved rationale and confidence per anomaly with stored responses."""
+    applied = rationale.rationale_apply(RawTables(spark, data_dir).model_responses)
+    return applied.select(*KEY, "llm_rationale", "llm_confidence", "status", "attempts_used")
+
+
+def response_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalies whose attempts all failed."""
+    return rationale.response_retry_queue(
+        rationale.rationale_apply(RawTables(spark, data_dir).model_responses))
+
+
+def rationale_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of a rationale run."""
+    return rationale.rationale_run_stats(
+        rationale.rationale_apply(RawTables(spark, data_dir).model_responses))
+
+
+def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored, breaching, extreme-z and flagged rows per fund and in total."""
+    return reports.flag_counts(Workload(spark, data_dir).scored)
+
+
+def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of a run."""
+    return reports.headline_kpis(Workload(spark, data_dir).scored)
+
+
+def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund, agreement of the three statistical detectors."""
+    return reports.detector_agreement(Workload(spark, data_dir).scored)
+
+
+def regime_breach_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach rates by timeline regime and fund class."""
+    w = Workload(spark, data_dir)
+    days = calendar.regime_days(w.raw.regime_segments, _feed_calendar(spark, data_dir)).select(
+        "price_date", "market_regime")
+    rows = scoring.with_materiality(w.scoring_rows).drop("market_regime") \
+        .join(F.broadcast(days), "price_date", "left")
+    return reports.regime_breach_rates(rows)
+
+
+def v_cssf_breach_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund breach counts, sizes and risk."""
+    w = Workload(spark, data_dir)
+    return reports.breach_summary(w.anomalies, w.funds)
+
+
+def v_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly scored rows, breaches, anomalies and risk per fund class."""
+    return reports.monthly_trend(Workload(spark, data_dir).scored)
+
+
+def v_nav_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fund span, latest NAV, mean return and volatility, worst drawdown."""
+    w = Workload(spark, data_dir)
+    return reports.nav_summary(w.featured, w.funds)
+
+
+def _labelled(w: Workload, seed: int = 99) -> DataFrame:
+    return faults.fault_injection(w.panel, w.raw.fault_plan, seed)
+
+
+def v_anomaly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalies of the fault-labelled panel with fund, label and rationale."""
+    w = Workload(spark, data_dir)
+    labelled = _labelled(w)
+    scored = scoring.score(scoring.scoring_input(features.with_features(labelled), w.funds),
+                           w.params)
+    outcomes = rationale.rationale_apply(w.raw.model_responses)
+    return reports.anomaly_dashboard(scoring.flagged_anomalies(scored), labelled, w.funds, outcomes)
+
+
+def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate return percentiles per fund class and regime."""
+    w = Workload(spark, data_dir)
+    return reports.return_quantiles_approx(w.panel, w.funds)
+
+
+def distinct_funds_priced_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct funds priced per date."""
+    return reports.distinct_funds_priced_approx(RawTables(spark, data_dir).nav_prices)
+
+
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight checks on the labelled, scored tables with rationales applied."""
+    w = Workload(spark, data_dir)
+    labelled = features.with_features(_labelled(w))
+    scored = scoring.score(scoring.scoring_input(labelled, w.funds), w.params)
+    outcomes = rationale.rationale_apply(w.raw.model_responses).filter(
+        F.col("status") != "pending").select(*KEY, F.col("llm_rationale").alias("_r"))
+    anomalies = (scoring.flagged_anomalies(scored).drop("llm_rationale")
+                 .join(outcomes, KEY, "left").withColumnRenamed("_r", "llm_rationale"))
+    return validation.validation_report(w.funds, labelled, anomalies)
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage from raw tables to rationales, then the validation report."""
+    store = job_store(spark, "end_to_end_run", data_dir)
+    report = pipeline.run(store, RawTables(spark, data_dir), _run_time())
+    return report
+
+
+def table_lifecycle(spark: SparkSession, data_dir: str, reset_first: bool = False) -> DataFrame:
+    """Create the tables and views if absent and list them."""
+    return lifecycle.table_lifecycle(job_store(spark, "table_lifecycle", data_dir), reset_first)
+
+
+def relational_scan(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
+    """Fund records written to an in-process database and read back in key slices."""
+    url = f"jdbc:derby:memory:navsentry_{uuid.uuid4().hex};create=true"
+    records = RawTables(spark, data_dir).fund_records
+    return jdbc.relational_round_trip(records, url, "FUND_RECORDS", "fund_id", slices=slices,
+                                      properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, not-null, length and reference violations in the raw tables."""
+    raw = RawTables(spark, data_dir)
+    return quality.constraint_violations(raw.fund_records, raw.nav_prices)
+
+
+def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected fund and price records with every reason."""
+    w = Workload(spark, data_dir)
+    return quality.load_quarantine(w.raw.fund_records, w.raw.nav_prices, w.funds)
+
+
+def feed_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-deliveries and restatements per fund."""
+    return quality.feed_duplicate_report(RawTables(spark, data_dir).nav_prices)
+
+
+def late_price_report(spark: SparkSession, data_dir: str, lag_days: float = 2.0) -> DataFrame:
+    """Late records and longest delay per fund and month."""
+    return quality.late_price_report(RawTables(spark, data_dir).nav_prices, lag_days)
+
+
+def nav_error_materiality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First against final NAV of restated fund-days."""
+    w = Workload(spark, data_dir)
+    return quality.nav_error_materiality(w.raw.nav_prices, w.funds)
+
+
+DEFAULT_CUTOFF = "2024-07-01 00:00:00"
+DEFAULT_AS_OF = "2023-12-31 23:59:59.999999"
+
+
+def _cutoff(value) -> F.Column:
+    return F.lit(value).cast("timestamp_ntz")
+
+
+def panel_as_of_receipt(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The panel as known at ``as_of``."""
+    w = Workload(spark, data_dir)
+    known = w.raw.nav_prices.filter(F.col("received_at") <= _cutoff(as_of))
+    return panel.nav_panel(known, w.funds).select(
+        *KEY, "record_id", "nav_value", "daily_return", "benchmark_return", "received_at")
+
+
+def nav_restatement_upsert(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Merge records received from ``cutoff`` on into the panel built before it."""
+    w = Workload(spark, data_dir)
+    feed = w.raw.nav_prices
+    old = panel.nav_panel(feed.filter(F.col("received_at") < _cutoff(cutoff)), w.funds)
+    batch = feed.filter(F.col("received_at") >= _cutoff(cutoff))
+    merged = panel.merge_into_panel(old, batch, w.funds)
+    return merged.select(*KEY, "record_id", "nav_value", "daily_return", "received_at", "action")
+
+
+def incremental_feature_refresh(spark: SparkSession, data_dir: str,
+                                cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Features stored before ``cutoff``, refreshed for the funds later records change."""
+    w = Workload(spark, data_dir)
+    root = f"{tables_root(spark)}/incremental_{uuid.uuid4().hex}"
+    feed = w.raw.nav_prices
+    old = panel.nav_panel(feed.filter(F.col("received_at") < _cutoff(cutoff)), w.funds)
+    table = refresh.FeatureTable(spark, root)
+    table.write_full(old)
+    merged = panel.merge_into_panel(old, feed.filter(F.col("received_at") >= _cutoff(cutoff)),
+                                    w.funds)
+    table.refresh(merged)
+    return table.read().select(*KEY, *features.FEATURES)
+
+
+def _stream_root(spark: SparkSession, job: str) -> str:
+    return f"{tables_root(spark)}/{job}_{uuid.uuid4().hex}"
+
+
+def _run_feed_stream(spark: SparkSession, data_dir: str, job: str) -> tuple[feed_stream.FeedFacts, Workload]:
+    w = Workload(spark, data_dir)
+    root = _stream_root(spark, job)
+    staged = f"{root}/feed"
+    feed_stream.stage_by_arrival(w.raw.nav_prices, staged)
+    facts = feed_stream.FeedFacts(root)
+    query = feed_stream.start_feed_stream(
+        feed_stream.stream_feed(spark, staged, files_per_batch=2), w.funds, facts)
+    query.awaitTermination()
+    return facts, w
+
+
+def nav_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel kept current from the feed read as a stream."""
+    facts, _ = _run_feed_stream(spark, data_dir, "feed_upsert")
+    return feed_stream.streamed_panel(spark, facts).select(
+        *KEY, "nav_value", "daily_return", "benchmark_return", "total_net_assets",
+        "shares_outstanding", "market_regime", "received_at")
+
+
+def daily_feed_completeness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funds priced on time and late records per date, from the feed as a stream."""
+    facts, _ = _run_feed_stream(spark, data_dir, "feed_completeness")
+    return feed_stream.feed_completeness(spark, facts)
+
+
+def stream_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First breach alert per fund-day from the feed as a stream, and whether it still breaches."""
+    facts, w = _run_feed_stream(spark, data_dir, "breach_alerts")
+    return feed_stream.breach_alerts(spark, facts, w.funds)

@@ -81,12 +81,11 @@ def missing_price_dates(panel: DataFrame) -> DataFrame:
                     weekdays_before(F.date_add("prev", 1)).alias("lo"),
                     weekdays_before("price_date").alias("hi"))
             .filter(F.col("hi") > F.col("lo")))
-    return gaps.select(
-        "fund_id",
-        weekday_date(F.explode(F.sequence("lo", F.col("hi") - 1))).alias("price_date"),
-        weekday_date("lo").alias("gap_start"),
-        (F.col("hi") - F.col("lo")).cast("int").alias("gap_len"),
-    )
+    return (gaps.select("fund_id", "lo", "hi", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("n"))
+            .select("fund_id",
+                    weekday_date("n").alias("price_date"),
+                    weekday_date("lo").alias("gap_start"),
+                    (F.col("hi") - F.col("lo")).cast("int").alias("gap_len")))
 
 
 def regime_days(segments: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -116,6 +116,18 @@ FACT_ANOMALIES = T.StructType([
     T.StructField("created_at", T.TimestampNTZType()),
 ])
 
+# Fund records rejected by the fund master load, one row per reason.
+FUND_REJECTIONS = T.StructType([
+    T.StructField("fund_id", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
+
+# Feed records rejected by the panel load, one row per reason.
+FEED_REJECTIONS = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
+
 STORED_TABLES = {
     "dim_fund": DIM_FUND,
     "fact_nav_pricing": FACT_NAV_PRICING,
