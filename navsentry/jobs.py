@@ -180,13 +180,13 @@ def stored_nav_panel_load(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     lifecycle.create_all(store)
     pipeline.load_funds(store, raw)
-    pipeline.load_panel(store, raw, _run_time())
+    dim = store.read("dim_fund")
+    built = store.materialize(panel.nav_panel(raw.nav_prices, dim))
+    pipeline.load_panel(store, raw, _run_time(), loaded=built)
     store.create("feed_rejections", schemas.FEED_REJECTIONS)
-    store.insert_new("feed_rejections", panel.feed_rejections(raw.nav_prices, store.read("dim_fund")),
+    store.insert_new("feed_rejections", panel.feed_rejections(raw.nav_prices, dim),
                      ["record_id", "reason"])
-    stored = store.read("fact_nav_pricing")
-    received = Workload(spark, data_dir).panel.select(*KEY, "received_at")
-    return stored.join(received, KEY, "inner").select(*panel.PANEL_COLUMNS)
+    return built.select(*panel.PANEL_COLUMNS)
 
 
 def keys_and_defaults(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:

@@ -27,3 +27,21 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
     business calendar, regime segments or a per-partition offset list.
     """
     return F.broadcast(df)
+
+
+def fund_partitions(spark) -> int:
+    """Partition count for per-fund stages: the configured shuffle partitions,
+    and at least two per core so the Python model stage balances over tasks."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, 2 * spark.sparkContext.defaultParallelism)
+
+
+def by_fund(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by ``fund_id`` with an explicit partition count.
+
+    Every later window over ``partitionBy(fund_id)`` and the grouped model
+    call reuse this one exchange.  An explicit count is not coalesced by
+    adaptive execution, which would otherwise merge a small, CPU-heavy stage
+    into a few long tasks.
+    """
+    return df.repartition(fund_partitions(df.sparkSession), "fund_id")

@@ -78,12 +78,17 @@ def isolation_forest_scores(x: np.ndarray, n_trees: int = N_TREES, seed: int = S
         n_keys = n_trees * width
         m_key = tree_ids[:, None] * width + m_node
         live_keys = m_key[m_live]
-        live_x = x[members[m_live]]
+        order = np.argsort(live_keys, kind="stable")
+        sorted_keys = live_keys[order]
+        sorted_x = x[members[m_live][order]]
         counts = np.bincount(live_keys, minlength=n_keys)
         lo = np.full((n_keys, d), np.inf)
         hi = np.full((n_keys, d), -np.inf)
-        np.minimum.at(lo, live_keys, live_x)
-        np.maximum.at(hi, live_keys, live_x)
+        if len(sorted_keys):
+            starts = np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])
+            nodes = sorted_keys[starts]
+            lo[nodes] = np.minimum.reduceat(sorted_x, starts, axis=0)
+            hi[nodes] = np.maximum.reduceat(sorted_x, starts, axis=0)
         splittable = hi > lo
         n_split = splittable.sum(axis=1)
         leaf = (counts <= 1) | (n_split == 0) | (depth == max_depth)

@@ -20,7 +20,10 @@ def with_row_number(df: DataFrame, order: list[Column], name: str,
                     start: int = 1) -> DataFrame:
     """``df`` with ``name`` numbering rows from ``start`` in ``order`` (ties must not occur)."""
     checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    # Materialise the input once: the range sort samples its input before
+    # sorting, which would otherwise compute the input twice.
+    settled = df.checkpoint(eager=True)
+    ordered = settled.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navsentry.operators import faults, features, funds, panel, rationale, scoring
+from navsentry.operators.joins import by_fund
 from navsentry.operators.reports import flag_counts
 from navsentry.plans import lifecycle
 from navsentry.plans.store import TableStore
@@ -47,10 +48,11 @@ def load_funds(store: TableStore, raw: RawTables) -> None:
                      ["fund_id", "reason"])
 
 
-def load_panel(store: TableStore, raw: RawTables, run_time) -> None:
-    """The panel from the feed, for fund-days not stored yet."""
-    dim = store.read("dim_fund")
-    rows = panel.nav_panel(raw.nav_prices, dim).withColumns({
+def load_panel(store: TableStore, raw: RawTables, run_time,
+               loaded: DataFrame | None = None) -> None:
+    """The panel from the feed (or an already built ``loaded`` panel), for fund-days not stored yet."""
+    built = loaded if loaded is not None else panel.nav_panel(raw.nav_prices, store.read("dim_fund"))
+    rows = built.withColumns({
         "rolling_volatility": F.lit(None).cast("double"),
         "tracking_error": F.lit(None).cast("double"),
         "drawdown": F.lit(None).cast("double"),
@@ -68,7 +70,7 @@ def inject_faults(store: TableStore, raw: RawTables, seed: int) -> int:
     the number of plan entries skipped for a missing row.
     """
     dim = store.read("dim_fund")
-    clean = panel.nav_panel(raw.nav_prices, dim)
+    clean = store.materialize(panel.nav_panel(raw.nav_prices, dim))
     dated = faults.plan_dates(raw.fault_plan, faults.eligible_dates(clean), seed)
     labelled = faults.inject_dated(clean, dated)
     store.update_columns("fact_nav_pricing", labelled.select(
@@ -81,15 +83,16 @@ def inject_faults(store: TableStore, raw: RawTables, seed: int) -> int:
 
 def compute_features(store: TableStore) -> None:
     """Write the four rolling features onto the stored panel by key."""
-    featured = features.with_features(store.read("fact_nav_pricing"))
+    featured = features.with_features(by_fund(store.read("fact_nav_pricing")))
     store.update_columns("fact_nav_pricing", featured.select(*KEY, *features.FEATURES),
                          KEY, features.FEATURES)
 
 
-def detect_anomalies(store: TableStore, params: scoring.DetectorParams, run_time) -> int:
+def detect_anomalies(store: TableStore, params: scoring.DetectorParams, run_time) -> None:
     """Score the stored panel and insert flagged rows not stored yet."""
     dim = store.read("dim_fund")
-    scored = scoring.score(scoring.scoring_input(store.read("fact_nav_pricing"), dim), params)
+    rows = scoring.scoring_input(by_fund(store.read("fact_nav_pricing")), dim)
+    scored = store.materialize(scoring.score(rows, params))
     for row in flag_counts(scored, params.z_threshold).collect():
         log.info("fund %s: %s flagged rows", row["fund_id"], row["flagged_rows"])
     flagged = scoring.flagged_anomalies(scored).withColumns({
@@ -97,7 +100,7 @@ def detect_anomalies(store: TableStore, params: scoring.DetectorParams, run_time
         "llm_confidence": F.lit(None).cast("string"),
         "created_at": F.lit(run_time).cast("timestamp_ntz"),
     })
-    return store.insert_new("fact_anomalies", flagged.select(*FACT_ANOMALIES.fieldNames()), KEY)
+    store.insert_new("fact_anomalies", flagged.select(*FACT_ANOMALIES.fieldNames()), KEY)
 
 
 def apply_rationales(store: TableStore, outcomes: DataFrame) -> None:

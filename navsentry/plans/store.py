@@ -6,6 +6,7 @@ session re-registers them over the same files and a stopped run can resume.
 Writes are set-based and idempotent:
 
 * ``insert_new`` appends only rows whose key is absent (anti-join);
+* ``materialize`` checkpoints a frame that several writes or counts reuse;
 * ``replace`` writes a new full snapshot after cutting the lineage with a
   reliable checkpoint, since Spark cannot overwrite a table it is reading;
 * ``update_columns`` is a keyed update: a left join, then ``replace``.
@@ -66,20 +67,20 @@ class TableStore:
     def append(self, table: str, df: DataFrame) -> None:
         self._conform(table, df).write.insertInto(self.name(table))
 
-    def insert_new(self, table: str, df: DataFrame, key: list[str]) -> int:
-        """Append the rows of ``df`` whose key is not stored yet; returns rows added.
+    def insert_new(self, table: str, df: DataFrame, key: list[str]) -> None:
+        """Append the rows of ``df`` whose key is not stored yet.
 
-        The candidates are checkpointed first, so the count and the write see
-        the same rows and the write does not read the table it appends to.
+        The anti-join reads the table's current files while the append adds
+        new ones; inserting the same rows again adds nothing.
         """
         stored = self.read(table).select(*key)
         fresh = df.join(stored, key, "left_anti")
+        self._conform(table, fresh).write.insertInto(self.name(table))
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into the checkpoint folder and read it from there."""
         checkpoint_dir(self.spark)
-        fresh = self._conform(table, fresh).checkpoint(eager=True)
-        added = fresh.count()
-        if added:
-            fresh.write.insertInto(self.name(table))
-        return added
+        return df.checkpoint(eager=True)
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Overwrite the table with ``df`` (which may be computed from the table)."""

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from navsentry.operators import features, funds, panel, scoring
+from navsentry.operators.joins import by_fund
 from navsentry.sources.raw import RawTables
 
 
@@ -35,7 +36,7 @@ class Workload:
 
     @cached_property
     def featured(self) -> DataFrame:
-        return features.with_features(self.panel)
+        return features.with_features(by_fund(self.panel))
 
     @cached_property
     def scoring_rows(self) -> DataFrame:
