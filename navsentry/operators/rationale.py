@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from navsentry.functions.columns import round_half_even, strip
@@ -218,7 +219,12 @@ def classify_response(s: str | None, failed: bool) -> tuple[str, str | None, str
     return "parsed", rationale, "High" if confidence is None else confidence
 
 
-@pandas_udf("status string, llm_rationale string, llm_confidence string")
+_OUTCOME = T.StructType([T.StructField("status", T.StringType()),
+                         T.StructField("llm_rationale", T.StringType()),
+                         T.StructField("llm_confidence", T.StringType())])
+
+
+@pandas_udf(_OUTCOME)
 def _classify(s: pd.Series, failed: pd.Series) -> pd.DataFrame:
     out = [classify_response(None if pd.isna(x) else x, bool(f)) for x, f in zip(s, failed)]
     return pd.DataFrame(out, columns=["status", "llm_rationale", "llm_confidence"])
