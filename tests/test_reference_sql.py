@@ -7,6 +7,7 @@ import pytest
 from navsentry import jobs
 from navsentry.oracle import ORACLE_SQL
 from tests.compare import assert_same, duckdb_result
+from tests.conftest import data_root
 
 FUND_DAY = ["fund_id", "price_date"]
 
@@ -23,8 +24,10 @@ KEYS = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_matches_reference_sql(spark, sf001, name):
-    result = getattr(jobs, name)(spark, sf001).toPandas()
-    expected = duckdb_result(ORACLE_SQL[name], sf001)
+def test_job_matches_reference_sql(spark, name, folder):
+    data_dir = str(data_root() / folder)
+    result = getattr(jobs, name)(spark, data_dir).toPandas()
+    expected = duckdb_result(ORACLE_SQL[name], data_dir)
     assert_same(result, expected, KEYS.get(name, FUND_DAY))
