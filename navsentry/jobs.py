@@ -21,6 +21,7 @@ from navsentry.operators import (
     calendar, faults, features, outliers, panel, quality, rationale, refresh, reports, scoring,
     valuation,
 )
+from navsentry.operators.joins import by_fund
 from navsentry.plans import lifecycle, pipeline, validation
 from navsentry.plans.store import TableStore
 from navsentry.session import tables_root
@@ -430,6 +431,14 @@ def v_anomaly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.anomaly_dashboard(scoring.flagged_anomalies(scored), labelled, w.funds, outcomes)
 
 
+def detector_recall(spark: SparkSession, data_dir: str, seed: int = 99) -> DataFrame:
+    """How many planted faults of each type every detector catches, on the labelled panel."""
+    w = Workload(spark, data_dir)
+    labelled = features.with_features(by_fund(_labelled(w, seed)))
+    rows = scoring.scoring_input(labelled, w.funds, extra=["is_injected_anomaly", "anomaly_type"])
+    return reports.detector_recall(scoring.score(rows, w.params))
+
+
 def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate return percentiles per fund class and regime."""
     w = Workload(spark, data_dir)

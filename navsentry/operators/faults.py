@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from navsentry.functions.columns import SHOCK_TYPES, canonical_fault_type, round_half_even
 from navsentry.operators.joins import bounded_broadcast, small_side
 from navsentry.operators.ranking import with_row_number
+from navsentry.session import checkpoint_dir
 
 EDGE_DATES = 30
 STALE_EVEN = 5
@@ -154,8 +155,15 @@ def apply_labels(panel: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def fault_injection(panel: DataFrame, plan: DataFrame, seed: int = 99) -> DataFrame:
-    """The whole panel with the plan's faults planted and labelled."""
-    dated = plan_dates(plan, eligible_dates(panel), seed)
+    """The whole panel with the plan's faults planted and labelled.
+
+    The panel feeds the eligible dates, both injections and the final merge,
+    and the dated plan feeds both injections, so each is computed once into
+    the checkpoint folder instead of once per use.
+    """
+    checkpoint_dir(panel.sparkSession)
+    panel = panel.checkpoint(eager=True)
+    dated = plan_dates(plan, eligible_dates(panel), seed).checkpoint(eager=True)
     return inject_dated(panel, dated)
 
 

@@ -78,10 +78,16 @@ def isolation_forest_scores(x: np.ndarray, n_trees: int = N_TREES, seed: int = S
         n_keys = n_trees * width
         m_key = tree_ids[:, None] * width + m_node
         live_keys = m_key[m_live]
+        counts = np.bincount(live_keys, minlength=n_keys)
+        p_key = tree_ids[:, None] * width + p_node
+        if depth == max_depth:
+            # Every node at the depth limit is a leaf: only the counts matter.
+            at_leaf = p_live
+            path[at_leaf] = depth + average_path_length(counts[p_key[at_leaf]])
+            break
         order = np.argsort(live_keys, kind="stable")
         sorted_keys = live_keys[order]
         sorted_x = x[members[m_live][order]]
-        counts = np.bincount(live_keys, minlength=n_keys)
         lo = np.full((n_keys, d), np.inf)
         hi = np.full((n_keys, d), -np.inf)
         if len(sorted_keys):
@@ -91,7 +97,7 @@ def isolation_forest_scores(x: np.ndarray, n_trees: int = N_TREES, seed: int = S
             hi[nodes] = np.maximum.reduceat(sorted_x, starts, axis=0)
         splittable = hi > lo
         n_split = splittable.sum(axis=1)
-        leaf = (counts <= 1) | (n_split == 0) | (depth == max_depth)
+        leaf = (counts <= 1) | (n_split == 0)
 
         pick = rng.random(n_keys)
         cut = rng.random(n_keys)
@@ -102,7 +108,6 @@ def isolation_forest_scores(x: np.ndarray, n_trees: int = N_TREES, seed: int = S
         threshold = f_lo + cut * (f_hi - f_lo)
         threshold = np.where(threshold >= f_hi, f_lo, threshold)
 
-        p_key = tree_ids[:, None] * width + p_node
         at_leaf = p_live & leaf[p_key]
         path[at_leaf] = depth + average_path_length(counts[p_key[at_leaf]])
         p_live &= ~at_leaf

@@ -171,3 +171,23 @@ def label_recall(labelled_scored: DataFrame, labelled_panel: DataFrame) -> DataF
                 F.count_if(F.col("_scored").isNotNull()).cast("long").alias("scored_rows"),
                 F.count_if(F.coalesce("is_cssf_breach", F.lit(False))).cast("long").alias("breach_rows"),
                 F.count_if(_z_extreme()).cast("long").alias("z_rows")))
+
+
+def detector_recall(labelled_scored: DataFrame) -> DataFrame:
+    """Per planted fault type: scored planted rows and how many each detector catches.
+
+    ``labelled_scored`` is the scored panel with its fault labels.  Shows which
+    kinds of pricing error each detector finds (a stale price, with its zero
+    return, never breaches a threshold).
+    """
+    flagged = _flagged()
+    return (labelled_scored.filter(F.coalesce("is_injected_anomaly", F.lit(False)))
+            .groupBy("anomaly_type").agg(
+                F.count(F.lit(1)).cast("long").alias("scored_rows"),
+                F.count_if("z_flag").cast("long").alias("z_flagged"),
+                F.count_if("iso_flag").cast("long").alias("iso_flagged"),
+                F.count_if("lof_flag").cast("long").alias("lof_flagged"),
+                F.count_if("is_cssf_breach").cast("long").alias("breach_flagged"),
+                F.count_if(flagged).cast("long").alias("any_flagged"),
+                F.avg("risk_score").alias("mean_risk_score"))
+            .withColumn("recall", F.col("any_flagged") / F.col("scored_rows")))

@@ -46,17 +46,19 @@ def per_fund() -> Window:
     return Window.partitionBy("fund_id")
 
 
-def scoring_input(featured_panel: DataFrame, funds: DataFrame) -> DataFrame:
+def scoring_input(featured_panel: DataFrame, funds: DataFrame,
+                  extra: list[str] | None = None) -> DataFrame:
     """Rows past warm-up with features and fund attributes.
 
     The warm-up filter comes after the feature windows (which need the full
-    panel) and before any per-fund statistic.
+    panel) and before any per-fund statistic.  ``extra`` panel columns (for
+    example fault labels) are carried along.
     """
     dims = small_side(funds.select("fund_id", "cssf_threshold", "fund_type", "fund_name",
                                    "asset_class"))
     return (featured_panel.filter(F.col("rolling_volatility").isNotNull())
             .join(dims, "fund_id", "inner")
-            .select(*SCORING_COLUMNS))
+            .select(*SCORING_COLUMNS, *(extra or [])))
 
 
 def z_score_expr(c: str = "daily_return") -> Column:

@@ -71,7 +71,7 @@ def inject_faults(store: TableStore, raw: RawTables, seed: int) -> int:
     """
     dim = store.read("dim_fund")
     clean = store.materialize(panel.nav_panel(raw.nav_prices, dim))
-    dated = faults.plan_dates(raw.fault_plan, faults.eligible_dates(clean), seed)
+    dated = store.materialize(faults.plan_dates(raw.fault_plan, faults.eligible_dates(clean), seed))
     labelled = faults.inject_dated(clean, dated)
     store.update_columns("fact_nav_pricing", labelled.select(
         *KEY, "nav_value", "daily_return", "is_injected_anomaly", "anomaly_type"),
