@@ -1,0 +1,4 @@
+-- needs:
+-- A round trip through a relational table returns the stored fund records unchanged.
+SELECT fund_id, fund_name, fund_type, asset_class, base_currency, benchmark, cssf_threshold, initial_nav, created_at
+FROM fund_records

@@ -21,6 +21,8 @@ KEYS = {
     "late_price_report": ["fund_id", "month"],
     "regime_breach_rates": ["market_regime", "fund_type"],
     "v_nav_summary": ["fund_id"],
+    "daily_feed_completeness_stream": ["price_date"],
+    "relational_scan": ["fund_id"],
 }
 
 
