@@ -14,7 +14,8 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-FRAGMENTS = ["fund_dimension", "nav_panel", "rolling_features", "scoring_rows", "feed_calendar"]
+FRAGMENTS = ["fund_dimension", "nav_panel", "rolling_features", "scoring_rows", "feed_calendar",
+             "standardized_features"]
 
 
 def _strip_comments(text: str) -> str:
