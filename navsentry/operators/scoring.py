@@ -139,9 +139,15 @@ def with_risk_points(df: DataFrame, z_threshold: float = 3.0) -> DataFrame:
         F.col("iso_points") + F.col("lof_points") + F.col("z_points") + F.col("materiality_points"), 2))
 
 
+# Descriptive columns no detector or anomaly output needs; dropped before the
+# grouped model call so they do not cross into Python and back.
+UNSCORED_COLUMNS = ["fund_name", "asset_class"]
+
+
 def score(scoring_rows: DataFrame, params: DetectorParams = DetectorParams()) -> DataFrame:
-    """All detector columns for every scored row."""
-    df = with_model_scores(with_standardized(with_z_score(scoring_rows)), params)
+    """All detector columns for every scored row (without fund name and asset class)."""
+    rows = scoring_rows.drop(*UNSCORED_COLUMNS)
+    df = with_model_scores(with_standardized(with_z_score(rows)), params)
     df = with_statistical_flag(with_materiality(df), params.z_threshold)
     return with_risk_points(df, params.z_threshold)
 
