@@ -21,7 +21,7 @@ from navsentry.operators.reports import flag_counts
 from navsentry.plans import lifecycle
 from navsentry.plans.store import TableStore
 from navsentry.plans.validation import ValidationLimits, validation_report
-from navsentry.schemas import FACT_ANOMALIES, FUND_REJECTIONS
+from navsentry.schemas import FACT_ANOMALIES, FLAG_COUNTS, FUND_REJECTIONS
 from navsentry.sources.raw import RawTables
 
 log = logging.getLogger("navsentry.pipeline")
@@ -93,8 +93,14 @@ def detect_anomalies(store: TableStore, params: scoring.DetectorParams, run_time
     dim = store.read("dim_fund")
     rows = scoring.scoring_input(by_fund(store.read("fact_nav_pricing")), dim)
     scored = store.materialize(scoring.score(rows, params))
-    for row in flag_counts(scored, params.z_threshold).collect():
-        log.info("fund %s: %s flagged rows", row["fund_id"], row["flagged_rows"])
+    # Per-fund counts grow with the number of funds, so they go to a table;
+    # only the total row reaches the log.
+    counts = store.materialize(flag_counts(scored, params.z_threshold))
+    store.create("flag_counts", FLAG_COUNTS)
+    store.replace("flag_counts", counts.filter(F.col("fund_id").isNotNull()))
+    total = counts.filter(F.col("fund_id").isNull()).first()
+    if total is not None:
+        log.info("flagged rows: %s of %s scored", total["flagged_rows"], total["scored_rows"])
     flagged = scoring.flagged_anomalies(scored).withColumns({
         "anomaly_id": F.col("nav_id"),
         "llm_confidence": F.lit(None).cast("string"),

@@ -128,6 +128,15 @@ FEED_REJECTIONS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+# Per-fund detector counts of the last detection run.
+FLAG_COUNTS = T.StructType([
+    T.StructField("fund_id", T.LongType()),
+    T.StructField("scored_rows", T.LongType()),
+    T.StructField("breach_rows", T.LongType()),
+    T.StructField("z_rows", T.LongType()),
+    T.StructField("flagged_rows", T.LongType()),
+])
+
 STORED_TABLES = {
     "dim_fund": DIM_FUND,
     "fact_nav_pricing": FACT_NAV_PRICING,
