@@ -23,6 +23,7 @@ from navsentry.operators import (
 )
 from navsentry.operators.joins import by_fund
 from navsentry.plans import lifecycle, pipeline, validation
+from navsentry.plans import rationales as rationale_runs
 from navsentry.plans.store import TableStore
 from navsentry.session import tables_root
 from navsentry.sources import jdbc
@@ -331,17 +332,19 @@ def batch_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rationale_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queue, prompt, answer (replayed), parse and resolve each escalated anomaly."""
-    w = Workload(spark, data_dir)
-    queue, prompts = _prompts(w)
-    answers = rationale.replayed_completions(prompts, w.raw.model_responses)
-    attempts = answers.select(
-        nav_key().alias("response_id"), *KEY,
-        F.lit(1).alias("attempt"), "requested_at", "response_text", "error_message")
-    outcomes = rationale.rationale_apply(attempts)
-    return (queue.select("queue_rank", *KEY, "risk_score")
-            .join(prompts, KEY, "inner")
-            .join(outcomes.select(*KEY, "status", "llm_rationale", "llm_confidence"), KEY, "left"))
+    """Detect anomalies into stored tables, then run rationales for the escalation queue.
+
+    Answers are the stored model responses played back; a rerun resumes with
+    the anomalies still pending and never asks again for finished ones.
+    """
+    store = job_store(spark, "rationale_generation", data_dir)
+    raw = RawTables(spark, data_dir)
+    lifecycle.create_all(store)
+    pipeline.load_funds(store, raw)
+    pipeline.load_panel(store, raw, _run_time())
+    pipeline.compute_features(store)
+    pipeline.detect_anomalies(store, scoring.DetectorParams(), _run_time())
+    return rationale_runs.run_rationales(store, rationale_runs.replay_answerer(raw.model_responses))
 
 
 def response_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,39 @@ def test_feed_stream_restart_matches_batch_panel(spark, sf0001):
     batch = panel_ops.nav_panel(raw.nav_prices, dim).select(*KEY, "record_id", "nav_value")
     assert partial < batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_rationale_runs_resume_and_never_redo(spark, sf0001):
+    from navsentry.operators import scoring
+    from navsentry.plans import rationales
+
+    store = _store(spark)
+    raw = RawTables(spark, sf0001)
+    lifecycle.create_all(store)
+    pipeline.load_funds(store, raw)
+    pipeline.load_panel(store, raw, "2025-01-01 00:00:00")
+    pipeline.compute_features(store)
+    pipeline.detect_anomalies(store, scoring.DetectorParams(), "2025-01-01 00:00:00")
+
+    def failing(prompts):
+        return prompts.select("fund_id", "price_date", "prompt",
+                              F.lit(None).cast("timestamp_ntz").alias("requested_at"),
+                              F.lit(None).cast("string").alias("response_text"),
+                              F.lit("timeout").alias("error_message"))
+
+    def answering(prompts):
+        return prompts.select("fund_id", "price_date", "prompt",
+                              F.lit(None).cast("timestamp_ntz").alias("requested_at"),
+                              F.lit('{"observation": "checked"}').alias("response_text"),
+                              F.lit(None).cast("string").alias("error_message"))
+
+    first = rationales.run_rationales(store, failing).collect()
+    assert first and {r["status"] for r in first} == {"pending"}
+    second = rationales.run_rationales(store, answering).collect()
+    assert len(second) == len(first) and {r["status"] for r in second} == {"success"}
+    assert {r["attempts_used"] for r in second} == {2}
+    third = rationales.run_rationales(store, answering).collect()
+    assert third == []
+    assert store.read("rationale_attempts").count() == 2 * len(first)
+    done = store.read("fact_anomalies").filter(F.col("llm_rationale").isNotNull()).count()
+    assert done == len(first)
