@@ -1,11 +1,13 @@
 """Stored rolling features refreshed incrementally after late and restated prices.
 
-Features are stored as parquet partitioned by a hash bucket of ``fund_id``.
-A refresh recomputes the full history of only the funds whose panel rows
-changed and overwrites only the buckets holding them (dynamic partition
-overwrite); rows of other funds in those buckets are copied unchanged, and
-every other bucket's files are not touched.  The result equals a full
-recompute, because a fund's features depend only on its own rows.
+Features are stored as parquet partitioned by version and by a hash bucket
+of ``fund_id`` (``<path>/v=<n>/fund_bucket=<b>``).  A refresh recomputes the
+full history of only the funds whose panel rows changed and writes the
+buckets holding them as a new version; rows of other funds in those buckets
+are copied unchanged.  Nothing is overwritten or deleted: readers take, for
+each bucket, its latest version, so untouched buckets keep their files.  The
+result equals a full recompute, because a fund's features depend only on its
+own rows.
 """
 
 from __future__ import annotations
@@ -35,12 +37,15 @@ class FeatureTable:
                 .withColumn("fund_bucket", self.bucket()))
 
     def write_full(self, panel: DataFrame) -> None:
-        """Store the features of a whole panel."""
-        (self._features(panel).write.mode("overwrite").partitionBy("fund_bucket")
-         .parquet(self.path))
+        """Store the features of a whole panel as version 0 (the path must be new)."""
+        (self._features(panel).withColumn("v", F.lit(0))
+         .write.mode("errorifexists").partitionBy("v", "fund_bucket").parquet(self.path))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """The current features: each bucket at its latest version."""
+        stored = self.spark.read.parquet(self.path)
+        latest = stored.groupBy("fund_bucket").agg(F.max("v").alias("v"))
+        return stored.join(F.broadcast(latest), ["fund_bucket", "v"], "left_semi").drop("v")
 
     def refresh(self, merged_panel: DataFrame, action: str = "action") -> int:
         """Recompute funds with inserted or updated rows; returns how many funds changed.
@@ -55,13 +60,13 @@ class FeatureTable:
         n_changed = changed.count()
         if n_changed == 0:
             return 0
+        version = self.spark.read.parquet(self.path).agg(F.max("v")).first()[0] + 1
         recomputed = self._features(merged_panel.join(changed.select("fund_id"), "fund_id",
                                                       "left_semi"))
         touched = changed.select("fund_bucket").distinct()
         kept = (self.read()
                 .join(F.broadcast(touched), "fund_bucket", "left_semi")
                 .join(changed.select("fund_id"), "fund_id", "left_anti"))
-        new_buckets = recomputed.unionByName(kept).checkpoint(eager=True)
-        (new_buckets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("fund_bucket").parquet(self.path))
+        (recomputed.unionByName(kept).withColumn("v", F.lit(version))
+         .write.mode("append").partitionBy("v", "fund_bucket").parquet(self.path))
         return n_changed

@@ -121,3 +121,30 @@ def test_rationale_runs_resume_and_never_redo(spark, sf0001):
     assert store.read("rationale_attempts").count() == 2 * len(first)
     done = store.read("fact_anomalies").filter(F.col("llm_rationale").isNotNull()).count()
     assert done == len(first)
+
+
+def test_feature_refresh_writes_only_changed_buckets(spark):
+    import datetime as dt
+
+    from navsentry.operators import features, refresh
+
+    start = dt.date(2024, 1, 1)
+    rows = [(f, start + dt.timedelta(days=i), 100.0 + ((i * f) % 7), 0.001 * ((i + f) % 5),
+             0.0005, "unchanged") for f in (1, 2, 3) for i in range(40)]
+    schema = ("fund_id long, price_date date, nav_value double, daily_return double, "
+              "benchmark_return double, action string")
+    old = spark.createDataFrame(rows, schema)
+    table = refresh.FeatureTable(spark, os.path.join(tempfile.mkdtemp(prefix="feat-"), "t"), buckets=8)
+    table.write_full(old)
+    changed_rows = [r if not (r[0] == 2 and r[1] == start + dt.timedelta(days=10))
+                    else (2, r[1], 150.0, 0.05, 0.0005, "updated") for r in rows]
+    merged = spark.createDataFrame(changed_rows, schema)
+    assert table.refresh(merged) == 1
+    versions = spark.read.parquet(table.path).filter("v = 1").select("fund_id").distinct().collect()
+    fund2_bucket = table.read().filter("fund_id = 2").select("fund_bucket").first()[0]
+    same_bucket = {r["fund_id"] for r in table.read().filter(F.col("fund_bucket") == fund2_bucket)
+                   .select("fund_id").distinct().collect()}
+    assert {r["fund_id"] for r in versions} == same_bucket
+    expected = features.with_features(merged).select(*KEY, *features.FEATURES)
+    got = table.read().select(*KEY, *features.FEATURES)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
