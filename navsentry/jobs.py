@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navsentry import schemas
-from navsentry.functions.columns import nav_key
 from navsentry.operators import (
     calendar, faults, features, outliers, panel, quality, rationale, refresh, reports, scoring,
     valuation,
