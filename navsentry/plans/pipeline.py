@@ -95,12 +95,13 @@ def detect_anomalies(store: TableStore, params: scoring.DetectorParams, run_time
     scored = store.materialize(scoring.score(rows, params))
     # Per-fund counts grow with the number of funds, so they go to a table;
     # only the total row reaches the log.
-    counts = store.materialize(flag_counts(scored, params.z_threshold))
     store.create("flag_counts", FLAG_COUNTS)
-    store.replace("flag_counts", counts.filter(F.col("fund_id").isNotNull()))
-    total = counts.filter(F.col("fund_id").isNull()).first()
-    if total is not None:
-        log.info("flagged rows: %s of %s scored", total["flagged_rows"], total["scored_rows"])
+    store.overwrite("flag_counts", flag_counts(scored, params.z_threshold)
+                    .filter(F.col("fund_id").isNotNull()))
+    total = scored.agg(F.count(F.lit(1)).alias("scored"),
+                       F.count_if(F.col("is_statistical_flag") | F.col("is_cssf_breach"))
+                       .alias("flagged")).first()
+    log.info("flagged rows: %s of %s scored", total["flagged"], total["scored"])
     flagged = scoring.flagged_anomalies(scored).withColumns({
         "anomaly_id": F.col("nav_id"),
         "llm_confidence": F.lit(None).cast("string"),

@@ -82,6 +82,10 @@ class TableStore:
         checkpoint_dir(self.spark)
         return df.checkpoint(eager=True)
 
+    def overwrite(self, table: str, df: DataFrame) -> None:
+        """Overwrite the table with ``df``, which must not read this table."""
+        self._conform(table, df).write.insertInto(self.name(table), overwrite=True)
+
     def replace(self, table: str, df: DataFrame) -> None:
         """Overwrite the table with ``df`` (which may be computed from the table)."""
         checkpoint_dir(self.spark)
