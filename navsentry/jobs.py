@@ -25,7 +25,6 @@ from navsentry.plans import lifecycle, pipeline, validation
 from navsentry.plans import rationales as rationale_runs
 from navsentry.plans.store import TableStore
 from navsentry.session import tables_root
-from navsentry.sources import jdbc
 from navsentry.sources.raw import RawTables
 from navsentry.streaming import feed as feed_stream
 from navsentry.workload import Workload
@@ -476,14 +475,6 @@ def table_lifecycle(spark: SparkSession, data_dir: str, reset_first: bool = Fals
     return lifecycle.table_lifecycle(job_store(spark, "table_lifecycle", data_dir), reset_first)
 
 
-def relational_scan(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
-    """Fund records written to an in-process database and read back in key slices."""
-    url = f"jdbc:derby:memory:navsentry_{uuid.uuid4().hex};create=true"
-    records = RawTables(spark, data_dir).fund_records
-    return jdbc.relational_round_trip(records, url, "FUND_RECORDS", "fund_id", slices=slices,
-                                      properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-
-
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, not-null, length and reference violations in the raw tables."""
     raw = RawTables(spark, data_dir)

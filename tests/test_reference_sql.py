@@ -22,7 +22,6 @@ KEYS = {
     "regime_breach_rates": ["market_regime", "fund_type"],
     "v_nav_summary": ["fund_id"],
     "daily_feed_completeness_stream": ["price_date"],
-    "relational_scan": ["fund_id"],
 }
 
 
