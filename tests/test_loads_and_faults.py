@@ -157,3 +157,20 @@ def test_feed_duplicate_report_counts_restatements(spark):
     got = {r["fund_id"]: r.asDict() for r in quality.feed_duplicate_report(feed).collect()}
     assert got[1]["delivered_rows"] == 3 and got[1]["repeated_deliveries"] == 1
     assert got[1]["restated_days"] == 1 and got[None]["delivered_rows"] == 1
+
+
+def test_panel_and_features_ignore_row_order_and_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from navsentry.operators import features
+    from navsentry.sources.raw import RawTables
+    from tests.conftest import data_root
+
+    raw = RawTables(spark, str(data_root() / "odd"))
+    dim = funds.fund_master_load(raw.fund_records)
+    cols = ["fund_id", "price_date", "record_id", "nav_value", "daily_return", "market_regime"]
+    base = features.with_features(panel.nav_panel(raw.nav_prices, dim)).select(*cols, *features.FEATURES)
+    shuffled_feed = raw.nav_prices.orderBy(F.rand(7)).repartition(11)
+    other = features.with_features(panel.nav_panel(shuffled_feed, dim.repartition(3))) \
+        .select(*cols, *features.FEATURES)
+    assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
