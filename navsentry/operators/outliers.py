@@ -85,7 +85,9 @@ def isolation_forest_scores(x: np.ndarray, n_trees: int = N_TREES, seed: int = S
             at_leaf = p_live
             path[at_leaf] = depth + average_path_length(counts[p_key[at_leaf]])
             break
-        order = np.argsort(live_keys, kind="stable")
+        # Node keys below 2**16 sort as uint16, where NumPy's stable sort is a radix sort.
+        sort_keys = live_keys.astype(np.uint16) if n_keys <= 65536 else live_keys
+        order = np.argsort(sort_keys, kind="stable")
         sorted_keys = live_keys[order]
         sorted_x = x[members[m_live][order]]
         lo = np.full((n_keys, d), np.inf)

@@ -82,10 +82,14 @@ def inject_faults(store: TableStore, raw: RawTables, seed: int) -> int:
 
 
 def compute_features(store: TableStore) -> None:
-    """Write the four rolling features onto the stored panel by key."""
-    featured = features.with_features(by_fund(store.read("fact_nav_pricing")))
-    store.update_columns("fact_nav_pricing", featured.select(*KEY, *features.FEATURES),
-                         KEY, features.FEATURES)
+    """Write the four rolling features onto the stored panel.
+
+    The features are a function of the panel's own rows, so the new snapshot
+    is the panel with its feature columns recomputed in one windowed pass;
+    every other column is carried through unchanged and no key join is needed.
+    """
+    panel_rows = store.read("fact_nav_pricing")
+    store.replace("fact_nav_pricing", features.with_features(by_fund(panel_rows)))
 
 
 def detect_anomalies(store: TableStore, params: scoring.DetectorParams, run_time) -> None:
