@@ -148,3 +148,14 @@ def test_feature_refresh_writes_only_changed_buckets(spark):
     expected = features.with_features(merged).select(*KEY, *features.FEATURES)
     got = table.read().select(*KEY, *features.FEATURES)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stored_jobs_equal_their_in_memory_results(spark, sf0001):
+    pairs = [(jobs.stored_fund_master_load, jobs.fund_master_load),
+             (jobs.stored_nav_panel_load, jobs.nav_panel_load),
+             (jobs.stored_feature_computation, jobs.feature_computation),
+             (jobs.stored_flagged_anomalies, jobs.flagged_anomalies)]
+    for stored, in_memory in pairs:
+        a, b = stored(spark, sf0001), in_memory(spark, sf0001)
+        assert a.columns == b.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, stored.__name__
