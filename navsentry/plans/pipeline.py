@@ -100,7 +100,7 @@ def detect_anomalies(store: TableStore, params: scoring.DetectorParams, run_time
     # Per-fund counts grow with the number of funds, so they go to a table;
     # only the total row reaches the log.
     store.create("flag_counts", FLAG_COUNTS)
-    store.overwrite("flag_counts", flag_counts(scored, params.z_threshold)
+    store.replace("flag_counts", flag_counts(scored, params.z_threshold)
                     .filter(F.col("fund_id").isNotNull()))
     total = scored.agg(F.count(F.lit(1)).alias("scored"),
                        F.count_if(F.col("is_statistical_flag") | F.col("is_cssf_breach"))

@@ -1,20 +1,26 @@
 """Parquet tables kept in a folder, registered in the session catalog.
 
-Each store is one catalog database whose tables live at
-``<root>/<database>/<table>``.  Tables are external parquet tables, so a new
-session re-registers them over the same files and a stopped run can resume.
-Writes are set-based and idempotent:
+Each store is one catalog database whose tables are external parquet tables
+under ``<root>/<database>/``.  Writes are set-based, idempotent and never
+remove files:
 
 * ``insert_new`` appends only rows whose key is absent (anti-join);
 * ``materialize`` checkpoints a frame that several writes or counts reuse;
-* ``replace`` writes a new full snapshot after cutting the lineage with a
-  reliable checkpoint, since Spark cannot overwrite a table it is reading;
+* ``replace`` writes a full new snapshot once, into a fresh folder, and points
+  the table at it (``ALTER TABLE ... SET LOCATION``); the new snapshot may be
+  computed from the table itself, since it never overwrites what it reads;
 * ``update_columns`` is a keyed update: a left join, then ``replace``.
+
+The current snapshot of every table is also appended to a small pointer
+table, so a new session registers each table over its latest snapshot and a
+stopped run resumes where it was.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +54,33 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
+    def _pointers(self) -> str:
+        return f"{self.root}/_snapshots"
+
+    def _current_location(self, table: str) -> str:
+        """The latest snapshot folder recorded for ``table``, else its first folder."""
+        try:
+            recorded = (self.spark.read.parquet(self._pointers())
+                        .filter(F.col("table_name") == table)
+                        .orderBy(F.desc("version")).select("location").first())
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            recorded = None
+        return recorded["location"] if recorded else self.path(table)
+
+    def _record_location(self, table: str, location: str) -> None:
+        row = [(table, location, datetime.now(timezone.utc).replace(tzinfo=None).isoformat())]
+        (self.spark.createDataFrame(row, "table_name string, location string, version string")
+         .write.mode("append").parquet(self._pointers()))
+
     def create(self, table: str, schema: T.StructType | None = None) -> None:
-        """CREATE TABLE IF NOT EXISTS with the declared columns, at the store's path."""
+        """CREATE TABLE IF NOT EXISTS with the declared columns, over its latest snapshot."""
+        if self.exists(table):
+            return
         schema = schema or STORED_TABLES[table]
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(schema)}) "
-                       f"USING parquet LOCATION '{self.path(table)}'")
+                       f"USING parquet LOCATION '{self._current_location(table)}'")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -82,15 +110,17 @@ class TableStore:
         checkpoint_dir(self.spark)
         return df.checkpoint(eager=True)
 
-    def overwrite(self, table: str, df: DataFrame) -> None:
-        """Overwrite the table with ``df``, which must not read this table."""
-        self._conform(table, df).write.insertInto(self.name(table), overwrite=True)
-
     def replace(self, table: str, df: DataFrame) -> None:
-        """Overwrite the table with ``df`` (which may be computed from the table)."""
-        checkpoint_dir(self.spark)
-        snapshot = self._conform(table, df).checkpoint(eager=True)
-        snapshot.write.insertInto(self.name(table), overwrite=True)
+        """Make ``df`` the table's content (``df`` may be computed from the table).
+
+        One write, into a new snapshot folder; earlier snapshots stay as they
+        were and are simply no longer read.
+        """
+        location = f"{self.path(table)}__{uuid.uuid4().hex}"
+        self._conform(table, df).write.mode("errorifexists").parquet(location)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(self.name(table))
+        self._record_location(table, location)
 
     def update_columns(self, table: str, updates: DataFrame, key: list[str],
                        columns: list[str]) -> None:
@@ -109,12 +139,15 @@ class TableStore:
         self.replace(table, merged.select(*current.columns))
 
     def empty(self, table: str) -> None:
-        """Remove every row of a table this store manages, keeping the table."""
+        """Point the table at a new, empty snapshot."""
         schema = self.read(table).schema
-        self.spark.createDataFrame([], schema).write.insertInto(self.name(table), overwrite=True)
+        self.replace(table, self.spark.createDataFrame([], schema))
 
     def drop(self, table: str) -> None:
-        """Empty the table's files, then drop it from the catalog."""
+        """Leave the table empty, then drop it from the catalog.
+
+        Creating it again starts from the empty snapshot; no file is removed.
+        """
         if self.exists(table):
             self.empty(table)
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")

@@ -159,3 +159,19 @@ def test_stored_jobs_equal_their_in_memory_results(spark, sf0001):
         a, b = stored(spark, sf0001), in_memory(spark, sf0001)
         assert a.columns == b.columns
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, stored.__name__
+
+
+def test_a_new_session_finds_the_latest_snapshot(spark, sf0001):
+    store = _store(spark)
+    lifecycle.create_all(store)
+    dim = fund_ops.fund_master_load(RawTables(spark, sf0001).fund_records)
+    store.insert_new("dim_fund", dim, ["fund_id"])
+    store.replace("dim_fund", store.read("dim_fund").filter("fund_type = 'Equity'"))
+    equities = store.read("dim_fund").count()
+    assert 0 < equities < dim.count()
+    # Forget the catalog entry only, as a new session would, and register again.
+    spark.sql(f"DROP VIEW IF EXISTS {store.name('v_anomaly_dashboard')}")
+    spark.sql(f"DROP TABLE {store.name('dim_fund')}")
+    again = TableStore(spark, store.database)
+    again.create("dim_fund")
+    assert again.read("dim_fund").count() == equities
