@@ -47,8 +47,11 @@ def key_bounds(df: DataFrame, column: str) -> tuple[int, int]:
 def relational_round_trip(df: DataFrame, url: str, table: str, key: str, slices: int = 4,
                           batch_size: int = 500, column_types: str | None = None,
                           properties: dict[str, str] | None = None) -> DataFrame:
-    """Write ``df`` to a relational table, then read it back in ``slices`` key ranges."""
-    write_jdbc(df, url, table, batch_size=batch_size, mode="overwrite",
+    """Write ``df`` to a new relational table, then read it back in ``slices`` key ranges.
+
+    The table must not exist yet, so the rows read back are exactly the rows written.
+    """
+    write_jdbc(df, url, table, batch_size=batch_size, mode="errorifexists",
                properties=properties, column_types=column_types)
     lo, hi = key_bounds(df, key)
     back = read_jdbc_sliced(df.sparkSession, url, table, key, slices, lo, hi + 1, properties)

@@ -1,11 +1,11 @@
 """Keep the NAV panel, feed completeness and breach alerts current from the price feed as a stream.
 
-Each micro-batch is turned into facts that are written under its batch id
-(``<table>/batch_id=N``) with overwrite, so a batch replayed after a failure
-or a restart replaces its own output instead of adding to it; the query's
-checkpoint records which input was consumed.  Results are read back from the
-facts with order-independent aggregates (latest record per fund-day, first
-alert, distinct counts), so they do not depend on batch boundaries.
+Each micro-batch is turned into facts appended under its batch id
+(``<table>/batch_id=N``); the query's checkpoint records which input was
+consumed.  Results are read back from the facts with order-independent,
+duplicate-insensitive aggregates (latest record per fund-day, first alert,
+distinct counts), so they depend neither on batch boundaries nor on a batch
+being replayed after a failure or restart.
 
 The query keeps no state between batches: no record is ever dropped for
 arriving late (a restatement may come weeks after its price date), repeated
@@ -71,7 +71,9 @@ class FeedFacts:
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    # Appending is safe when a batch is replayed: every reader of the facts
+    # (latest winner, first alert, distinct counts) ignores repeated rows.
+    df.write.mode("append").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def start_feed_stream(feed_stream: DataFrame, funds: DataFrame, facts: FeedFacts,
