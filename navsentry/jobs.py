@@ -544,6 +544,28 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str,
     return table.read().select(*KEY, *features.FEATURES)
 
 
+def incremental_anomaly_refresh(spark: SparkSession, data_dir: str,
+                                cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Anomalies detected before ``cutoff``, refreshed for the funds later records change.
+
+    Equals a full detection over the whole panel, while only changed funds are rescored.
+    """
+    w = Workload(spark, data_dir)
+    store = TableStore(spark, f"navsentry_refresh_{uuid.uuid4().hex[:12]}")
+    store.create("fact_anomalies")
+    feed = w.raw.nav_prices
+    old = panel.nav_panel(feed.filter(F.col("received_at") < _cutoff(cutoff)), w.funds)
+    old_rows = scoring.scoring_input(features.with_features(by_fund(old)), w.funds)
+    old_anomalies = scoring.flagged_anomalies(scoring.score(old_rows, w.params)).withColumns({
+        "anomaly_id": F.col("nav_id"), "llm_confidence": F.lit(None).cast("string"),
+        "created_at": F.lit(_run_time()).cast("timestamp_ntz")})
+    store.insert_new("fact_anomalies", old_anomalies, KEY)
+    merged = panel.merge_into_panel(old, feed.filter(F.col("received_at") >= _cutoff(cutoff)),
+                                    w.funds)
+    pipeline.refresh_anomalies(store, merged, w.funds, w.params, _run_time())
+    return store.read("fact_anomalies").select(*scoring.ANOMALY_COLUMNS)
+
+
 def _stream_root(spark: SparkSession, job: str) -> str:
     return f"{tables_root(spark)}/{job}_{uuid.uuid4().hex}"
 

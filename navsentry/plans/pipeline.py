@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navsentry.operators import faults, features, funds, panel, rationale, scoring
-from navsentry.operators.joins import by_fund
+from navsentry.operators.joins import by_fund, small_side
 from navsentry.operators.reports import flag_counts
 from navsentry.plans import lifecycle
 from navsentry.plans.store import TableStore
@@ -155,3 +155,31 @@ def run(store: TableStore, raw: RawTables, run_time, options: RunOptions = RunOp
         except Exception as exc:
             raise StageError(f"stage {name} failed: {exc}") from exc
     return validate(store, options.limits)
+
+
+def refresh_anomalies(store: TableStore, merged_panel: DataFrame, funds_dim: DataFrame,
+                      params: scoring.DetectorParams, run_time, action: str = "action") -> int:
+    """Rescore only funds whose panel rows changed and merge their anomalies.
+
+    ``merged_panel`` is the full panel after a merge, with an ``action``
+    column per row.  Every statistic and model is fitted per fund (and the
+    forest is seeded by fund), so rescoring a changed fund alone gives what a
+    full run would; other funds keep their stored anomaly rows untouched.
+    Returns the number of funds rescored.
+    """
+    changed = store.materialize(merged_panel.filter(F.col(action) != "unchanged")
+                                .select("fund_id").distinct())
+    n_changed = changed.count()
+    if n_changed == 0:
+        return 0
+    rows = scoring.scoring_input(
+        features.with_features(by_fund(merged_panel.join(changed, "fund_id", "left_semi"))),
+        funds_dim)
+    rescored = scoring.flagged_anomalies(scoring.score(rows, params)).withColumns({
+        "anomaly_id": F.col("nav_id"),
+        "llm_confidence": F.lit(None).cast("string"),
+        "created_at": F.lit(run_time).cast("timestamp_ntz"),
+    }).select(*FACT_ANOMALIES.fieldNames())
+    kept = store.read("fact_anomalies").join(small_side(changed), "fund_id", "left_anti")
+    store.replace("fact_anomalies", kept.unionByName(rescored))
+    return n_changed

@@ -175,3 +175,12 @@ def test_a_new_session_finds_the_latest_snapshot(spark, sf0001):
     again = TableStore(spark, store.database)
     again.create("dim_fund")
     assert again.read("dim_fund").count() == equities
+
+
+def test_incremental_anomaly_refresh_equals_full_detection(spark, sf0001):
+    refreshed = jobs.incremental_anomaly_refresh(spark, sf0001)
+    full = jobs.flagged_anomalies(spark, sf0001)
+    cols = ["fund_id", "price_date", "nav_value", "daily_return", "z_score", "isolation_score",
+            "lof_score", "risk_score", "is_statistical_flag", "is_cssf_breach"]
+    assert refreshed.select(*cols).exceptAll(full.select(*cols)).count() == 0
+    assert full.select(*cols).exceptAll(refreshed.select(*cols)).count() == 0
