@@ -95,9 +95,12 @@ def feed_duplicate_report(feed: DataFrame) -> DataFrame:
 
 
 def delay_days(received_at: str = "received_at", price_date: str = "price_date"):
-    """Days from midnight of the price date to arrival, as a fraction."""
-    micros = F.unix_micros(F.col(received_at).cast("timestamp")) - F.unix_micros(
-        F.col(price_date).cast("timestamp"))
+    """Days from midnight of the price date to arrival, as a fraction.
+
+    Computed on timestamps without time zone, so the session time zone (and
+    its daylight-saving changes) never shifts a delay.
+    """
+    micros = F.expr(f"timestampdiff(MICROSECOND, CAST({price_date} AS TIMESTAMP_NTZ), {received_at})")
     return micros / F.lit(86_400_000_000.0)
 
 

@@ -174,3 +174,15 @@ def test_panel_and_features_ignore_row_order_and_partitioning(spark):
     other = features.with_features(panel.nav_panel(shuffled_feed, dim.repartition(3))) \
         .select(*cols, *features.FEATURES)
     assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+def test_delays_do_not_depend_on_the_session_time_zone(spark):
+    d = dt.date(2024, 3, 30)
+    feed = _feed(spark, [(1, 1, d, None, None, 1.0, None, 0.0, "bull", dt.datetime(2024, 4, 2, 12, 0))])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Luxembourg")
+        local = quality.late_price_report(feed).first()["max_delay_days"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert local == pytest.approx(3.5)
