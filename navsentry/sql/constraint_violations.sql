@@ -20,7 +20,8 @@ feed_counts AS (
 pair_counts AS (
     SELECT coalesce(sum(n - 1), 0) AS uk_pair
     FROM (SELECT fund_id, price_date, count(*) AS n FROM recs WHERE fund_id IS NOT NULL GROUP BY 1, 2)
-)
+),
+checks AS (
 SELECT 'fund_records' AS table_name, 'not_null' AS check_name, 'fund_name' AS column_name, nn_fund_name::BIGINT AS violations FROM fund_counts
 UNION ALL SELECT 'fund_records', 'not_null', 'fund_type', nn_fund_type FROM fund_counts
 UNION ALL SELECT 'fund_records', 'not_null', 'asset_class', nn_asset_class FROM fund_counts
@@ -36,3 +37,5 @@ UNION ALL SELECT 'nav_prices', 'not_null', 'nav_value', nn_nav_value FROM feed_c
 UNION ALL SELECT 'nav_prices', 'max_length', 'market_regime', len_market_regime FROM feed_counts
 UNION ALL SELECT 'nav_prices', 'foreign_key', 'fund_id', fk_fund_id FROM feed_counts
 UNION ALL SELECT 'nav_prices', 'unique_key', 'fund_id,price_date', uk_pair::BIGINT FROM pair_counts
+)
+SELECT table_name, check_name, column_name, violations::BIGINT AS violations FROM checks
