@@ -32,3 +32,22 @@ def test_job_matches_reference_sql(spark, name, folder):
     result = getattr(jobs, name)(spark, data_dir).toPandas()
     expected = duckdb_result(ORACLE_SQL[name], data_dir)
     assert_same(result, expected, KEYS.get(name, FUND_DAY))
+
+
+DUCKDB_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+                "DATE": "date", "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz"}
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_job_and_reference_sql_have_the_same_columns(spark, sf001, name):
+    import duckdb
+
+    from tests.compare import RAW_TABLES
+
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+    sql_cols = [(r[0], DUCKDB_TYPES.get(r[1], r[1]))
+                for r in con.execute(f"DESCRIBE {ORACLE_SQL[name]}").fetchall()]
+    job_cols = [(f.name, f.dataType.simpleString()) for f in getattr(jobs, name)(spark, sf001).schema.fields]
+    assert job_cols == sql_cols
