@@ -184,3 +184,19 @@ def test_incremental_anomaly_refresh_equals_full_detection(spark, sf0001):
             "lof_score", "risk_score", "is_statistical_flag", "is_cssf_breach"]
     assert refreshed.select(*cols).exceptAll(full.select(*cols)).count() == 0
     assert full.select(*cols).exceptAll(refreshed.select(*cols)).count() == 0
+
+
+def test_reporting_views_read_the_stored_tables(spark, sf0001):
+    store = _store(spark)
+    pipeline.run(store, RawTables(spark, sf0001), "2025-01-01 00:00:00")
+    anomalies = store.read("fact_anomalies")
+    dashboard = store.read("v_anomaly_dashboard")
+    assert dashboard.count() == anomalies.count()
+    breaches = store.read("v_cssf_breach_summary")
+    assert breaches.agg(F.sum("breach_count")).first()[0] == anomalies.filter("is_cssf_breach").count()
+    trend = store.read("v_monthly_trend")
+    scored = store.read("fact_nav_pricing").filter("rolling_volatility IS NOT NULL").count()
+    assert trend.agg(F.sum("scored_rows")).first()[0] == scored
+    assert trend.agg(F.sum("anomalies")).first()[0] == anomalies.count()
+    summary = store.read("v_nav_summary")
+    assert summary.agg(F.sum("priced_days")).first()[0] == store.read("fact_nav_pricing").count()
