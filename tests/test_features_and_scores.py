@@ -178,3 +178,25 @@ def test_models_do_not_depend_on_other_funds_or_row_order(spark):
     got_alone = {tuple(r[k] for k in key): (r["raw_if"], r["raw_lof"])
                  for r in outliers.outlier_scores(alone.repartition(3)).collect()}
     assert got_both == got_alone
+
+
+def test_weekday_arithmetic_matches_counting_days(spark):
+    from pyspark.sql import functions as F
+
+    from navsentry.functions.columns import weekday_date, weekdays_before
+
+    rng = np.random.default_rng(5)
+    base = dt.date(1990, 1, 1)
+    pairs = [(base + dt.timedelta(days=int(a)), base + dt.timedelta(days=int(a + b)))
+             for a, b in zip(rng.integers(0, 15000, 200), rng.integers(0, 400, 200))]
+    df = spark.createDataFrame(pairs, "s date, e date").select(
+        "s", "e", (weekdays_before(F.date_add("e", 1)) - weekdays_before("s")).alias("n"),
+        weekday_date(weekdays_before("s")).alias("first_weekday"))
+    for row in df.collect():
+        days = [row["s"] + dt.timedelta(days=k) for k in range((row["e"] - row["s"]).days + 1)]
+        weekdays = [d for d in days if d.weekday() < 5]
+        assert row["n"] == len(weekdays)
+        first = row["s"]
+        while first.weekday() >= 5:
+            first += dt.timedelta(days=1)
+        assert row["first_weekday"] == first
