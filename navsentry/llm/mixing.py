@@ -26,7 +26,7 @@ from navsentry.llm.frames import settle
 from navsentry.operators.ranking import with_row_number
 
 WORDS = r"[^\x20\x09-\x0D]+"
-GROUP_DOCS = 20_000
+GROUP_DOCS = 2_000
 _SEED = 11
 
 
