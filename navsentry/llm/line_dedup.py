@@ -25,6 +25,7 @@ from navsentry.llm.frames import settle
 
 EDITS = 1
 MIN_CHARS = 20
+_MAP_BITS = 1 << 25  # 8 MB at most in every task
 BUCKET_LINES = 50  # lines filed under one segment up to which all are compared
 
 
@@ -86,6 +87,18 @@ def _meetings(rows: DataFrame) -> DataFrame:
     return filed.join(others, "key").filter("a != b and (not both or a < b)").select("a", "b")
 
 
+def _wanted_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``line, text`` of the ``wanted`` lines and few others, so that a join need not move every text.
+
+    The wanted lines set bits in a map of ``_MAP_BITS`` bits, and lines without their bit are left out: its size never
+    grows, and a fuller map only lets more lines through.
+    """
+    slot, bit = F.pmod(F.shiftright("line", 6), F.lit(_MAP_BITS // 64)), F.expr("shiftleft(1L, cast(line & 63 as int))")
+    bits = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    return (texts.withColumn("_slot", slot).join(F.broadcast(bits), "_slot")
+            .filter(F.col("_bits").bitwiseAND(bit) != 0).select("line", "text"))
+
+
 def _similar_lines(lines: DataFrame, texts: DataFrame, edits: int, bucket_lines: int) -> DataFrame:
     """Pairs ``a, b`` of lines within ``edits``; ``lines`` has ``line, keys`` and ``texts`` finds ``line, text``."""
     ways = _keys(edits)
@@ -95,7 +108,7 @@ def _similar_lines(lines: DataFrame, texts: DataFrame, edits: int, bucket_lines:
     pairs = [_meetings(rows.join(crowded, "key", "left_anti"))]
     if not crowded.isEmpty():
         within = rows.join(crowded, "key").select("line", F.col("key").alias("context")).distinct()
-        whole = texts.join(within, "line").dropDuplicates(["line", "context"]).withColumnRenamed("text", "rest")
+        whole = _wanted_texts(texts, within).join(within, "line").dropDuplicates(["line", "context"]).withColumnRenamed("text", "rest")
         # Under a crowded segment, each line goes on without it.
         work = settle(_cuts(whole, edits).filter("key = context").select("line", "context", F.col("left").alias("rest"), "filed"))
         while True:
@@ -114,8 +127,8 @@ def _similar_lines(lines: DataFrame, texts: DataFrame, edits: int, bucket_lines:
     for more in pairs[1:]:
         found = found.unionByName(more)
     found = settle(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    met = texts.join(found.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line").dropDuplicates(["line"])
-    met = settle(met.select("line", "text"))
+    lines_met = settle(found.select(F.explode(F.array("a", "b")).alias("line")).distinct())
+    met = settle(_wanted_texts(texts, lines_met).join(lines_met, "line").dropDuplicates(["line"]))
     return (found.join(met.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")
             .join(met.select(F.col("line").alias("b"), F.col("text").alias("y")), "b")
             .filter(F.levenshtein("x", "y", edits) >= 0).select("a", "b"))
