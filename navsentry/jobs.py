@@ -184,9 +184,10 @@ def stored_nav_panel_load(spark: SparkSession, data_dir: str) -> DataFrame:
     built = store.materialize(panel.nav_panel(raw.nav_prices, dim))
     pipeline.load_panel(store, raw, _run_time(), loaded=built)
     store.create("feed_rejections", schemas.FEED_REJECTIONS)
-    store.insert_new("feed_rejections", panel.feed_rejections(raw.nav_prices, dim),
-                     ["record_id", "reason"])
-    return built.select(*panel.PANEL_COLUMNS)
+    store.replace("feed_rejections", panel.feed_rejections(raw.nav_prices, dim))
+    # The arrival time is the only returned column that the table does not store.
+    arrived = built.select(*KEY, "received_at")
+    return store.read("fact_nav_pricing").join(arrived, KEY).select(*panel.PANEL_COLUMNS)
 
 
 def keys_and_defaults(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
@@ -342,7 +343,7 @@ def rationale_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline.load_panel(store, raw, _run_time())
     pipeline.compute_features(store)
     pipeline.detect_anomalies(store, scoring.DetectorParams(), _run_time())
-    return rationale_runs.run_rationales(store, rationale_runs.replay_answerer(raw.model_responses))
+    return rationale_runs.run_rationales(store, rationale_runs.replay_answerer(raw.model_responses, store))
 
 
 def response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,8 +360,16 @@ def response_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rationale_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One resolved rationale and confidence per anomaly with stored responses."""
-    applied = rationale.rationale_apply(RawTables(spark, data_dir).model_responses)
+    """Detect anomalies, write the resolved rationales onto them, and return every resolution."""
+    store = job_store(spark, "rationale_apply", data_dir)
+    raw = RawTables(spark, data_dir)
+    lifecycle.create_all(store)
+    pipeline.load_funds(store, raw)
+    pipeline.load_panel(store, raw, _run_time())
+    pipeline.compute_features(store)
+    pipeline.detect_anomalies(store, scoring.DetectorParams(), _run_time())
+    applied = store.materialize(rationale.rationale_apply(raw.model_responses))
+    pipeline.apply_rationales(store, applied)
     return applied.select(*KEY, "llm_rationale", "llm_confidence", "status", "attempts_used")
 
 
@@ -452,10 +461,15 @@ def distinct_funds_priced_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight checks on the labelled, scored tables with rationales applied."""
+    """The eight checks on the scored panel with rationales applied.
+
+    Only the count of injected rows comes from the fault-labelled panel.
+    """
     w = Workload(spark, data_dir)
-    labelled = features.with_features(_labelled(w))
-    scored = scoring.score(scoring.scoring_input(labelled, w.funds), w.params)
+    labels = _labelled(w).filter("is_injected_anomaly").select(*KEY, F.lit(True).alias("_injected"))
+    priced = features.with_features(w.panel)
+    labelled = priced.join(labels, KEY, "left").withColumn("is_injected_anomaly", F.col("_injected"))
+    scored = scoring.score(scoring.scoring_input(priced, w.funds), w.params)
     outcomes = rationale.rationale_apply(w.raw.model_responses).filter(
         F.col("status") != "pending").select(*KEY, F.col("llm_rationale").alias("_r"))
     anomalies = (scoring.flagged_anomalies(scored).drop("llm_rationale")
@@ -520,12 +534,16 @@ def panel_as_of_receipt(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def nav_restatement_upsert(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Merge records received from ``cutoff`` on into the panel built before it."""
+    """Merge records received from ``cutoff`` on into the panel stored before it, as a new snapshot."""
     w = Workload(spark, data_dir)
     feed = w.raw.nav_prices
     old = panel.nav_panel(feed.filter(F.col("received_at") < _cutoff(cutoff)), w.funds)
     batch = feed.filter(F.col("received_at") >= _cutoff(cutoff))
-    merged = panel.merge_into_panel(old, batch, w.funds)
+    store = job_store(spark, "nav_restatement_upsert", data_dir)
+    lifecycle.create_all(store)
+    pipeline.load_panel(store, w.raw, _run_time(), loaded=old)
+    merged = store.materialize(panel.merge_into_panel(old, batch, w.funds))
+    pipeline.load_panel(store, w.raw, _run_time(), loaded=merged)
     return merged.select(*KEY, "record_id", "nav_value", "daily_return", "received_at", "action")
 
 

@@ -224,9 +224,15 @@ _OUTCOME = T.StructType([T.StructField("status", T.StringType()),
                          T.StructField("llm_confidence", T.StringType())])
 
 
+def _writable(text: str | None) -> str | None:
+    """``text`` with '?' for half of a surrogate pair, which JSON may spell but UTF-8 cannot hold."""
+    return None if text is None else text.encode("utf-8", "replace").decode("utf-8")
+
+
 @pandas_udf(_OUTCOME)
 def _classify(s: pd.Series, failed: pd.Series) -> pd.DataFrame:
-    out = [classify_response(None if pd.isna(x) else x, bool(f)) for x, f in zip(s, failed)]
+    out = [tuple(map(_writable, classify_response(None if pd.isna(x) else x, bool(f))))
+           for x, f in zip(s, failed)]
     return pd.DataFrame(out, columns=["status", "llm_rationale", "llm_confidence"])
 
 
@@ -332,17 +338,24 @@ def rationale_run_stats(applied: DataFrame) -> DataFrame:
     )
 
 
-def replayed_completions(prompts: DataFrame, responses: DataFrame) -> DataFrame:
+def replayed_completions(prompts: DataFrame, responses: DataFrame,
+                         asked: DataFrame | None = None) -> DataFrame:
     """Stored model responses played back as the model's answers to the prompts.
 
-    Each queued anomaly gets its first stored attempt; one without any stored
+    Each queued anomaly gets its next stored attempt: the first, or the one after
+    those that ``asked`` (``fund_id, price_date, n``) counts.  One without a further
     attempt gets an error, so it stays queued.  Lets a run be repeated or
     tested without calling a model.
     """
-    first = (responses.groupBy("fund_id", "price_date")
-             .agg(F.min_by(F.struct("requested_at", "response_text", "error_message"),
-                           F.struct("attempt", "requested_at", "response_id")).alias("r"))
-             .select("fund_id", "price_date", "r.*"))
+    key = ["fund_id", "price_date"]
+    order = Window.partitionBy(*key).orderBy("attempt", "requested_at", "response_id")
+    numbered = responses.withColumn("_pos", F.row_number().over(order))
+    if asked is not None:
+        numbered = numbered.join(asked.select(*key, F.col("n").alias("_asked")), key, "left")
+    else:
+        numbered = numbered.withColumn("_asked", F.lit(0))
+    first = (numbered.filter(F.col("_pos") == F.coalesce("_asked", F.lit(0)) + 1)
+             .select(*key, "requested_at", "response_text", "error_message"))
     return (prompts.join(first, ["fund_id", "price_date"], "left")
             .select("fund_id", "price_date", "prompt", "requested_at", "response_text",
                     F.when(F.col("response_text").isNull() & F.col("error_message").isNull(),

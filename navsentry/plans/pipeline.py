@@ -1,10 +1,10 @@
 """The end-to-end run: raw tables to scored anomalies with rationales, then validation.
 
 Stages run in order and each writes its table before the next starts.
-Every write is idempotent (keyed inserts and deterministic snapshots), so a
-run stopped by an error, or a lost executor, is simply started again: loads
-add no duplicates, the anomaly table gains no repeated rows and finished
-rationales are not redone.
+Every stage writes the table that its current input gives, so a run stopped by
+an error, or a lost executor, is simply started again, and a run over corrected
+funds, restated prices or late records leaves what a first run over them would.
+Rationales and reviews of anomalies that are still flagged stay.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ log = logging.getLogger("navsentry.pipeline")
 
 KEY = ["fund_id", "price_date"]
 
+# What people and models have added to an anomaly since it was found.
+FINISHED_WORK = ["anomaly_cause", "llm_rationale", "llm_confidence", "reviewed", "created_at"]
+
 
 class StageError(RuntimeError):
     """A stage failed; the tables of earlier stages stay written."""
@@ -41,16 +44,18 @@ class RunOptions:
 
 
 def load_funds(store: TableStore, raw: RawTables) -> None:
-    """Fund dimension and rejected fund records; a rerun adds no rows."""
-    store.insert_new("dim_fund", funds.fund_master_load(raw.fund_records), ["fund_id"])
+    """Fund dimension and rejected fund records, as the current records give them."""
+    store.replace("dim_fund", funds.fund_master_load(raw.fund_records))
     store.create("fund_rejections", FUND_REJECTIONS)
-    store.insert_new("fund_rejections", funds.fund_rejections(raw.fund_records),
-                     ["fund_id", "reason"])
+    store.replace("fund_rejections", funds.fund_rejections(raw.fund_records))
 
 
 def load_panel(store: TableStore, raw: RawTables, run_time,
                loaded: DataFrame | None = None) -> None:
-    """The panel from the feed (or an already built ``loaded`` panel), for fund-days not stored yet."""
+    """Store the panel built from the feed (or an already built ``loaded`` panel).
+
+    Fund-days stored before keep their ``created_at``.
+    """
     built = loaded if loaded is not None else panel.nav_panel(raw.nav_prices, store.read("dim_fund"))
     rows = built.withColumns({
         "rolling_volatility": F.lit(None).cast("double"),
@@ -59,7 +64,7 @@ def load_panel(store: TableStore, raw: RawTables, run_time,
         "return_7d_avg": F.lit(None).cast("double"),
         "created_at": F.lit(run_time).cast("timestamp_ntz"),
     })
-    store.insert_new("fact_nav_pricing", rows, KEY)
+    store.replace_carrying("fact_nav_pricing", rows, KEY, ["created_at"])
 
 
 def inject_faults(store: TableStore, raw: RawTables, seed: int) -> int:
@@ -93,7 +98,7 @@ def compute_features(store: TableStore) -> None:
 
 
 def detect_anomalies(store: TableStore, params: scoring.DetectorParams, run_time) -> None:
-    """Score the stored panel and insert flagged rows not stored yet."""
+    """Score the stored panel and make the flagged rows the anomaly table."""
     dim = store.read("dim_fund")
     rows = scoring.scoring_input(by_fund(store.read("fact_nav_pricing")), dim)
     scored = store.materialize(scoring.score(rows, params))
@@ -106,12 +111,16 @@ def detect_anomalies(store: TableStore, params: scoring.DetectorParams, run_time
                        F.count_if(F.col("is_statistical_flag") | F.col("is_cssf_breach"))
                        .alias("flagged")).first()
     log.info("flagged rows: %s of %s scored", total["flagged"], total["scored"])
-    flagged = scoring.flagged_anomalies(scored).withColumns({
+    store.replace_carrying("fact_anomalies", anomaly_rows(scored, run_time), KEY, FINISHED_WORK)
+
+
+def anomaly_rows(scored: DataFrame, run_time) -> DataFrame:
+    """The flagged rows in the shape of the anomaly table."""
+    return scoring.flagged_anomalies(scored).withColumns({
         "anomaly_id": F.col("nav_id"),
         "llm_confidence": F.lit(None).cast("string"),
         "created_at": F.lit(run_time).cast("timestamp_ntz"),
-    })
-    store.insert_new("fact_anomalies", flagged.select(*FACT_ANOMALIES.fieldNames()), KEY)
+    }).select(*FACT_ANOMALIES.fieldNames())
 
 
 def apply_rationales(store: TableStore, outcomes: DataFrame) -> None:
@@ -164,7 +173,8 @@ def refresh_anomalies(store: TableStore, merged_panel: DataFrame, funds_dim: Dat
     ``merged_panel`` is the full panel after a merge, with an ``action``
     column per row.  Every statistic and model is fitted per fund (and the
     forest is seeded by fund), so rescoring a changed fund alone gives what a
-    full run would; other funds keep their stored anomaly rows untouched.
+    full run would; other funds keep their stored anomaly rows untouched, and
+    rows still flagged keep their rationale and review.
     Returns the number of funds rescored.
     """
     changed = store.materialize(merged_panel.filter(F.col(action) != "unchanged")
@@ -175,11 +185,7 @@ def refresh_anomalies(store: TableStore, merged_panel: DataFrame, funds_dim: Dat
     rows = scoring.scoring_input(
         features.with_features(by_fund(merged_panel.join(changed, "fund_id", "left_semi"))),
         funds_dim)
-    rescored = scoring.flagged_anomalies(scoring.score(rows, params)).withColumns({
-        "anomaly_id": F.col("nav_id"),
-        "llm_confidence": F.lit(None).cast("string"),
-        "created_at": F.lit(run_time).cast("timestamp_ntz"),
-    }).select(*FACT_ANOMALIES.fieldNames())
+    rescored = anomaly_rows(scoring.score(rows, params), run_time)
     kept = store.read("fact_anomalies").join(small_side(changed), "fund_id", "left_anti")
-    store.replace("fact_anomalies", kept.unionByName(rescored))
+    store.replace_carrying("fact_anomalies", kept.unionByName(rescored), KEY, FINISHED_WORK)
     return n_changed

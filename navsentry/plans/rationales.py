@@ -31,9 +31,13 @@ def model_answerer(complete: rationale.Completion, partitions: int = 4) -> Answe
     return lambda prompts: rationale.batch_completion(prompts, complete, partitions)
 
 
-def replay_answerer(responses: DataFrame) -> Answerer:
-    """Answer prompts with stored responses (first stored attempt per anomaly)."""
-    return lambda prompts: rationale.replayed_completions(prompts, responses)
+def replay_answerer(responses: DataFrame, store: TableStore | None = None) -> Answerer:
+    """Answer prompts with stored responses: each anomaly's next one after the attempts in ``store``."""
+    def answer(prompts: DataFrame) -> DataFrame:
+        asked = None if store is None else (
+            store.read("rationale_attempts").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")))
+        return rationale.replayed_completions(prompts, responses, asked)
+    return answer
 
 
 def queued_prompts(store: TableStore) -> tuple[DataFrame, DataFrame]:

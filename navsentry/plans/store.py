@@ -122,6 +122,17 @@ class TableStore:
         self.spark.catalog.refreshTable(self.name(table))
         self._record_location(table, location)
 
+    def replace_carrying(self, table: str, df: DataFrame, key: list[str],
+                         carried: list[str]) -> None:
+        """Make ``df`` the table's content; rows stored before keep their ``carried`` values.
+
+        Rows that ``df`` no longer has are gone.  A carried value that was NULL is taken
+        from ``df``.
+        """
+        old = self.read(table).select(*key, *[F.col(c).alias(f"_old_{c}") for c in carried])
+        self.replace(table, df.join(old, key, "left").withColumns(
+            {c: F.coalesce(F.col(f"_old_{c}"), F.col(c)) for c in carried}))
+
     def update_columns(self, table: str, updates: DataFrame, key: list[str],
                        columns: list[str]) -> None:
         """Set ``columns`` from ``updates`` on rows whose key matches; others stay.
