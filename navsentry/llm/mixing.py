@@ -165,8 +165,8 @@ def _with_targets(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", **options) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it; rows not taken are gone."""
     chosen = (mix_sources(docs, text=text, source=source, key=key, **options).filter("copies > 0")
-              .select(F.col(key).alias("_key"), "_row", "copies").dropDuplicates(["_key", "_row"]))
+              .select(F.col(key).alias("_key"), "_row", F.col("copies").alias("_copies")).dropDuplicates(["_key", "_row"]))
     rows = docs.withColumn("_own", F.xxhash64(key, source, text))
     return (rows.join(chosen, (rows["_own"] == chosen["_row"]) & rows[key].eqNullSafe(chosen["_key"]))
-            .withColumn("_each", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .withColumn("_each", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
             .select(*docs.columns))
