@@ -275,7 +275,6 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", keep: Sequen
                 known, base_sum, spelled_sum = (np.bincount(line, v[which], len(line_start)) for v in values)
                 rare = np.flatnonzero(here[which] == 0)
 
-                none = np.zeros(len(texts) + len(rare))
                 of = np.concatenate([np.arange(len(texts)), text_of, text_of[line[rare]]])
                 at = np.concatenate([np.full(len(texts), -1), np.arange(len(line_start)), line[rare]])
                 kind = np.repeat([0, 1, 2], [len(texts), len(line_start), len(rare)])
