@@ -36,7 +36,7 @@ SYSTEM_PROMPT = (
     "with the string fields observation, likely_cause, recommended_action and confidence. "
     "likely_cause is one of fat_finger, stale_price, fx_shock, liquidity_event or "
     "corporate_action. recommended_action refers to the fund's materiality threshold. "
-    "confidence is High, Medium or Low. Keep each sentence under 35 words."
+    "confidence is High, Medium or Low, in at most 20 characters."
 )
 
 QUEUE_COLUMNS = ["queue_rank", "fund_id", "price_date", "fund_name", "fund_type", "nav_value",
