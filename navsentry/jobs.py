@@ -24,7 +24,7 @@ from navsentry.operators.joins import by_fund
 from navsentry.plans import lifecycle, pipeline, validation
 from navsentry.plans import rationales as rationale_runs
 from navsentry.plans.store import TableStore
-from navsentry.session import tables_root
+from navsentry.session import checkpoint_dir, tables_root
 from navsentry.sources.raw import RawTables
 from navsentry.streaming import feed as feed_stream
 from navsentry.workload import Workload
@@ -553,11 +553,12 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str,
     w = Workload(spark, data_dir)
     root = f"{tables_root(spark)}/incremental_{uuid.uuid4().hex}"
     feed = w.raw.nav_prices
-    old = panel.nav_panel(feed.filter(F.col("received_at") < _cutoff(cutoff)), w.funds)
+    checkpoint_dir(spark)
+    old = panel.nav_panel(feed.filter(F.col("received_at") < _cutoff(cutoff)), w.funds).checkpoint()
     table = refresh.FeatureTable(spark, root)
     table.write_full(old)
     merged = panel.merge_into_panel(old, feed.filter(F.col("received_at") >= _cutoff(cutoff)),
-                                    w.funds)
+                                    w.funds).checkpoint()
     table.refresh(merged)
     return table.read().select(*KEY, *features.FEATURES)
 
@@ -572,49 +573,48 @@ def incremental_anomaly_refresh(spark: SparkSession, data_dir: str,
     store = TableStore(spark, f"navsentry_refresh_{uuid.uuid4().hex[:12]}")
     store.create("fact_anomalies")
     feed = w.raw.nav_prices
-    old = panel.nav_panel(feed.filter(F.col("received_at") < _cutoff(cutoff)), w.funds)
+    old = store.materialize(
+        panel.nav_panel(feed.filter(F.col("received_at") < _cutoff(cutoff)), w.funds))
     old_rows = scoring.scoring_input(features.with_features(by_fund(old)), w.funds)
     old_anomalies = scoring.flagged_anomalies(scoring.score(old_rows, w.params)).withColumns({
         "anomaly_id": F.col("nav_id"), "llm_confidence": F.lit(None).cast("string"),
         "created_at": F.lit(_run_time()).cast("timestamp_ntz")})
     store.insert_new("fact_anomalies", old_anomalies, KEY)
-    merged = panel.merge_into_panel(old, feed.filter(F.col("received_at") >= _cutoff(cutoff)),
-                                    w.funds)
+    merged = store.materialize(panel.merge_into_panel(
+        old, feed.filter(F.col("received_at") >= _cutoff(cutoff)), w.funds))
     pipeline.refresh_anomalies(store, merged, w.funds, w.params, _run_time())
     return store.read("fact_anomalies").select(*scoring.ANOMALY_COLUMNS)
 
 
-def _stream_root(spark: SparkSession, job: str) -> str:
-    return f"{tables_root(spark)}/{job}_{uuid.uuid4().hex}"
-
-
-def _run_feed_stream(spark: SparkSession, data_dir: str, job: str) -> tuple[feed_stream.FeedFacts, Workload]:
+def _replay_feed(spark: SparkSession, data_dir: str, job: str,
+                 updates: list[feed_stream.Update]) -> feed_stream.FeedState:
+    """Stream the feed table; equal inputs share their state, so a stopped job goes on where it was."""
     w = Workload(spark, data_dir)
-    root = _stream_root(spark, job)
-    staged = f"{root}/feed"
-    feed_stream.stage_by_arrival(w.raw.nav_prices, staged)
-    facts = feed_stream.FeedFacts(root)
-    query = feed_stream.start_feed_stream(
-        feed_stream.stream_feed(spark, staged, files_per_batch=2), w.funds, facts)
-    query.awaitTermination()
-    return facts, w
+    checkpoint_dir(spark)
+    funds = w.funds.checkpoint(eager=True)
+    content = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+               for df in (w.raw.nav_prices, funds)]
+    digest = hashlib.sha1(repr((os.path.abspath(data_dir), content)).encode()).hexdigest()[:16]
+    state = feed_stream.FeedState(spark, f"{tables_root(spark)}/{job}_{digest}")
+    feed_stream.replay(w.raw.nav_prices, funds, state, updates)
+    return state
 
 
 def nav_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel kept current from the feed read as a stream."""
-    facts, _ = _run_feed_stream(spark, data_dir, "feed_upsert")
-    return feed_stream.streamed_panel(spark, facts).select(
+    state = _replay_feed(spark, data_dir, "feed_upsert", [feed_stream.update_panel])
+    return feed_stream.streamed_panel(state).select(
         *KEY, "nav_value", "daily_return", "benchmark_return", "total_net_assets",
         "shares_outstanding", "market_regime", "received_at")
 
 
 def daily_feed_completeness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funds priced on time and late records per date, from the feed as a stream."""
-    facts, _ = _run_feed_stream(spark, data_dir, "feed_completeness")
-    return feed_stream.feed_completeness(spark, facts)
+    return feed_stream.feed_completeness(
+        _replay_feed(spark, data_dir, "feed_completeness", [feed_stream.count_arrivals()]))
 
 
 def stream_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """First breach alert per fund-day from the feed as a stream, and whether it still breaches."""
-    facts, w = _run_feed_stream(spark, data_dir, "breach_alerts")
-    return feed_stream.breach_alerts(spark, facts, w.funds)
+    return feed_stream.breach_alerts(_replay_feed(
+        spark, data_dir, "breach_alerts", [feed_stream.update_alerts, feed_stream.update_panel]))

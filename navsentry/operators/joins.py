@@ -13,11 +13,9 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` if it holds at most ``limit`` rows, else ``df`` unchanged.
 
-    The check counts at most ``limit + 1`` rows, so it stays cheap even when the
-    side turns out to be large.
+    Every partition counts its own rows, so the check moves none of them.
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if df.count() <= limit else df
 
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:

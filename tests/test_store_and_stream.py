@@ -66,25 +66,33 @@ def test_end_to_end_run_is_repeatable(spark, sf0001):
     assert len(first) == 9
 
 
-def test_feed_stream_restart_matches_batch_panel(spark, sf0001):
+def test_feed_stream_stops_and_goes_on(spark, sf0001):
     raw = RawTables(spark, sf0001)
     dim = fund_ops.fund_master_load(raw.fund_records)
-    root = tempfile.mkdtemp(prefix="stream-")
-    staged = os.path.join(root, "feed")
-    cut = raw.nav_prices.agg(F.percentile_approx("received_at", 0.5)).first()[0]
-    feed_stream.stage_by_arrival(raw.nav_prices.filter(F.col("received_at") <= cut), staged, files=3)
-    facts = feed_stream.FeedFacts(os.path.join(root, "facts"))
-    q = feed_stream.start_feed_stream(feed_stream.stream_feed(spark, staged, 1), dim, facts)
-    q.awaitTermination()
-    partial = feed_stream.streamed_panel(spark, facts).count()
-    (raw.nav_prices.filter(F.col("received_at") > cut).repartition(2)
-     .write.mode("append").parquet(staged))
-    q = feed_stream.start_feed_stream(feed_stream.stream_feed(spark, staged, 1), dim, facts)
-    q.awaitTermination()
-    streamed = feed_stream.streamed_panel(spark, facts).select(*KEY, "record_id", "nav_value")
+    root = os.path.join(tempfile.mkdtemp(prefix="stream-"), "state")
+    updates = [feed_stream.update_alerts, feed_stream.update_panel, feed_stream.count_arrivals()]
+
+    state = feed_stream.FeedState(spark, root)
+    feed_stream.replay(raw.nav_prices, dim, state, updates, years=1)
     batch = panel_ops.nav_panel(raw.nav_prices, dim).select(*KEY, "record_id", "nav_value")
-    assert partial < batch.count()
+    assert 0 < feed_stream.streamed_panel(state).count() < batch.count()
+    early = {(r["fund_id"], r["price_date"]) for r in state.alerts.read().collect()}
+    assert early  # alerts are stored before later batches run
+
+    state = feed_stream.FeedState(spark, root)
+    feed_stream.replay(raw.nav_prices, dim, state, updates)
+    streamed = feed_stream.streamed_panel(state).select(*KEY, "record_id", "nav_value")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert early <= {(r["fund_id"], r["price_date"]) for r in state.alerts.read().collect()}
+
+    # Closed dates keep a number and no funds; the counts are those of the whole table.
+    assert state.arrivals.read().filter("funds_on_time is not null").count() > 0
+    valid = panel_ops.accepted_only(panel_ops.priced_records(raw.nav_prices), dim)
+    on_time = F.expr("received_at < cast(price_date as timestamp_ntz) + interval 3 days")
+    expected = valid.groupBy("price_date").agg(
+        F.count_distinct(F.when(on_time, F.col("fund_id"))).alias("funds_on_time"),
+        F.count_distinct(F.when(~on_time, F.col("record_id"))).alias("late_records"))
+    assert sorted(map(tuple, feed_stream.feed_completeness(state).collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_rationale_runs_resume_and_never_redo(spark, sf0001):
@@ -123,7 +131,7 @@ def test_rationale_runs_resume_and_never_redo(spark, sf0001):
     assert done == len(first)
 
 
-def test_feature_refresh_writes_only_changed_buckets(spark):
+def test_feature_refresh_writes_only_changed_funds(spark):
     import datetime as dt
 
     from navsentry.operators import features, refresh
@@ -134,17 +142,16 @@ def test_feature_refresh_writes_only_changed_buckets(spark):
     schema = ("fund_id long, price_date date, nav_value double, daily_return double, "
               "benchmark_return double, action string")
     old = spark.createDataFrame(rows, schema)
-    table = refresh.FeatureTable(spark, os.path.join(tempfile.mkdtemp(prefix="feat-"), "t"), buckets=8)
+    table = refresh.FeatureTable(spark, os.path.join(tempfile.mkdtemp(prefix="feat-"), "t"))
     table.write_full(old)
     changed_rows = [r if not (r[0] == 2 and r[1] == start + dt.timedelta(days=10))
                     else (2, r[1], 150.0, 0.05, 0.0005, "updated") for r in rows]
     merged = spark.createDataFrame(changed_rows, schema)
     assert table.refresh(merged) == 1
-    versions = spark.read.parquet(table.path).filter("v = 1").select("fund_id").distinct().collect()
-    fund2_bucket = table.read().filter("fund_id = 2").select("fund_bucket").first()[0]
-    same_bucket = {r["fund_id"] for r in table.read().filter(F.col("fund_bucket") == fund2_bucket)
-                   .select("fund_id").distinct().collect()}
-    assert {r["fund_id"] for r in versions} == same_bucket
+    stored = spark.read.parquet(f"{table.path}/rows").groupBy("fund_id").agg(F.count_distinct("v").alias("n"))
+    assert {r["fund_id"]: r["n"] for r in stored.collect()} == {1: 1, 2: 2, 3: 1}
+    # A version whose write was never completed is not read.
+    spark.read.parquet(f"{table.path}/rows").drop("v").limit(5).write.parquet(f"{table.path}/rows/v=vhalf")
     expected = features.with_features(merged).select(*KEY, *features.FEATURES)
     got = table.read().select(*KEY, *features.FEATURES)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
