@@ -65,7 +65,7 @@ def asof_context(panel: DataFrame, probes: DataFrame, rows: int = CONTEXT_ROWS)
 
     Returns ``rows_used``, ``avg_ret``, ``avg_bench`` and ``std_ret`` (sample
     deviation, 0 below two values); means without values and probes with no
-    earlier row give 0.  Trailing aggregates are computed on every panel row
+    earlier row give 0.  Trailing aggregates are computed on the rows of the probed funds
     and each probe picks up those of the latest row on or before its date, an
     as-of join done with one window over the fund's rows and probes together.
     """
@@ -77,7 +77,8 @@ def asof_context(panel: DataFrame, probes: DataFrame, rows: int = CONTEXT_ROWS)
                    F.avg(b).over(trailing).alias("avg_bench"),
                    F.stddev_samp(r).over(trailing).alias("std_ret"),
                    F.count(r).over(trailing).alias("n_ret"))
-    rows_ctx = panel.select("fund_id", "price_date", ctx.alias("ctx"), F.lit(0).alias("_probe"))
+    probed = panel.join(probes.select("fund_id"), "fund_id", "left_semi")
+    rows_ctx = probed.select("fund_id", "price_date", ctx.alias("ctx"), F.lit(0).alias("_probe"))
     asks = (probes.select("fund_id", "price_date").distinct()
             .select("fund_id", "price_date", F.lit(None).cast(rows_ctx.schema["ctx"].dataType)
                     .alias("ctx"), F.lit(1).alias("_probe")))
