@@ -485,8 +485,12 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_lifecycle(spark: SparkSession, data_dir: str, reset_first: bool = False) -> DataFrame:
-    """Create the tables and views if absent and list them."""
-    return lifecycle.table_lifecycle(job_store(spark, "table_lifecycle", data_dir), reset_first)
+    """Create the tables and views if absent, load the funds and their prices, and list what is there."""
+    store, raw = job_store(spark, "table_lifecycle", data_dir), RawTables(spark, data_dir)
+    objects = lifecycle.table_lifecycle(store, reset_first)
+    pipeline.load_funds(store, raw)
+    pipeline.load_panel(store, raw, _run_time())
+    return objects
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,6 @@ FUND_MAX_LENGTH = {"fund_name": 100, "fund_type": 50, "asset_class": 50, "base_c
 FEED_MAX_LENGTH = {"market_regime": 20}
 
 
-def distinct_records(feed: DataFrame) -> DataFrame:
-    """One row per ``record_id``; repeated deliveries of a record are identical copies."""
-    return feed.dropDuplicates(["record_id"])
-
-
 def _checks_frame(agg_row: DataFrame, table: str, checks: list[tuple[str, str, str]]) -> DataFrame:
     """Unpivot one aggregate row into ``(table_name, check_name, column_name, violations)``."""
     stack = ", ".join(f"'{check}', '{column}', `{alias}`" for check, column, alias in checks)
@@ -50,23 +45,27 @@ def constraint_violations(records: DataFrame, feed: DataFrame) -> DataFrame:
                    + [("unique_key", "fund_id", "uk_fund_id")])
     fund_report = _checks_frame(records.agg(*fund_aggs), "fund_records", fund_checks)
 
+    too_long = {c: F.char_length(c) > n for c, n in FEED_MAX_LENGTH.items()}
+    per_record = feed.groupBy("fund_id", "price_date", "record_id").agg(
+        F.bool_or(is_missing("nav_value")).alias("nn_nav_value"),
+        *[F.bool_or(found).alias(f"len_{c}") for c, found in too_long.items()])
+    per_day = per_record.groupBy("fund_id", "price_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("nn_nav_value").alias("nn_nav_value"),
+        *[F.count_if(f"len_{c}").alias(f"len_{c}") for c in too_long])
     known = small_side(records.select("fund_id").distinct().withColumn("_known", F.lit(True)))
-    recs = distinct_records(feed).join(known, "fund_id", "left")
-    per_pair = (recs.filter(F.col("fund_id").isNotNull())
-                .groupBy("fund_id", "price_date").agg(F.count(F.lit(1)).alias("_n"))
-                .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("uk_pair")))
-    feed_aggs = recs.agg(
-        F.count_if(is_missing("nav_value")).alias("nn_nav_value"),
-        *[F.count_if(F.char_length(c) > n).alias(f"len_{c}") for c, n in FEED_MAX_LENGTH.items()],
-        F.count_if(F.col("fund_id").isNotNull() & F.col("_known").isNull()).alias("fk_fund_id"),
-    )
+    has_fund = F.col("fund_id").isNotNull()
+    totals = {
+        "nn_nav_value": F.sum("nn_nav_value"),
+        **{f"len_{c}": F.sum(f"len_{c}") for c in too_long},
+        "fk_fund_id": F.sum(F.when(has_fund & F.col("_known").isNull(), F.col("_n"))),
+        "uk_pair": F.sum(F.when(has_fund, F.col("_n") - 1)),
+    }
+    feed_aggs = per_day.join(known, "fund_id", "left").agg(
+        *[F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()])
     feed_checks = ([("not_null", "nav_value", "nn_nav_value")]
                    + [("max_length", c, f"len_{c}") for c in FEED_MAX_LENGTH]
-                   + [("foreign_key", "fund_id", "fk_fund_id")])
-    feed_report = _checks_frame(feed_aggs, "nav_prices", feed_checks)
-    pair_report = _checks_frame(per_pair, "nav_prices",
-                                [("unique_key", "fund_id,price_date", "uk_pair")])
-    return fund_report.unionByName(feed_report).unionByName(pair_report)
+                   + [("foreign_key", "fund_id", "fk_fund_id"), ("unique_key", "fund_id,price_date", "uk_pair")])
+    return fund_report.unionByName(_checks_frame(feed_aggs, "nav_prices", feed_checks))
 
 
 def load_quarantine(records: DataFrame, feed: DataFrame, funds: DataFrame) -> DataFrame:
