@@ -267,8 +267,9 @@ def fault_injection(spark: SparkSession, data_dir: str, seed: int = 99) -> DataF
     raw = RawTables(spark, data_dir)
     lifecycle.create_all(store)
     pipeline.load_funds(store, raw)
-    pipeline.load_panel(store, raw, _run_time())
-    pipeline.inject_faults(store, raw, seed)
+    built = store.materialize(panel.nav_panel(raw.nav_prices, store.read("dim_fund")))
+    pipeline.load_panel(store, raw, _run_time(), built)
+    pipeline.inject_faults(store, raw, seed, built)
     return store.read("fact_nav_pricing").select(
         *KEY, "nav_value", "daily_return", "is_injected_anomaly", "anomaly_type")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,15 +68,16 @@ def load_panel(store: TableStore, raw: RawTables, run_time,
     store.replace_carrying("fact_nav_pricing", rows, KEY, ["created_at"])
 
 
-def inject_faults(store: TableStore, raw: RawTables, seed: int) -> int:
+def inject_faults(store: TableStore, raw: RawTables, seed: int, loaded: DataFrame | None = None) -> int:
     """Label the stored panel with the plan's faults, from the feed's own values.
 
+    ``loaded`` is the panel as ``load_panel`` stored it, if the caller has it; else it is built from the feed.
+
     Injection is computed from the loaded (unlabelled) values, so running it
     again writes the same labels instead of shocking a price twice.  Returns
     the number of plan entries skipped for a missing row.
     """
-    dim = store.read("dim_fund")
-    clean = store.materialize(panel.nav_panel(raw.nav_prices, dim))
+    clean = loaded if loaded is not None else store.materialize(panel.nav_panel(raw.nav_prices, store.read("dim_fund")))
     dated = store.materialize(faults.plan_dates(raw.fault_plan, faults.eligible_dates(clean), seed))
     labelled = faults.inject_dated(clean, dated)
     store.update_columns("fact_nav_pricing", labelled.select(
@@ -146,11 +148,15 @@ def run(store: TableStore, raw: RawTables, run_time, options: RunOptions = RunOp
     ``model_responses`` table by default), resolved with ``rationale_apply``.
     A failing stage raises ``StageError`` naming it.
     """
+    @cache
+    def built() -> DataFrame:
+        return store.materialize(panel.nav_panel(raw.nav_prices, store.read("dim_fund")))
+
     stages = [
         ("table_lifecycle", lambda: lifecycle.create_all(store)),
         ("fund_master_load", lambda: load_funds(store, raw)),
-        ("nav_panel_load", lambda: load_panel(store, raw, run_time)),
-        ("fault_injection", lambda: inject_faults(store, raw, options.fault_seed)),
+        ("nav_panel_load", lambda: load_panel(store, raw, run_time, built())),
+        ("fault_injection", lambda: inject_faults(store, raw, options.fault_seed, built())),
         ("feature_computation", lambda: compute_features(store)),
         ("anomaly_detection", lambda: detect_anomalies(store, options.detectors, run_time)),
         ("rationale_apply", lambda: apply_rationales(
