@@ -1,7 +1,8 @@
-"""Removal of repeated lines across documents, exact or within a few edits, with built-in DataFrame functions only.
+"""Removal of repeated lines across documents, exact or nearly so, with built-in DataFrame functions only.
 
-A line is a repeat if an earlier line is equal to it or within ``edits`` changed, missing or added characters; earlier
-means a smaller document key, then a smaller line number.  The first of all such lines stays.  Lines shorter than
+A line is a repeat if an earlier line is equal to it, within ``edits`` changed, missing or added characters, or a rewording:
+of every ``WORDS_A_CHANGE`` words of the shorter line one may be changed, missing or added, however long the lines are.  In lines
+with hardly a space, such as Chinese text or addresses, characters count in place of words.  Earlier means a smaller document key, then a smaller line number.  The first of all such lines stays.  Lines shorter than
 ``min_chars`` always stay: they say too little to tell a repeat from chance.
 
 Two lines within ``edits`` edits share at least one of ``edits + 1`` segments of the shorter one, nearly in place.
@@ -10,6 +11,10 @@ line of its length or slightly less; lines that meet are compared by edit distan
 A segment that very many lines share would give too many pairs: there, the rest of each line is cut into segments
 again, so that only lines meet which agree in more than one place.  No pair within the limit is missed.
 
+A changed word breaks at most ``RUN`` runs of ``RUN`` words.  With all runs in one order, the same for every line, two
+rewordings therefore share one of the first ``RUN`` times limit + 1 runs of each.  The order is that of the hashes, and for lines that
+meet too many others there, rarest runs first.  Words are compared by 20 bits of their hashes.
+
 Null texts stay null, and empty ones empty.  Rows with equal key and text count as one and get equal results.  A text all of
 whose lines are repeats becomes empty.
 """
@@ -27,6 +32,9 @@ EDITS = 1
 MIN_CHARS = 20
 _MAP_BITS = 1 << 25  # 8 MB at most in every task
 BUCKET_LINES = 50  # lines filed under one segment up to which all are compared
+WORDS_A_CHANGE = 10
+RUN = 3
+LONG_WORD = 20  # mean characters a word from which a line counts as written without spaces
 
 
 @dataclass(frozen=True)
@@ -127,11 +135,85 @@ def _similar_lines(lines: DataFrame, texts: DataFrame, edits: int, bucket_lines:
     for more in pairs[1:]:
         found = found.unionByName(more)
     found = settle(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    lines_met = settle(found.select(F.explode(F.array("a", "b")).alias("line")).distinct())
-    met = settle(_wanted_texts(texts, lines_met).join(lines_met, "line").dropDuplicates(["line"]))
-    return (found.join(met.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")
-            .join(met.select(F.col("line").alias("b"), F.col("text").alias("y")), "b")
-            .filter(F.levenshtein("x", "y", edits) >= 0).select("a", "b"))
+    return _with_texts(found, texts, F.col("text")).filter(F.levenshtein("x", "y", edits) >= 0).select("a", "b")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame, form: Column) -> DataFrame:
+    """The settled ``pairs`` with ``x`` and ``y``: the texts of ``a`` and ``b`` in the given form."""
+    lines_met = settle(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
+    met = settle(_wanted_texts(texts, lines_met).select("line", form.alias("text")).join(lines_met, "line").dropDuplicates(["line"]))
+    return (pairs.join(met.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")
+            .join(met.select(F.col("line").alias("b"), F.col("text").alias("y")), "b"))
+
+
+def _words(line: Column) -> Column:
+    words = F.split(line, " ")
+    return F.when(F.length(line) > LONG_WORD * F.size(words), F.split(line, "")).otherwise(words)
+
+
+def _only_by_characters(line: Column, edits: int) -> Column:
+    """Whether lines within ``edits`` characters of this one may be no rewordings: an edit can change two words."""
+    n = F.size(F.split(line, " "))
+    return (n <= 2 * edits * WORDS_A_CHANGE) | (F.length(line) > LONG_WORD * (n - 2 * edits))
+
+
+def _runs(words: Column) -> Column:
+    """A hash of every ``RUN`` words in a row, each once and in order; none for lines in which no word may change."""
+
+    def hashes(own: Column) -> Column:
+        each = F.transform(F.sequence(F.lit(0), F.size(own) - RUN), lambda i: F.xxhash64(*(F.get(own, i + k) for k in range(RUN))))
+        return F.when(F.size(own) >= WORDS_A_CHANGE, F.sort_array(F.array_distinct(each)))
+
+    return F.get(F.transform(F.array(words), hashes), F.lit(0))  # splits the line once, not for every run
+
+
+def _first_runs(runs: Column, n_words: Column) -> Column:
+    return F.slice(runs, F.lit(1), F.floor(n_words / WORDS_A_CHANGE).cast("int") * RUN + 1)
+
+
+def _word_codes(words: Column) -> Column:
+    """A text with one character for each word."""
+    code = F.transform(words, lambda w: F.lpad(F.hex(F.xxhash64(w).bitwiseAND(F.lit(0xFFFFF)) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
+
+
+def _reworded(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` that are rewordings of each other."""
+    limit = f"cast(least(length(x), length(y)) / {WORDS_A_CHANGE} as int)"
+    return _with_texts(settle(pairs.distinct()), texts, _word_codes(_words(F.col("text")))).filter(F.expr(f"levenshtein(x, y, {limit}) >= 0")).select("a", "b")
+
+
+def _meet(ones: DataFrame, others: DataFrame, order: str) -> DataFrame:
+    """Pairs ``a, b`` with a common ``key``, ``a`` first by the column ``order``, whose numbers of words allow a rewording."""
+    one = ones.select("key", F.col("line").alias("a"), F.col("n_words").alias("n"), F.col(order).alias("p"))
+    two = others.select("key", F.col("line").alias("b"), F.col("n_words").alias("m"), F.col(order).alias("q"))
+    return one.join(two, "key").filter(f"p < q and abs(n - m) <= floor(least(n, m) / {WORDS_A_CHANGE})").select("a", "b")
+
+
+def _rewordings(lines: DataFrame, texts: DataFrame, bucket_lines: int) -> DataFrame:
+    """Pairs ``a, b`` of rewordings, at least one with an earlier line for each line that has any.
+
+    ``lines`` has ``line, first, n_words, runs``, and ``texts`` finds ``line, text``.
+    """
+    rows = lines.select("line", "n_words", F.explode("runs").alias("key"))
+    crowded = settle(rows.groupBy("key").count().filter(F.col("count") > bucket_lines).select("key"))
+    calm = rows.join(crowded, "key", "left_anti").withColumn("order", F.col("line"))
+    found = settle(_reworded(_meet(calm, calm, "order"), texts))
+    if crowded.isEmpty():
+        return found
+    busy = settle(rows.join(crowded, "key").select("line").distinct())
+    runs = settle(_wanted_texts(texts, busy).join(busy, "line").dropDuplicates(["line"])
+                  .select("line", F.explode(_runs(_words(F.col("text")))).alias("key")))
+    rarest = (runs.join(runs.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key")
+              .groupBy("line").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("runs"))
+              .join(lines.select("line", "first", "n_words"), "line")
+              .select("line", "first", "n_words", F.explode(_first_runs(F.col("runs"), F.col("n_words"))).alias("run")))
+    rows = settle(rarest.filter("run.n > 1").select("line", "first", "n_words", F.col("run.key").alias("key")))
+    # Most of a large group of rewordings are close to its first line, and need no look at the others.
+    heads = rows.groupBy("key").agg(F.min(F.struct("first", "line", "n_words")).alias("head")).select("key", "head.*")
+    near_head = settle(_reworded(_meet(heads, rows, "first"), texts))
+    open_ = rows.join(near_head.select(F.col("b").alias("line")).distinct(), "line", "left_anti")
+    return found.unionByName(near_head).unionByName(_reworded(_meet(rows, open_, "first"), texts))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, text: str = "text", key: str = "doc_id",
@@ -143,9 +225,15 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MI
              .filter(F.length("text") >= min_chars)
              .select("key", "row", "at", "text", F.xxhash64("text").alias("line")))
     places = F.struct("key", "row", "at")
-    distinct = settle(lines.select("line", places.alias("place"), F.array(*(_hash(line, way, edits) for way in _keys(edits))).alias("keys"))
-                      .groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("keys").alias("keys")))
-    similar = settle(_similar_lines(distinct.select("line", "keys"), lines.select("line", "text"), edits, bucket_lines))
+    keys = F.when(_only_by_characters(line, edits), F.array(*(_hash(line, way, edits) for way in _keys(edits))))
+    words = _words(line)
+    distinct = settle(lines.select("line", places.alias("place"), keys.alias("keys"), F.size(words).alias("n_words"),
+                                   _first_runs(_runs(words), F.size(words)).alias("runs"))
+                      .groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"),
+                                           *(F.first(c).alias(c) for c in ("keys", "n_words", "runs"))))
+    texts = lines.select("line", "text")
+    similar = settle(_similar_lines(distinct.select("line", "keys"), texts, edits, bucket_lines)
+                     .unionByName(_rewordings(distinct, texts, bucket_lines)))
     firsts = distinct.select("line", "first")
     late = (similar.join(firsts.withColumnsRenamed({"line": "a", "first": "of_a"}), "a").join(firsts.withColumnsRenamed({"line": "b", "first": "of_b"}), "b")
             .select(F.when(F.col("of_a") < F.col("of_b"), F.col("b")).otherwise(F.col("a")).alias("line")).distinct().withColumn("late", F.lit(True)))

@@ -178,6 +178,31 @@ def test_line_dedup_matches_brute_force(spark, edits, bucket):
     assert {r.doc_id: r.text for r in found.collect()} == wanted
 
 
+@pytest.mark.parametrize("bucket", [50, 2])
+def test_line_dedup_finds_reworded_lines(spark, bucket):
+    # Made-up lines of 12 to 300 words, some with a common passage, and one of characters without spaces.
+    rng = np.random.default_rng(3)
+    passage = [f"common{i}" for i in range(9)]
+    lines = [[f"w{x}" for x in rng.integers(0, 400, n)] + passage * (n % 2) for n in (12, 25, 40, 61, 75, 120, 300)]
+    docs = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    for line in lines:
+        for changes in (1, 2, len(line) // 10, len(line) // 10 + 1):
+            new = list(line)
+            for k, at in enumerate(rng.choice(len(line), changes, replace=False)):
+                new[at] = f"different{len(docs)}x{k}"
+            docs.append((len(docs), " ".join(new)))
+    signs = "".join(chr(0x4E00 + x) for x in rng.integers(0, 3000, 60))
+    docs += [(10**6, signs), (10**6 + 1, signs[:20] + "\u4dff\u4dfe" + signs[22:])]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), bucket_lines=bucket)
+
+    def near(a: str, b: str) -> bool:
+        a, b = (list(x) if " " not in x else x.split(" ") for x in (a, b))
+        return _within(a, b, min(len(a), len(b)) // 10)
+
+    wanted = {i for k, (i, text) in enumerate(docs) if any(near(text, earlier) for _, earlier in docs[:k])}
+    assert len(wanted) > 20 and {r.doc_id for r in found.collect() if r.n_repeats} == wanted
+
+
 def test_line_dedup_takes_odd_rows(odd_docs, no_docs):
     found = line_dedup.drop_repeated_lines(odd_docs)
     assert found.count() == odd_docs.count() and set(odd_docs.columns) < set(found.columns)
