@@ -3,7 +3,7 @@
 A line is a repeat if an earlier line is equal to it, within ``edits`` changed, missing or added characters, or a rewording:
 of every ``WORDS_A_CHANGE`` words of the shorter line one may be changed, missing or added, however long the lines are.  In lines
 with hardly a space, such as Chinese text or addresses, characters count in place of words.  Earlier means a smaller document key, then a smaller line number.  The first of all such lines stays.  Lines shorter than
-``min_chars`` always stay: they say too little to tell a repeat from chance.
+``min_chars`` are repeats only of equal lines: they say too little to tell a near copy from chance.  Lines without a word stay.
 
 Two lines within ``edits`` edits share at least one of ``edits + 1`` segments of the shorter one, nearly in place.
 Each distinct line is filed under its own segments and looked up under the substrings that could be segments of a
@@ -222,13 +222,14 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MI
     own = F.xxhash64(F.col(text))
     line = F.col("text")
     lines = (docs.select(F.col(key).alias("key"), own.alias("row"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
-             .filter(F.length("text") >= min_chars)
+             .filter(F.col("text").rlike(r"[^\t-\r ]"))
              .select("key", "row", "at", "text", F.xxhash64("text").alias("line")))
     places = F.struct("key", "row", "at")
-    keys = F.when(_only_by_characters(line, edits), F.array(*(_hash(line, way, edits) for way in _keys(edits))))
+    long_enough = F.length(line) >= min_chars
+    keys = F.when(long_enough & _only_by_characters(line, edits), F.array(*(_hash(line, way, edits) for way in _keys(edits))))
     words = _words(line)
     distinct = settle(lines.select("line", places.alias("place"), keys.alias("keys"), F.size(words).alias("n_words"),
-                                   _first_runs(_runs(words), F.size(words)).alias("runs"))
+                                   F.when(long_enough, _first_runs(_runs(words), F.size(words))).alias("runs"))
                       .groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"),
                                            *(F.first(c).alias(c) for c in ("keys", "n_words", "runs"))))
     texts = lines.select("line", "text")

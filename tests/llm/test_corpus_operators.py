@@ -170,10 +170,9 @@ def test_line_dedup_matches_brute_force(spark, edits, bucket):
     for i, text in docs:
         stay = []
         for line in (text or "").split("\n"):
-            if len(line) < 4 or not any(_within(line, s, edits) for s in seen):
+            if not line.strip() or not any(line == s or min(len(line), len(s)) >= 4 and _within(line, s, edits) for s in seen):
                 stay.append(line)
-            if len(line) >= 4:
-                seen.append(line)
+            seen.append(line)
         wanted[i] = None if text is None else "\n".join(stay)
     assert {r.doc_id: r.text for r in found.collect()} == wanted
 
