@@ -8,8 +8,8 @@ Copied passages thus cost little, words seen in training about their own frequen
 
 Lines and word-long contexts grow with the corpus.  They stay in Spark: each distinct word is scored once, in groups
 of words with the same first three bytes, and texts meet the scores in joins.  Only two tables with a fixed largest
-size go to every task: the contexts of up to four bytes that hold a minimum share of all bytes, and the most
-frequent words.
+size go to every task: the contexts of up to four bytes, if they are few enough, and the most frequent words.  With more
+contexts, each group of words meets those it needs in a join; none is left out.
 
 The base score of a text is its unigram log probability with 0.5 added to every count.  A to Z count as lower case.  Null
 counts as an empty text, whose only token is the end.  With nothing to learn from, words are spelled from equally likely
@@ -32,7 +32,7 @@ from navsentry.llm.frames import settle
 from navsentry.llm.text import Texts, slices
 
 FREQUENT_WORDS = 1_000_000  # 24 bytes each in every task
-SHORT_CONTEXTS = 1_000_000  # of each length, 16 bytes each in every task
+SHORT_CONTEXTS = 1_000_000  # of each length up to which they go to every task, 16 bytes each
 ORDER = 4
 DISCOUNT = 0.5  # what each byte seen after a context gives up to bytes not seen there
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -96,6 +96,14 @@ def _find(keys: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[np.
     return [np.where(here, v[at], 0) for v in values]
 
 
+def _step(count: np.ndarray, total: np.ndarray, kinds: np.ndarray, out: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """log10 probability of a byte in its context, or of the escape from there; 0 in a context never seen."""
+    new = np.maximum(kinds - gone, 0)
+    room = np.maximum(total - out, 1)
+    step = np.where(count > 0, np.maximum(count, 1) - DISCOUNT, np.where(new > 0, DISCOUNT * new, room)) / room
+    return np.where(total > 0, np.log10(step), 0)
+
+
 @dataclass
 class ShortContexts:
     """Counts of the bytes that follow contexts of up to ``ORDER`` bytes.
@@ -116,6 +124,9 @@ class ShortContexts:
             self.contexts.append(contexts)
             self.values.append([np.bincount(which, x, len(contexts)) for x in (counts, np.ones(len(keys)), shorter, shorter > 0)])
 
+    def count(self, key: np.ndarray) -> np.ndarray:
+        return _find(self.keys[ORDER], key, self.counts[ORDER])[0]
+
     def log10(self, key: np.ndarray, out: np.ndarray, gone: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each key; a longer context has ruled out ``gone`` bytes counting ``out``."""
         result, left = np.zeros(len(key)), np.arange(len(key))
@@ -124,10 +135,7 @@ class ShortContexts:
             count, = _find(self.keys[k], short, self.counts[k])
             total, kinds, next_out, next_gone = _find(self.contexts[k], short >> 8, *self.values[k])
             met, hit = total > 0, count > 0
-            new = np.maximum(kinds - gone, 0)
-            room = np.maximum(total - out, 1)
-            step = np.where(hit, np.maximum(count, 1) - DISCOUNT, np.where(new > 0, DISCOUNT * new, room)) / room
-            result[left] += np.where(met, np.log10(step), 0)
+            result[left] += _step(count, total, kinds, out, gone)
             left, out, gone = left[~hit], np.where(met, next_out, out)[~hit], np.where(met, next_gone, gone)[~hit]
         result[left] -= np.log10(max(256 - len(self.keys[0]), 1))
         return result
@@ -159,12 +167,27 @@ def _spelled_bytes(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np
     return key, place, word, at
 
 
-def short_contexts(words: DataFrame, limit: int = SHORT_CONTEXTS) -> ShortContexts:
-    """Counted over all training words.  Entries below a ``limit``-th of all bytes are left to shorter contexts.
+@dataclass
+class NeededContexts:
+    """What ``ShortContexts`` says of some keys: sorted ``keys`` and for each its ``count, total, kinds`` and ``rest``.
 
-    At most ``limit`` entries of each length can reach that share, however large the corpus.
+    ``rest`` is the log10 probability that the shorter contexts add.
     """
 
+    keys: np.ndarray
+    values: list[np.ndarray]
+
+    def count(self, key: np.ndarray) -> np.ndarray:
+        return _find(self.keys, key, self.values[0])[0]
+
+    def log10(self, key: np.ndarray, out: np.ndarray, gone: np.ndarray) -> np.ndarray:
+        count, total, kinds, rest = _find(self.keys, key, *self.values)
+        return _step(count, total, kinds, out, gone) + rest
+
+
+def _longest_contexts(words: DataFrame) -> DataFrame:
+    """``key, n``: how often training words have each byte after each ``ORDER`` bytes."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
@@ -173,18 +196,62 @@ def short_contexts(words: DataFrame, limit: int = SHORT_CONTEXTS) -> ShortContex
                 found, which = np.unique(key, return_inverse=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(which, weight).astype(np.int64))], names=["key", "n"])
 
-    longest = settle(words.filter("learned > 0").select("word", "learned").mapInArrow(count, "key bigint, n bigint")
-                     .groupBy("key").agg(F.sum("n").alias("n")))
-    least = (longest.agg(F.sum("n")).first()[0] or 0) / limit
-    keys, counts = [], []
-    for k in range(ORDER + 1):
-        found = (longest.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-                 .filter(F.col("n") >= least).toArrow().sort_by("key"))
-        keys.append(found["key"].to_numpy().astype(np.int64)), counts.append(found["n"].to_numpy().astype(np.float64))
-    return ShortContexts(keys, counts)
+    return settle(words.filter("learned > 0").select("word", "learned").mapInArrow(count, "key bigint, n bigint")
+                  .groupBy("key").agg(F.sum("n").alias("n")))
+
+
+def _of_order(longest: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+    found = (longest.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n"))
+             .toArrow().sort_by("key"))
+    return found["key"].to_numpy().astype(np.int64), found["n"].to_numpy().astype(np.float64)
+
 
+def short_contexts(words: DataFrame) -> ShortContexts:
+    """All contexts of up to ``ORDER`` bytes, counted over all training words."""
+    return _all_contexts(_longest_contexts(words))
 
-def _spelling(short: ShortContexts) -> Callable[[pa.Table], pa.Table]:
+
+def _all_contexts(longest: DataFrame) -> ShortContexts:
+    return ShortContexts(*map(list, zip(*(_of_order(longest, k) for k in range(ORDER + 1)), strict=True)))
+
+
+def _needed_contexts(words: DataFrame, longest: DataFrame) -> DataFrame:
+    """``_letters, key, count, total, kinds, rest`` of every byte to predict in the words that begin with ``_letters``.
+
+    Contexts with the same last two bytes meet in one task, which thus has all that the longer ones escape to; those of one byte
+    and none are at most 65,792 and go to every task.
+    """
+
+    def want(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                key, _, word, _ = _spelled_bytes(*_letters(batch.column(0)))
+                yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(word)), pa.array(key)], names=["_letters", "key"])
+
+    shortest = [_of_order(longest, k) for k in (0, 1)]
+
+    def look_up(wanted: pa.Table, known: pa.Table) -> pa.Table:
+        keys, counts = map(list, zip(*shortest, strict=True))
+        key, n = known["key"].to_numpy(), known["n"].to_numpy()
+        for k in range(2, ORDER + 1):
+            found, which = np.unique(key & ((1 << 8 * (k + 1)) - 1), return_inverse=True)
+            keys.append(found), counts.append(np.bincount(which, n, len(found)))
+        contexts = ShortContexts(keys, counts)
+        key = wanted["key"].to_numpy()
+        none = np.zeros(len(key))
+        count = contexts.count(key)
+        total, kinds = _find(contexts.contexts[ORDER], key >> 8, *contexts.values[ORDER][:2])
+        rest = contexts.log10(key, none, none) - _step(count, total, kinds, none, none)
+        return pa.table({"key": key, "count": count, "total": total, "kinds": kinds, "rest": rest})
+
+    wanted = settle(words.select("word", "_letters").mapInArrow(want, "_letters binary, key bigint").distinct())
+    last_two = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)).alias("_last")
+    values = (wanted.select("key").distinct().groupBy(last_two).cogroup(longest.groupBy(last_two))
+              .applyInArrow(look_up, "key bigint, count double, total double, kinds double, rest double"))
+    return wanted.join(values, "key")
+
+
+def _spelling(short: ShortContexts | NeededContexts) -> Callable[[pa.Table], pa.Table]:
     """log10 probability of each word of a group that holds all words with the same first three bytes."""
 
     def score(rows: pa.Table) -> pa.Table:
@@ -201,7 +268,7 @@ def _spelling(short: ShortContexts) -> Callable[[pa.Table], pa.Table]:
         _, first, event = np.unique(texts.hashes(begin, end + 1), return_index=True, return_inverse=True)
         count = np.bincount(event, learned, len(first))
         size = int(context.max(initial=-1)) + 1
-        shorter = np.where(count > 0, _find(short.keys[ORDER], key[far][first], short.counts[ORDER])[0], 0)
+        shorter = np.where(count > 0, short.count(key[far][first]), 0)
         total, kinds, out, gone = (np.bincount(context[first], x, size)[context] for x in (count, count > 0, shorter, shorter > 0))
         count = count[event]
 
@@ -216,10 +283,22 @@ def _spelling(short: ShortContexts) -> Callable[[pa.Table], pa.Table]:
     return score
 
 
-def spelled_words(words: DataFrame) -> DataFrame:
-    """``hash, learned, seen, spelled``: each distinct word's log10 probability under the trie."""
-    return (words.select("hash", "word", "learned", "seen").withColumn("_letters", F.substring("word", 1, 3)).groupBy("_letters")
-            .applyInArrow(_spelling(short_contexts(words)), "hash bigint, learned bigint, seen bigint, spelled double"))
+def spelled_words(words: DataFrame, limit: int = SHORT_CONTEXTS) -> DataFrame:
+    """``hash, learned, seen, spelled``: each distinct word's log10 probability under the trie.
+
+    Up to ``limit`` contexts of a length go to every task.
+    """
+    longest = _longest_contexts(words)
+    schema = "hash bigint, learned bigint, seen bigint, spelled double"
+    words = words.select("hash", "word", "learned", "seen").withColumn("_letters", F.substring("word", 1, 3))
+    if longest.count() <= limit:
+        return words.groupBy("_letters").applyInArrow(_spelling(_all_contexts(longest)), schema)
+
+    def score(rows: pa.Table, needed: pa.Table) -> pa.Table:
+        needed = needed.sort_by("key")
+        return _spelling(NeededContexts(needed["key"].to_numpy(), [needed[c].to_numpy() for c in ("count", "total", "kinds", "rest")]))(rows)
+
+    return words.groupBy("_letters").cogroup(_needed_contexts(words, longest).groupBy("_letters")).applyInArrow(score, schema)
 
 
 def _frequent(words: DataFrame, limit: int) -> pa.Table:

@@ -229,6 +229,16 @@ def test_next_bytes_share_one_probability(spark):
         assert (10 ** short.log10(keys, np.zeros(256), np.zeros(256))).sum() == pytest.approx(1)
 
 
+def test_rare_contexts_count_however_many_there_are(spark):
+    # Made-up words: one very frequent, the others seldom.
+    seldom = [f"{a}{b}{c}ing{a}".encode() for a in "bdfg" for b in "aeio" for c in "klmn"]
+    rows = [(0, bytearray(b"the"), 10**9, 10**9)] + [(i, bytearray(w), i % 3, 3) for i, w in enumerate(seldom, 1)]
+    words = spark.createDataFrame(rows, "hash long, word binary, learned long, seen long")
+    assert sum(lm_scoring.short_contexts(words).counts[4] < 1000) > 50
+    few, many = ({r.hash: r.spelled for r in lm_scoring.spelled_words(words, limit).collect()} for limit in (10**6, 10))
+    assert len(few) == len(rows) and many == pytest.approx(few)
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(300)] + [(i, [0.5] * 6) for i in range(300, 360)]
