@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navsentry.llm import (
-    line_dedup, lm_scoring, mixing, near_duplicates, packing, quality_net, quality_rules, sharding, templates, vector_search)
+    infilling, line_dedup, lm_scoring, mixing, near_duplicates, packing, quality_net, quality_rules, sharding, templates,
+    vector_search)
 from navsentry.llm.frames import remainder
 
 
@@ -68,3 +69,10 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, one of an earlier document or line."""
     return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_repeats", "text")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document as a fill-in-the-middle example and of the text rebuilt from it."""
+    examples = infilling.restored(infilling.fill_in_middle(_table(spark, data_dir, "documents")))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2("restored", 256).alias("restored_sha256"))
