@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navsentry.llm import (
-    infilling, line_dedup, lm_scoring, mixing, near_duplicates, packing, quality_net, quality_rules, sharding, templates,
-    vector_search)
+    infilling, line_dedup, lm_scoring, mixing, near_duplicates, packing, quality_net, quality_rules, sharding, sketch_dedup,
+    templates, vector_search)
 from navsentry.llm.frames import remainder
 
 
@@ -76,3 +76,8 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = infilling.restored(infilling.fill_in_middle(_table(spark, data_dir, "documents")))
     return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                            F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one that stays."""
+    return sketch_dedup.near_copies(_table(spark, data_dir, "documents"))
