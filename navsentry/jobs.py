@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from navsentry import schemas
 from navsentry.operators import (
-    calendar, faults, features, outliers, panel, quality, rationale, refresh, reports, scoring,
+    calendar, faults, features, fitted, outliers, panel, quality, rationale, refresh, reports, scoring,
     valuation,
 )
 from navsentry.operators.joins import by_fund
@@ -150,6 +150,21 @@ def breach_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.breach_screen(Workload(spark, data_dir).scoring_rows)
 
 
+DEFAULT_SPLIT = "2024-06-30"
+
+
+def new_price_scoring(spark: SparkSession, data_dir: str, split_date=DEFAULT_SPLIT) -> DataFrame:
+    """Later prices scored by detectors that were fitted and stored on prices up to ``split_date``."""
+    w = Workload(spark, data_dir)
+    store = job_store(spark, "new_price_scoring", data_dir)
+    rows = store.materialize(w.scoring_rows.select(*KEY, *scoring.DETECTOR_FEATURES, "cssf_threshold"))
+    split = F.lit(split_date).cast("date")
+    store.create("detector_models", schemas.DETECTOR_MODELS)
+    store.replace("detector_models", fitted.fit_detectors(rows.filter(F.col("price_date") <= split), w.params))
+    scored = fitted.score_new_rows(rows.filter(F.col("price_date") > split), store.read("detector_models"), w.params)
+    return scored.select(*KEY, "z_score", "raw_if", "raw_lof", "iso_flag", "lof_flag", "is_statistical_flag", "is_cssf_breach")
+
+
 # ---------------------------------------------------------------------------
 # Stored tables: each job that writes keeps its tables in its own database
 # under the shared checkpoint folder, so jobs never overwrite each other's

@@ -20,6 +20,8 @@ partitioning or other funds.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -48,9 +50,23 @@ def average_path_length(m) -> np.ndarray:
     return out
 
 
-def isolation_forest_scores(x: np.ndarray, n_trees: int = N_TREES, seed: int = SEED,
-                            key: int = 0, max_samples: int = MAX_SAMPLES) -> np.ndarray:
-    """``raw_if = -2 ** (-mean path / c(psi))`` of each row of ``x``; lower is more anomalous.
+@dataclass
+class Forest:
+    """All trees of a fund as flat arrays of nodes; the first ``n_trees`` nodes are the roots.
+
+    A node with ``feature`` -1 is a leaf and its ``value`` the path length of a row that ends there.  Any other node
+    sends rows whose feature exceeds ``value`` to node ``child + 1`` and all others to ``child``.
+    """
+
+    n_trees: int
+    sample: int
+    feature: np.ndarray
+    value: np.ndarray
+    child: np.ndarray
+
+
+def grow_forest(x: np.ndarray, n_trees: int = N_TREES, seed: int = SEED, key: int = 0, max_samples: int = MAX_SAMPLES) -> Forest:
+    """Isolation trees of the rows of ``x``, of which there must be two at least.
 
     Each tree samples ``psi = min(max_samples, n)`` rows without replacement,
     splits a node on a random feature that is not constant in it, at a uniform
@@ -58,38 +74,31 @@ def isolation_forest_scores(x: np.ndarray, n_trees: int = N_TREES, seed: int = S
     ``ceil(log2 psi)``, at one row or when all rows are equal.
     """
     n, d = x.shape
-    if n < 2:
-        return np.full(n, np.nan)
     psi = min(max_samples, n)
     max_depth = int(np.ceil(np.log2(psi)))
     rng = np.random.default_rng([seed, key])
     members = np.argsort(rng.random((n_trees, n)), axis=1)[:, :psi]
     tree_ids = np.arange(n_trees)
-    rows = np.arange(n)
-
-    m_node = np.zeros((n_trees, psi), dtype=np.int64)
-    m_live = np.ones((n_trees, psi), dtype=bool)
-    p_node = np.zeros((n_trees, n), dtype=np.int64)
-    p_live = np.ones((n_trees, n), dtype=bool)
-    path = np.zeros((n_trees, n))
+    place = np.zeros((n_trees, psi), dtype=np.int64)
+    live = np.ones((n_trees, psi), dtype=bool)
+    levels, above = [], 0
 
     for depth in range(max_depth + 1):
         width = 1 << depth
         n_keys = n_trees * width
-        m_key = tree_ids[:, None] * width + m_node
-        live_keys = m_key[m_live]
+        node_of = tree_ids[:, None] * width + place
+        live_keys = node_of[live]
         counts = np.bincount(live_keys, minlength=n_keys)
-        p_key = tree_ids[:, None] * width + p_node
+        exists = np.flatnonzero(counts)
         if depth == max_depth:
             # Every node at the depth limit is a leaf: only the counts matter.
-            at_leaf = p_live
-            path[at_leaf] = depth + average_path_length(counts[p_key[at_leaf]])
+            levels.append((np.full(len(exists), -1), depth + average_path_length(counts[exists]), np.zeros(len(exists), dtype=np.int64)))
             break
         # Node keys below 2**16 sort as uint16, where NumPy's stable sort is a radix sort.
         sort_keys = live_keys.astype(np.uint16) if n_keys <= 65536 else live_keys
         order = np.argsort(sort_keys, kind="stable")
         sorted_keys = live_keys[order]
-        sorted_x = x[members[m_live][order]]
+        sorted_x = x[members[live][order]]
         lo = np.full((n_keys, d), np.inf)
         hi = np.full((n_keys, d), -np.inf)
         if len(sorted_keys):
@@ -105,53 +114,101 @@ def isolation_forest_scores(x: np.ndarray, n_trees: int = N_TREES, seed: int = S
         cut = rng.random(n_keys)
         nth = np.minimum((pick * n_split).astype(np.int64), np.maximum(n_split - 1, 0))
         feature = np.argmax(np.cumsum(splittable, axis=1) > nth[:, None], axis=1)
-        f_lo = np.where(np.isfinite(lo[np.arange(n_keys), feature]), lo[np.arange(n_keys), feature], 0.0)
-        f_hi = np.where(np.isfinite(hi[np.arange(n_keys), feature]), hi[np.arange(n_keys), feature], 0.0)
+        f_lo = np.where(leaf, 0.0, lo[np.arange(n_keys), feature])
+        f_hi = np.where(leaf, 0.0, hi[np.arange(n_keys), feature])
         threshold = f_lo + cut * (f_hi - f_lo)
         threshold = np.where(threshold >= f_hi, f_lo, threshold)
 
-        at_leaf = p_live & leaf[p_key]
-        path[at_leaf] = depth + average_path_length(counts[p_key[at_leaf]])
-        p_live &= ~at_leaf
-        p_right = x[rows[None, :], feature[p_key]] > threshold[p_key]
-        p_node = 2 * p_node + p_right
+        # Both children of a split exist, and nodes are numbered level by level in the order of their keys.
+        split = ~leaf[exists]
+        first_child = above + len(exists) + 2 * (np.cumsum(split) - 1)
+        levels.append((np.where(split, feature[exists], -1),
+                       np.where(split, threshold[exists], depth + average_path_length(counts[exists])),
+                       np.where(split, first_child, 0)))
+        above += len(exists)
 
-        m_live &= ~leaf[m_key]
-        m_right = x[members, feature[m_key]] > threshold[m_key]
-        m_node = 2 * m_node + m_right
+        live &= ~leaf[node_of]
+        place = 2 * place + (x[members, feature[node_of]] > threshold[node_of])
 
-    mean_path = path.mean(axis=0)
-    return -np.power(2.0, -mean_path / average_path_length(psi))
+    feature, value, child = (np.concatenate(part) for part in zip(*levels, strict=True))
+    return Forest(n_trees, psi, feature.astype(np.int8), value, child.astype(np.int32))
 
 
-def local_outlier_factor_scores(x: np.ndarray, n_neighbors: int = N_NEIGHBORS,
-                                block: int = 512) -> np.ndarray:
-    """LOF of each row of ``x`` among the others; higher is more anomalous.
+def forest_scores(forest: Forest, x: np.ndarray) -> np.ndarray:
+    """``raw_if = -2 ** (-mean path / c(psi))`` of each row of ``x``; lower is more anomalous."""
+    rows = np.arange(len(x))[None, :]
+    node = np.repeat(np.arange(forest.n_trees)[:, None], len(x), axis=1)
+    for _ in range(int(np.ceil(np.log2(forest.sample)))):
+        feature = forest.feature[node]
+        down = forest.child[node] + (x[rows, np.maximum(feature, 0)] > forest.value[node])
+        node = np.where(feature >= 0, down, node)
+    return -np.power(2.0, -forest.value[node].mean(axis=0) / average_path_length(forest.sample))
 
-    Exactly ``k = min(n_neighbors, n - 1)`` neighbours per row, self excluded,
-    ties broken by row position (rows come sorted by date).
+
+def isolation_forest_scores(x: np.ndarray, n_trees: int = N_TREES, seed: int = SEED,
+                            key: int = 0, max_samples: int = MAX_SAMPLES) -> np.ndarray:
+    """The forest scores of the rows of ``x`` in a forest grown from them; NaN below two rows."""
+    if len(x) < 2:
+        return np.full(len(x), np.nan)
+    return forest_scores(grow_forest(x, n_trees, seed, key, max_samples), x)
+
+
+def _nearest(x: np.ndarray, points: np.ndarray, k: int, itself: bool, block: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and distances of the ``k`` nearest ``points`` of each row of ``x``, ties by position.
+
+    ``itself`` says that ``x`` are the points, of which none is its own neighbour.
     """
-    n, d = x.shape
-    if n < 2:
-        return np.full(n, np.nan)
-    k = min(n_neighbors, n - 1)
-    neighbours = np.empty((n, k), dtype=np.int64)
-    distances = np.empty((n, k))
-    for start in range(0, n, block):
-        stop = min(n, start + block)
-        sq = np.zeros((stop - start, n))
-        for f in range(d):
-            diff = x[start:stop, f][:, None] - x[None, :, f]
+    neighbours = np.empty((len(x), k), dtype=np.int64)
+    distances = np.empty((len(x), k))
+    for start in range(0, len(x), block):
+        stop = min(len(x), start + block)
+        sq = np.zeros((stop - start, len(points)))
+        for f in range(x.shape[1]):
+            diff = x[start:stop, f][:, None] - points[None, :, f]
             sq += diff * diff
         dist = np.sqrt(sq)
-        dist[np.arange(stop - start), np.arange(start, stop)] = np.inf
+        if itself:
+            dist[np.arange(stop - start), np.arange(start, stop)] = np.inf
         order = np.argsort(dist, axis=1, kind="stable")[:, :k]
         neighbours[start:stop] = order
         distances[start:stop] = np.take_along_axis(dist, order, axis=1)
+    return neighbours, distances
+
+
+@dataclass
+class Density:
+    """Points with the distance to their last neighbour and their local density."""
+
+    points: np.ndarray
+    k_distance: np.ndarray
+    lrd: np.ndarray
+
+
+def _local_density(neighbours: np.ndarray, distances: np.ndarray, k_distance: np.ndarray) -> np.ndarray:
+    return 1.0 / (np.maximum(k_distance[neighbours], distances).mean(axis=1) + LOF_EPS)
+
+
+def fit_density(x: np.ndarray, n_neighbors: int = N_NEIGHBORS) -> tuple[Density, np.ndarray]:
+    """The local densities of the rows of ``x`` (two at least), and their outlier factors.
+
+    Exactly ``k = min(n_neighbors, n - 1)`` neighbours per row, self excluded,
+    ties broken by row position (rows come sorted by date).
+    """
+    neighbours, distances = _nearest(x, x, min(n_neighbors, len(x) - 1), itself=True)
     k_distance = distances[:, -1]
-    reach = np.maximum(k_distance[neighbours], distances)
-    lrd = 1.0 / (reach.mean(axis=1) + LOF_EPS)
-    return lrd[neighbours].mean(axis=1) / lrd
+    lrd = _local_density(neighbours, distances, k_distance)
+    return Density(x, k_distance, lrd), lrd[neighbours].mean(axis=1) / lrd
+
+
+def density_scores(density: Density, x: np.ndarray, n_neighbors: int = N_NEIGHBORS) -> np.ndarray:
+    """The outlier factor of new rows among the points of ``density``."""
+    neighbours, distances = _nearest(x, density.points, min(n_neighbors, len(density.points) - 1), itself=False)
+    return density.lrd[neighbours].mean(axis=1) / _local_density(neighbours, distances, density.k_distance)
+
+
+def local_outlier_factor_scores(x: np.ndarray, n_neighbors: int = N_NEIGHBORS) -> np.ndarray:
+    """LOF of each row of ``x`` among the others; higher is more anomalous, NaN below two rows."""
+    return fit_density(x, n_neighbors)[1] if len(x) > 1 else np.full(len(x), np.nan)
 
 
 def minmax(values: np.ndarray, eps: float = MINMAX_EPS) -> np.ndarray:

@@ -137,6 +137,26 @@ FLAG_COUNTS = T.StructType([
     T.StructField("flagged_rows", T.LongType()),
 ])
 
+# Each fund's fitted detectors: statistics, trees, training points and the scores that mark the worst share.
+DETECTOR_MODELS = T.StructType([
+    T.StructField("fund_id", T.LongType()),
+    T.StructField("trained_rows", T.IntegerType()),
+    T.StructField("trained_to", T.DateType()),
+    T.StructField("return_mean", T.DoubleType()),
+    T.StructField("return_deviation", T.DoubleType()),
+    T.StructField("feature_means", T.ArrayType(T.DoubleType())),
+    T.StructField("feature_deviations", T.ArrayType(T.DoubleType())),
+    T.StructField("sample_size", T.IntegerType()),
+    T.StructField("tree_features", T.ArrayType(T.ByteType())),
+    T.StructField("tree_values", T.ArrayType(T.DoubleType())),
+    T.StructField("tree_children", T.ArrayType(T.IntegerType())),
+    T.StructField("points", T.ArrayType(T.DoubleType())),
+    T.StructField("k_distances", T.ArrayType(T.DoubleType())),
+    T.StructField("densities", T.ArrayType(T.DoubleType())),
+    T.StructField("forest_cut", T.DoubleType()),
+    T.StructField("density_cut", T.DoubleType()),
+])
+
 STORED_TABLES = {
     "dim_fund": DIM_FUND,
     "fact_nav_pricing": FACT_NAV_PRICING,
