@@ -200,9 +200,7 @@ def stored_nav_panel_load(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline.load_panel(store, raw, _run_time(), loaded=built)
     store.create("feed_rejections", schemas.FEED_REJECTIONS)
     store.replace("feed_rejections", panel.feed_rejections(raw.nav_prices, dim))
-    # The arrival time is the only returned column that the table does not store.
-    arrived = built.select(*KEY, "received_at")
-    return store.read("fact_nav_pricing").join(arrived, KEY).select(*panel.PANEL_COLUMNS)
+    return store.rows("fact_nav_pricing").select(*panel.PANEL_COLUMNS)
 
 
 def keys_and_defaults(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:

@@ -95,8 +95,7 @@ def compute_features(store: TableStore) -> None:
     is the panel with its feature columns recomputed in one windowed pass;
     every other column is carried through unchanged and no key join is needed.
     """
-    panel_rows = store.read("fact_nav_pricing")
-    store.replace("fact_nav_pricing", features.with_features(by_fund(panel_rows)))
+    store.replace("fact_nav_pricing", features.with_features(by_fund(store.rows("fact_nav_pricing"))))
 
 
 def detect_anomalies(store: TableStore, params: scoring.DetectorParams, run_time) -> None:

@@ -163,6 +163,11 @@ STORED_TABLES = {
     "fact_anomalies": FACT_ANOMALIES,
 }
 
+# Columns kept in a table's files beside the declared ones: which feed record a panel row came from.
+LINEAGE = {
+    "fact_nav_pricing": [T.StructField("record_id", T.LongType()), T.StructField("received_at", T.TimestampNTZType())],
+}
+
 # Declared string lengths of the stored tables (VARCHAR(n) in the DDL).
 VARCHAR_LENGTHS = {
     "fund_name": 100,

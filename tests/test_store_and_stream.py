@@ -207,3 +207,33 @@ def test_reporting_views_read_the_stored_tables(spark, sf0001):
     assert trend.agg(F.sum("anomalies")).first()[0] == anomalies.count()
     summary = store.read("v_nav_summary")
     assert summary.agg(F.sum("priced_days")).first()[0] == store.read("fact_nav_pricing").count()
+
+
+def test_monthly_table_rewrites_only_touched_months(spark):
+    store = TableStore(spark, f"t_{uuid.uuid4().hex[:10]}", monthly=("fact_nav_pricing",))
+    store.create("fact_nav_pricing")
+    rows = spark.sql("""
+        SELECT id * 100 + m AS nav_id, id AS fund_id, add_months(DATE'2024-01-15', m) AS price_date, 1.0 AS nav_value, id + m AS record_id
+        FROM range(5) CROSS JOIN (SELECT explode(sequence(0, 3)) AS m)""")
+    for c in store.columns("fact_nav_pricing"):
+        rows = rows if c in rows.columns else rows.withColumn(c, F.lit(None))
+    assert store.rows("fact_nav_pricing").count() == 0
+    store.replace("fact_nav_pricing", rows)
+    before = set(store.folders("fact_nav_pricing"))
+    assert len(before) == 4
+
+    update = spark.createDataFrame([(2, "2024-02-15", 9.0), (99, "2024-03-15", 9.0)], "fund_id long, price_date string, nav_value double")
+    store.update_columns("fact_nav_pricing", update.withColumn("price_date", F.col("price_date").cast("date")), KEY, ["nav_value"])
+    after = set(store.folders("fact_nav_pricing"))
+    assert {f[-6:] for f in before - after} == {"202402"} == {f[-6:] for f in after - before}
+    stored = store.rows("fact_nav_pricing")
+    assert stored.count() == 20 and [r.fund_id for r in stored.filter("nav_value = 9").collect()] == [2]
+    assert stored.filter("record_id is null").count() == 0 and "record_id" not in store.columns("fact_nav_pricing")
+
+    spark.sql(f"DROP TABLE {store.name('fact_nav_pricing')}")  # as in a later session
+    store.create("fact_nav_pricing")
+    assert store.read("fact_nav_pricing").filter("nav_value = 9").count() == 1
+    store.append("fact_nav_pricing", rows.limit(1))
+    assert store.read("fact_nav_pricing").count() == 21 and after < set(store.folders("fact_nav_pricing"))
+    store.replace_months("fact_nav_pricing", rows.limit(0), {202401, 202402, 202403, 202404})
+    assert store.read("fact_nav_pricing").count() == store.rows("fact_nav_pricing").count() == 0
