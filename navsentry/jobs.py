@@ -21,7 +21,7 @@ from navsentry.operators import (
     valuation,
 )
 from navsentry.operators.joins import by_fund
-from navsentry.plans import lifecycle, pipeline, validation
+from navsentry.plans import daily_update, lifecycle, pipeline, validation
 from navsentry.plans import rationales as rationale_runs
 from navsentry.plans.store import TableStore
 from navsentry.session import checkpoint_dir, tables_root
@@ -171,10 +171,10 @@ def new_price_scoring(spark: SparkSession, data_dir: str, split_date=DEFAULT_SPL
 # tables and a rerun on the same inputs is idempotent.
 # ---------------------------------------------------------------------------
 
-def job_store(spark: SparkSession, job: str, data_dir: str) -> "TableStore":
+def job_store(spark: SparkSession, job: str, data_dir: str, **options) -> "TableStore":
     """The table store of one job on one input folder."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return TableStore(spark, f"navsentry_{job}_{digest}")
+    return TableStore(spark, f"navsentry_{job}_{digest}", **options)
 
 
 def _run_time():
@@ -604,6 +604,33 @@ def incremental_anomaly_refresh(spark: SparkSession, data_dir: str,
     return store.read("fact_anomalies").select(*scoring.ANOMALY_COLUMNS)
 
 
+def _by_receipt(feed: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
+    """The records received before ``cutoff``, and all others."""
+    early = F.coalesce(F.col("received_at") < _cutoff(cutoff), F.lit(False))
+    return feed.filter(early), feed.filter(~early)
+
+
+def monthly_panel_update(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Bring records received from ``cutoff`` on into the panel stored by month; what changed in each month."""
+    raw = RawTables(spark, data_dir)
+    store = job_store(spark, "monthly_panel_update", data_dir, monthly=daily_update.MONTHLY)
+    lifecycle.create_all(store)
+    pipeline.load_funds(store, raw)
+    early, late = _by_receipt(raw.nav_prices, cutoff)
+    pipeline.load_panel(store, raw, _run_time(), loaded=panel.nav_panel(early, store.read("dim_fund")))
+    return daily_update.merge_months(store, daily_update.winning_prices(store, late, _run_time()))
+
+
+def daily_update_run(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Store all tables for the records received before ``cutoff``, bring in all others, and list what became of each anomaly."""
+    raw = RawTables(spark, data_dir)
+    store = job_store(spark, "daily_update_run", data_dir, monthly=daily_update.MONTHLY)
+    outcomes = daily_update.resolved(raw.model_responses, store)
+    early, late = _by_receipt(raw.nav_prices, cutoff)
+    daily_update.first_run(store, raw, early, outcomes, _run_time())
+    return daily_update.update(store, raw, late, outcomes, _run_time())
+
+
 def _replay_feed(spark: SparkSession, data_dir: str, job: str,
                  updates: list[feed_stream.Update]) -> feed_stream.FeedState:
     """Stream the feed table; equal inputs share their state, so a stopped job goes on where it was."""
