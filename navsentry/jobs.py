@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from navsentry import schemas
 from navsentry.operators import (
-    calendar, faults, features, fitted, outliers, panel, quality, rationale, refresh, reports, scoring,
-    valuation,
+    calendar, error_screens, faults, features, fitted, outliers, panel, quality, quota, rationale, rationale_review, refresh,
+    reports, scoring, valuation,
 )
 from navsentry.operators.joins import by_fund
 from navsentry.plans import daily_update, lifecycle, pipeline, validation
@@ -150,6 +150,11 @@ def breach_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.breach_screen(Workload(spark, data_dir).scoring_rows)
 
 
+def market_explained_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaching fund-days split into what the benchmark explains and the rest."""
+    return error_screens.market_explained_breaches(Workload(spark, data_dir).scoring_rows)
+
+
 DEFAULT_SPLIT = "2024-06-30"
 
 
@@ -298,9 +303,9 @@ def stored_feature_computation(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("fact_nav_pricing").select(*KEY, *features.FEATURES)
 
 
-def anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_detection(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Score the stored panel, store the flagged rows and return the anomaly table."""
-    store = job_store(spark, "anomaly_detection", data_dir)
+    store = store or job_store(spark, "anomaly_detection", data_dir)
     raw = RawTables(spark, data_dir)
     lifecycle.create_all(store)
     pipeline.load_funds(store, raw)
@@ -387,6 +392,27 @@ def rationale_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return applied.select(*KEY, "llm_rationale", "llm_confidence", "status", "attempts_used")
 
 
+def rationale_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, date and threshold that each finished rationale states, checked against the data."""
+    w = Workload(spark, data_dir)
+    return rationale_review.rationale_fact_check(rationale.deciding_answers(w.raw.model_responses), w.panel, w.funds)
+
+
+def anomaly_cause_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect anomalies, write the cause that each finished rationale names onto them, and return all causes."""
+    store = job_store(spark, "anomaly_cause_tagging", data_dir)
+    anomaly_detection(spark, data_dir, store)
+    answers = rationale.deciding_answers(RawTables(spark, data_dir).model_responses)
+    tagged = store.materialize(rationale_review.anomaly_cause_tagging(answers))
+    store.update_columns("fact_anomalies", tagged.filter("anomaly_cause is not null"), KEY, ["anomaly_cause"])
+    return tagged
+
+
+def rationale_run_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day and minute at which each queued anomaly's model request is sent."""
+    return quota.rationale_run_schedule(escalation_queue(spark, data_dir))
+
+
 def response_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalies whose attempts all failed."""
     return rationale.response_retry_queue(

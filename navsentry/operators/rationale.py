@@ -10,8 +10,10 @@ not valid JSON, or left queued for the next run when the call failed.
 from __future__ import annotations
 
 import json
+import sys
 import time
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -195,17 +197,35 @@ def _reject_constant(name: str):
     raise ValueError(f"not standard JSON: {name}")
 
 
+def _long_numbers(f: Callable) -> Callable:
+    """Lets ``f`` read and write whole numbers of any length, as JSON allows them."""
+    @wraps(f)
+    def run(*args):
+        limit = sys.get_int_max_str_digits()
+        sys.set_int_max_str_digits(0)
+        try:
+            return f(*args)
+        finally:
+            sys.set_int_max_str_digits(limit)
+    return run
+
+
+def _parsed_json(s: str):
+    return json.loads(s, parse_constant=_reject_constant)
+
+
+@_long_numbers
 def classify_response(s: str | None, failed: bool) -> tuple[str, str | None, str | None]:
     """``(status, rationale, confidence)`` of one stripped response.
 
     ``error`` for a failed call, JSON that is not an object or a confidence
     over 20 characters; ``invalid`` when the text is not one standard JSON
-    value; else ``parsed``.
+    value or is nested deeper than Python's parser goes (some thousand levels); else ``parsed``.
     """
     if failed or s is None:
         return "error", None, None
     try:
-        obj = json.loads(s, parse_constant=_reject_constant)
+        obj = _parsed_json(s)
     except (ValueError, RecursionError):
         return "invalid", None, None
     if not isinstance(obj, dict):
@@ -306,6 +326,32 @@ def rationale_apply(responses: DataFrame) -> DataFrame:
     )
 
 
+_FIELDS = T.StructType([T.StructField(name, T.StringType()) for name in ("observation", "likely_cause", "recommended_action")])
+
+
+@_long_numbers
+def answer_fields(s: str) -> list[str | None]:
+    """Observation, likely cause and recommended action of a parsed answer; null where absent."""
+    answer = _parsed_json(s)
+    return [None if answer.get(f) is None else _json_field(answer[f]) for f in _FIELDS.fieldNames()]
+
+
+@pandas_udf(_FIELDS)
+def _answer_fields(s: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([map(_writable, answer_fields(x)) for x in s], columns=_FIELDS.fieldNames())
+
+
+def deciding_answers(responses: DataFrame) -> DataFrame:
+    """``observation``, ``likely_cause`` and ``recommended_action`` of each anomaly whose rationale a parsed answer gave.
+
+    Absent and null fields are null.  Only the answer that decides is read again.
+    """
+    decisive = F.col("status").isin("parsed", "invalid")
+    decider = F.min(F.when(decisive, F.struct("_pos", "status", "s"))).alias("d")
+    return (resolved_attempts(responses).groupBy("fund_id", "price_date").agg(decider).filter(F.col("d.status") == "parsed")
+            .withColumn("a", _answer_fields("d.s")).select("fund_id", "price_date", "a.*"))
+
+
 def response_retry_queue(applied: DataFrame) -> DataFrame:
     """Anomalies whose attempts all failed, with their last request and error."""
     return (applied.filter(F.col("status") == "pending")
