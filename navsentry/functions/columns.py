@@ -81,9 +81,13 @@ def nav_key(fund_id: str | Column = "fund_id", price_date: str | Column = "price
     ``fund_id * 1_000_000 + days since 1900-01-01``: the same for a fund-day on
     every run and independent of other rows, unlike ``monotonically_increasing_id``
     or a global ``row_number``.  Dates up to year 4637 fit the low six digits.
+    Funds whose ids leave no room for them get a negative hash instead.
     """
-    days = F.datediff(col(price_date), F.lit("1900-01-01").cast("date"))
-    return col(fund_id) * F.lit(1_000_000) + days.cast("long")
+    fund, date = col(fund_id), col(price_date)
+    days = F.datediff(date, F.lit("1900-01-01").cast("date")).cast("long")
+    numbered = F.try_add(F.try_multiply(fund, F.lit(1_000_000)), days)
+    hashed = F.xxhash64(fund, date).bitwiseOR(F.lit(-2 ** 63))
+    return F.when(fund >= 0, F.coalesce(numbered, hashed)).otherwise(F.when(fund < 0, hashed))
 
 
 # 1900-01-01 was a Monday; weekdays are counted from it.

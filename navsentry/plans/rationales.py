@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navsentry.functions.columns import nav_key
 from navsentry.operators import rationale
 from navsentry.plans import pipeline
 from navsentry.plans.store import TableStore
@@ -57,7 +56,7 @@ def run_rationales(store: TableStore, answer: Answerer) -> DataFrame:
                 .agg(F.max("attempt").alias("_done")))
     attempt_no = F.coalesce(F.col("_done"), F.lit(0)) + F.lit(1)
     attempts = (answers.join(previous, KEY, "left")
-                .select((nav_key() * F.lit(1000) + attempt_no).alias("response_id"), *KEY,
+                .select(F.xxhash64(*KEY, attempt_no.cast("int")).alias("response_id"), *KEY,
                         attempt_no.cast("int").alias("attempt"),
                         F.coalesce("requested_at", F.localtimestamp().cast("timestamp_ntz"))
                         .alias("requested_at"),

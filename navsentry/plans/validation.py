@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,24 +45,17 @@ def validation_report(funds: DataFrame, panel: DataFrame, anomalies: DataFrame,
                       F.count_if(F.coalesce("is_cssf_breach", F.lit(False))).alias("breaches"),
                       F.count_if(F.col("llm_rationale").isNotNull()).alias("rationales")),
     ]
-    parts = []
-    for frame in counts:
-        for name in frame.columns:
-            comparison = dict(CHECKS)[name]
-            parts.append(frame.select(
-                F.lit(name).alias("check_name"), F.lit(comparison).alias("comparison"),
-                F.lit(getattr(limits, name)).cast("long").alias("limit_value"),
-                F.col(name).cast("long").alias("observed")))
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    report = report.withColumn("passed", F.when(F.col("comparison") == "=",
-                                                F.col("observed") == F.col("limit_value"))
-                               .when(F.col("comparison") == ">=",
-                                     F.col("observed") >= F.col("limit_value"))
-                               .otherwise(F.col("observed") > F.col("limit_value")))
-    verdict = report.agg(F.count_if("passed").cast("long").alias("observed")).select(
-        F.lit("all_checks").alias("check_name"), F.lit("=").alias("comparison"),
-        F.lit(len(CHECKS)).cast("long").alias("limit_value"), "observed",
-        (F.col("observed") == len(CHECKS)).alias("passed"))
-    return report.unionByName(verdict)
+    # The counts meet in one row, from which all nine follow: no table is aggregated twice.
+    named = reduce(DataFrame.unionByName, [c.unpivot([], c.columns, "name", "n") for c in counts])
+    observed = named.agg(F.map_from_entries(F.collect_list(F.struct("name", "n"))).alias("observed"))
+    holds = {"=": Column.__eq__, ">=": Column.__ge__, ">": Column.__gt__}
+
+    def check(name: str, comparison: str, limit: int, n: Column) -> Column:
+        limit = F.lit(limit).cast("long")
+        return F.struct(F.lit(name).alias("check_name"), F.lit(comparison).alias("comparison"), limit.alias("limit_value"),
+                        n.cast("long").alias("observed"), holds[comparison](n, limit).alias("passed"))
+
+    checks = F.array(*[check(name, comparison, getattr(limits, name), F.col("observed")[name]) for name, comparison in CHECKS])
+    passed = F.size(F.filter("checks", lambda c: c["passed"]))
+    return (observed.select(checks.alias("checks"))
+            .select(F.inline(F.concat("checks", F.array(check("all_checks", "=", len(CHECKS), passed))))))
