@@ -11,9 +11,10 @@ line of its length or slightly less; lines that meet are compared by edit distan
 A segment that very many lines share would give too many pairs: there, the rest of each line is cut into segments
 again, so that only lines meet which agree in more than one place.  No pair within the limit is missed.
 
-A changed word breaks at most ``RUN`` runs of ``RUN`` words.  With all runs in one order, the same for every line, two
-rewordings therefore share one of the first ``RUN`` times limit + 1 runs of each.  The order is that of the hashes, and for lines that
-meet too many others there, rarest runs first.  Words are compared by 20 bits of their hashes.
+A change takes at most one different word from a line.  With all words in one order, the same for every line, two rewordings
+therefore share one of the first limit + 1 different words of each, so a line is filed under few of its words.  Rare words come
+first: a table of fixed size says roughly how often each occurs.  Lines that meet too many others there are filed again under
+runs of ``RUN`` words, of which a change breaks ``RUN``, rarest first.  Words are compared by 20 bits of their hashes.
 
 Null texts stay null, and empty ones empty.  Rows with equal key and text count as one and get equal results.  A text all of
 whose lines are repeats becomes empty.
@@ -34,6 +35,7 @@ _MAP_BITS = 1 << 25  # 8 MB at most in every task
 BUCKET_LINES = 50  # lines filed under one segment up to which all are compared
 WORDS_A_CHANGE = 10
 RUN = 3
+SLOTS = 1 << 18
 LONG_WORD = 20  # mean characters a word from which a line counts as written without spaces
 
 
@@ -171,6 +173,28 @@ def _first_runs(runs: Column, n_words: Column) -> Column:
     return F.slice(runs, F.lit(1), F.floor(n_words / WORDS_A_CHANGE).cast("int") * RUN + 1)
 
 
+def _rarity(lines: DataFrame) -> Column:
+    """How often each slot of word hashes occurs: one byte for each of ``SLOTS``, on a logarithmic scale."""
+    words = lines.select(_words(F.col("text")).alias("words")).filter(F.size("words") >= WORDS_A_CHANGE).select(F.explode("words").alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(SLOTS - 1)).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    level = F.least(F.floor(4 * F.log2(F.coalesce("n", F.lit(0)) + 1)), F.lit(126)) + 1
+    in_order = F.sort_array(F.collect_list(F.struct("id", F.lpad(F.hex(level), 2, "0").alias("level"))))
+    table = lines.sparkSession.range(SLOTS).join(counts, "id", "left").agg(F.unhex(F.array_join(F.transform(in_order, lambda x: x["level"]), "")))
+    return F.lit(bytes(table.first()[0]))
+
+
+def _rarest_words(words: Column, rarity: Column) -> Column:
+    """Hashes of the rarest words of a line, as many as it takes to share one with each rewording; none if no word may change."""
+
+    def placed(code: Column) -> Column:
+        level = F.ascii(F.substring(rarity, code.bitwiseAND(F.lit(SLOTS - 1)).cast("int") + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(level.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(code, 8))
+
+    ordered = F.sort_array(F.array_distinct(F.transform(F.transform(words, lambda w: F.xxhash64(w)), placed)))
+    n = F.size(words)
+    return F.when(n >= WORDS_A_CHANGE, F.slice(ordered, F.lit(1), F.floor(n / WORDS_A_CHANGE).cast("int") + 1))
+
+
 def _word_codes(words: Column) -> Column:
     """A text with one character for each word."""
     code = F.transform(words, lambda w: F.lpad(F.hex(F.xxhash64(w).bitwiseAND(F.lit(0xFFFFF)) + 0x10000), 8, "0"))
@@ -193,9 +217,9 @@ def _meet(ones: DataFrame, others: DataFrame, order: str) -> DataFrame:
 def _rewordings(lines: DataFrame, texts: DataFrame, bucket_lines: int) -> DataFrame:
     """Pairs ``a, b`` of rewordings, at least one with an earlier line for each line that has any.
 
-    ``lines`` has ``line, first, n_words, runs``, and ``texts`` finds ``line, text``.
+    ``lines`` has ``line, first, n_words, words``, and ``texts`` finds ``line, text``.
     """
-    rows = lines.select("line", "n_words", F.explode("runs").alias("key"))
+    rows = lines.select("line", "n_words", F.explode("words").alias("key"))
     crowded = settle(rows.groupBy("key").count().filter(F.col("count") > bucket_lines).select("key"))
     calm = rows.join(crowded, "key", "left_anti").withColumn("order", F.col("line"))
     found = settle(_reworded(_meet(calm, calm, "order"), texts))
@@ -229,9 +253,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MI
     keys = F.when(long_enough & _only_by_characters(line, edits), F.array(*(_hash(line, way, edits) for way in _keys(edits))))
     words = _words(line)
     distinct = settle(lines.select("line", places.alias("place"), keys.alias("keys"), F.size(words).alias("n_words"),
-                                   F.when(long_enough, _first_runs(_runs(words), F.size(words))).alias("runs"))
+                                   F.when(long_enough, _rarest_words(words, _rarity(lines))).alias("words"))
                       .groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"),
-                                           *(F.first(c).alias(c) for c in ("keys", "n_words", "runs"))))
+                                           *(F.first(c).alias(c) for c in ("keys", "n_words", "words"))))
     texts = lines.select("line", "text")
     similar = settle(_similar_lines(distinct.select("line", "keys"), texts, edits, bucket_lines)
                      .unionByName(_rewordings(distinct, texts, bucket_lines)))
