@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from navsentry.llm.text import Texts, slices
-from navsentry.session import checkpoint_dir
+from navsentry.session import checkpoint_dir, tables_root
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -24,6 +25,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``settle``, as a compressed table: for frames about as large as the corpus."""
+    spark = df.sparkSession
+    folder = f"{tables_root(spark)}/corpus-{uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def remainder(key: str, parts: int) -> Column:
     """CRC-32 of the key as text, modulo ``parts``: a split of the rows that never moves."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % parts

@@ -13,7 +13,8 @@ again, so that only lines meet which agree in more than one place.  No pair with
 
 A change takes at most one different word from a line.  With all words in one order, the same for every line, two rewordings
 therefore share one of the first limit + 1 different words of each, so a line is filed under few of its words.  Rare words come
-first: a table of fixed size says roughly how often each occurs.  Lines that meet too many others there are filed again under
+first: a table of fixed size says roughly how often each occurs.  A change also flips at most two bits of a line's parity, which has one
+bit for each 64th of all words and tells most chance meetings without a look at the texts.  Lines that meet too many others there are filed again under
 runs of ``RUN`` words, of which a change breaks ``RUN``, rarest first.  Words are compared by 20 bits of their hashes.
 
 Null texts stay null, and empty ones empty.  Rows with equal key and text count as one and get equal results.  A text all of
@@ -27,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navsentry.llm.frames import settle
+from navsentry.llm.frames import settle, stored
 
 EDITS = 1
 MIN_CHARS = 20
@@ -143,7 +144,7 @@ def _similar_lines(lines: DataFrame, texts: DataFrame, edits: int, bucket_lines:
 def _with_texts(pairs: DataFrame, texts: DataFrame, form: Column) -> DataFrame:
     """The settled ``pairs`` with ``x`` and ``y``: the texts of ``a`` and ``b`` in the given form."""
     lines_met = settle(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
-    met = settle(_wanted_texts(texts, lines_met).select("line", form.alias("text")).join(lines_met, "line").dropDuplicates(["line"]))
+    met = stored(_wanted_texts(texts, lines_met).select("line", form.alias("text")).join(lines_met, "line").dropDuplicates(["line"]))
     return (pairs.join(met.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")
             .join(met.select(F.col("line").alias("b"), F.col("text").alias("y")), "b"))
 
@@ -184,15 +185,24 @@ def _rarity(lines: DataFrame) -> Column:
 
 
 def _rarest_words(words: Column, rarity: Column) -> Column:
-    """Hashes of the rarest words of a line, as many as it takes to share one with each rewording; none if no word may change."""
+    """``keys``, the hashes of as many of a line's rarest words as it takes to share one with each rewording, and its ``parity``.
+
+    Null for lines in which no word may change.
+    """
+    one = F.lit(1).cast("bigint")
 
     def placed(code: Column) -> Column:
         level = F.ascii(F.substring(rarity, code.bitwiseAND(F.lit(SLOTS - 1)).cast("int") + 1, F.lit(1)).cast("string"))
         return F.shiftleft(level.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(code, 8))
 
-    ordered = F.sort_array(F.array_distinct(F.transform(F.transform(words, lambda w: F.xxhash64(w)), placed)))
-    n = F.size(words)
-    return F.when(n >= WORDS_A_CHANGE, F.slice(ordered, F.lit(1), F.floor(n / WORDS_A_CHANGE).cast("int") + 1))
+    def described(codes: Column) -> Column:
+        flip = F.aggregate(codes, F.lit(0).cast("bigint"), lambda bits, code: bits.bitwiseXOR(
+            F.call_function("shiftleft", one, code.bitwiseAND(F.lit(63)).cast("int"))))
+        keys = F.slice(F.sort_array(F.array_distinct(codes)), F.lit(1), F.floor(F.size(codes) / WORDS_A_CHANGE).cast("int") + 1)
+        return F.struct(keys.alias("keys"), flip.alias("parity"))
+
+    codes = F.transform(F.transform(words, lambda w: F.xxhash64(w)), placed)
+    return F.when(F.size(words) >= WORDS_A_CHANGE, F.get(F.transform(F.array(codes), described), F.lit(0)))
 
 
 def _word_codes(words: Column) -> Column:
@@ -207,11 +217,13 @@ def _reworded(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return _with_texts(settle(pairs.distinct()), texts, _word_codes(_words(F.col("text")))).filter(F.expr(f"levenshtein(x, y, {limit}) >= 0")).select("a", "b")
 
 
-def _meet(ones: DataFrame, others: DataFrame, order: str) -> DataFrame:
-    """Pairs ``a, b`` with a common ``key``, ``a`` first by the column ``order``, whose numbers of words allow a rewording."""
-    one = ones.select("key", F.col("line").alias("a"), F.col("n_words").alias("n"), F.col(order).alias("p"))
-    two = others.select("key", F.col("line").alias("b"), F.col("n_words").alias("m"), F.col(order).alias("q"))
-    return one.join(two, "key").filter(f"p < q and abs(n - m) <= floor(least(n, m) / {WORDS_A_CHANGE})").select("a", "b")
+def _meet(ones: DataFrame, others: DataFrame, order: str, parity: str | None = None) -> DataFrame:
+    """Pairs ``a, b`` with a common ``key``, ``a`` first by the column ``order``, whose numbers of words and parities allow a rewording."""
+    bits = F.lit(0) if parity is None else F.col(parity)
+    one = ones.select("key", F.col("line").alias("a"), F.col("n_words").alias("n"), F.col(order).alias("p"), bits.alias("x"))
+    two = others.select("key", F.col("line").alias("b"), F.col("n_words").alias("m"), F.col(order).alias("q"), bits.alias("y"))
+    limit = f"floor(least(n, m) / {WORDS_A_CHANGE})"
+    return one.join(two, "key").filter(f"p < q and abs(n - m) <= {limit} and bit_count(x ^ y) <= 2 * {limit}").select("a", "b")
 
 
 def _rewordings(lines: DataFrame, texts: DataFrame, bucket_lines: int) -> DataFrame:
@@ -219,10 +231,10 @@ def _rewordings(lines: DataFrame, texts: DataFrame, bucket_lines: int) -> DataFr
 
     ``lines`` has ``line, first, n_words, words``, and ``texts`` finds ``line, text``.
     """
-    rows = lines.select("line", "n_words", F.explode("words").alias("key"))
+    rows = lines.select("line", "n_words", "words.parity", F.explode("words.keys").alias("key"))
     crowded = settle(rows.groupBy("key").count().filter(F.col("count") > bucket_lines).select("key"))
     calm = rows.join(crowded, "key", "left_anti").withColumn("order", F.col("line"))
-    found = settle(_reworded(_meet(calm, calm, "order"), texts))
+    found = settle(_reworded(_meet(calm, calm, "order", "parity"), texts))
     if crowded.isEmpty():
         return found
     busy = settle(rows.join(crowded, "key").select("line").distinct())
@@ -252,7 +264,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MI
     long_enough = F.length(line) >= min_chars
     keys = F.when(long_enough & _only_by_characters(line, edits), F.array(*(_hash(line, way, edits) for way in _keys(edits))))
     words = _words(line)
-    distinct = settle(lines.select("line", places.alias("place"), keys.alias("keys"), F.size(words).alias("n_words"),
+    distinct = stored(lines.select("line", places.alias("place"), keys.alias("keys"), F.size(words).alias("n_words"),
                                    F.when(long_enough, _rarest_words(words, _rarity(lines))).alias("words"))
                       .groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"),
                                            *(F.first(c).alias(c) for c in ("keys", "n_words", "words"))))
