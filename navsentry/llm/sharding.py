@@ -3,7 +3,7 @@
 Rows are ordered by a key made of hashes of their text and their id.  To find the borders between shards,
 every partition counts the bytes it holds between candidate keys; around each border the candidates get
 closer until the bytes below it are right within a tolerance.  Equal texts have neighbouring keys and
-share a shard, unless there are more of them than the tolerance allows: then the border runs among them.
+share a shard, unless they take more than ``WHOLE_GROUP`` of one: then a border may run among them.
 
 A row's size is the UTF-8 length of its text plus one; null counts as an empty text.  Repeated rows are
 placed like all others.  An empty table gives no rows.
@@ -22,6 +22,7 @@ from navsentry.llm.frames import settle
 
 SHARDS = 16
 TOLERANCE = 0.001  # of a shard's bytes
+WHOLE_GROUP = 0.1  # of a shard's bytes, up to which equal texts stay together
 PROBES = 64  # candidates around each border in a round
 SLOT_ROWS = 100_000
 _LOW = (1 << 24) - 1
@@ -61,20 +62,24 @@ def borders(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE,
     total = rows.agg(F.sum("size")).first()[0] or 0
     goals = [total * i / shards for i in range(1, shards)]
     low, high = [-(1 << 63)] * len(goals), [(1 << 63) - 1] * len(goals)
+    step = [_LOW + 1] * len(goals)  # borders lie between different texts as long as that is even enough
     found: dict[int, int] = {}
     while len(found) < len(goals):
-        tried = {i: sorted({low[i] + (high[i] - low[i]) * k // PROBES for k in range(1, PROBES)} | {high[i]})
+        tried = {i: sorted({low[i] + (high[i] - low[i]) * k // PROBES // step[i] * step[i] for k in range(1, PROBES)} | {low[i], high[i]})
                  for i in range(len(goals)) if i not in found}
         probes = sorted(set().union(*tried.values()))
         below = dict(zip(probes, _bytes_below(rows, np.array(probes, dtype=np.int64)).tolist(), strict=True))
         for i, keys in tried.items():
             nearest = min(keys, key=lambda k: abs(below[k] - goals[i]))
-            if abs(below[nearest] - goals[i]) <= tolerance * total / shards or high[i] - low[i] <= 1:
+            group = below[high[i]] - below[low[i]] if high[i] - low[i] <= step[i] else None
+            if (abs(below[nearest] - goals[i]) <= tolerance * total / shards or high[i] - low[i] <= 1
+                    or group is not None and group <= WHOLE_GROUP * total / shards):
                 found[i] = nearest
-                continue
-            under = [k for k in keys if below[k] <= goals[i]]
-            over = [k for k in keys if below[k] > goals[i]]
-            low[i], high[i] = max(under, default=low[i]), min(over, default=high[i])
+            elif group is not None and step[i] > 1:
+                step[i] = 1
+            else:
+                low[i] = max((k for k in keys if below[k] <= goals[i]), default=low[i])
+                high[i] = min((k for k in keys if below[k] > goals[i]), default=high[i])
     return [found[i] for i in range(len(goals))]
 
 

@@ -14,6 +14,7 @@ of its own.  Equal rows get equal results.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 from navsentry.llm.frames import settle
 
 MIN_PAGES = 8  # a template part occurs on at least this many pages of its host
-MIN_SHARE = 0.005  # and on at least this share of them, which bounds the parts of a host
 MAX_BROADCAST_PARTS = 500_000
 
 _TOKEN = re.compile(
@@ -64,7 +64,7 @@ class Element:
     parent: int
     drop: bool
     inside: bool  # within an article
-    parts: list[str] = field(default_factory=list)  # tags and text of the subtree, for its hash
+    parts: list[str] = field(default_factory=list)  # own text and the hashes of the elements within, for its hash
 
 
 def _declared(tag: str, attributes: str, inside: bool) -> bool:
@@ -81,6 +81,7 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     elements = [Element("", -1, False, False)]
     texts: list[tuple[int, str]] = []
     current, at = 0, 0
+    open_tags: Counter[str] = Counter()
 
     def say(text: str) -> None:
         if text:
@@ -92,7 +93,8 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
         while current != to:
             done = elements[current]
             current = done.parent
-            elements[current].parts.append(f"<{done.tag}>{''.join(done.parts)}</>")
+            open_tags[done.tag] -= 1
+            elements[current].parts.append(f"<{done.tag} {xxhash.xxh64_hexdigest(''.join(done.parts))}>")
         texts.append((current, " "))
 
     for match in _TOKEN.finditer(html):
@@ -104,10 +106,10 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if tag in INLINE:
             continue
         if match[2] or match[5]:
-            found = current
-            while found and elements[found].tag != tag:
-                found = elements[found].parent
-            if found:
+            if open_tags[tag]:
+                found = current
+                while elements[found].tag != tag:
+                    found = elements[found].parent
                 close(elements[found].parent)
             continue
         texts.append((current, " "))
@@ -119,6 +121,7 @@ def read_page(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
         drop = _declared(tag, match[4] or match[7] or "", above.inside)
         elements.append(Element(tag, current, drop, above.inside or tag in ARTICLE))
         current = len(elements) - 1
+        open_tags[tag] += 1
     say(html[at:])
     close(0)
     return elements, texts
@@ -157,59 +160,53 @@ def _host(url: str | None) -> str:
     return re.sub(r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?", "", (url or "").strip().lower()).split("/")[0].split("?")[0].split("#")[0]
 
 
-def template_parts(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
-    """Per host the hashes of its template parts: columns ``host`` and ``parts``."""
+def page_parts(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
+    """``source, part, page``: each page (a hash of its address and code), its subtrees, and its article."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            host, part, page = [], [], []
-            for address, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                elements, _ = read_page(source or "")
-                own = _host(address)
+            sources, parts, articles = [], [], []
+            for address, code, source in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+                elements, _ = read_page(code or "")
                 article = "".join("".join(e.parts) for e in elements if e.tag in ARTICLE and not elements[e.parent].inside)
-                same = xxhash.xxh64_intdigest(article or source or "") - (1 << 63)
-                for found in {h for h in _hashes(own, elements) if h} | {0}:
-                    host.append(own), part.append(found), page.append(same)
-            yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(part, pa.int64()), pa.array(page, pa.int64())],
-                                             names=["host", "part", "page"])
+                same = xxhash.xxh64_intdigest(article or code or "") - (1 << 63)
+                found = {h for h in _hashes(_host(address), elements) if h}
+                sources += [source] * len(found)
+                parts += found
+                articles += [same] * len(found)
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (sources, parts, articles)], names=["source", "part", "page"])
 
-    seen = (pages.select(url, html).mapInArrow(read, "host string, part bigint, page bigint")
-            .distinct().groupBy("host", "part").agg(F.count(F.lit(1)).alias("n")))
-    seen = settle(seen.filter((F.col("part") == 0) | (F.col("n") >= MIN_PAGES)))
-    hosts = seen.filter("part = 0").select("host", F.col("n").alias("pages"))
-    return (seen.filter("part != 0").join(hosts, "host").filter(F.col("n") >= F.col("pages") * MIN_SHARE)
-            .groupBy("host").agg(F.collect_list("part").alias("parts")))
+    return pages.select(url, html, F.xxhash64(url, html)).mapInArrow(read, "source bigint, part bigint, page bigint")
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """The ``keep`` columns with the page's main ``text`` and ``n_chars``, its length in code points.
 
-    White space within the text is one space.  A host has at most a few hundred template parts per element of a page, since
-    each occurs on a minimum share of its pages; the lists go to every task if they are few in all, else pages
-    meet their host's list in a join.
+    White space within the text is one space.  Template parts are counted by their hashes, which include the host, so a host with very
+    many pages is spread over all tasks.  The hashes of all template parts go to every task if they are few; else each page
+    gets those that occur on it by a join.
     """
-    parts = settle(template_parts(pages, html, url))
-    few = (parts.agg(F.sum(F.size("parts"))).first()[0] or 0) <= MAX_BROADCAST_PARTS
+    seen = page_parts(pages, html, url)
+    template = settle(seen.select("part", "page").distinct().groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+                      .filter(F.col("n") >= MIN_PAGES).select("part"))
     kept = [c for c in keep if c not in ("text", "n_chars")]
-    rows = pages.select(*kept, F.col(html).alias("_html"), F.col(url).alias("_url"))
-    if few:
-        known = {host: set(found) for host, found in parts.collect()}
+    rows = pages.select(*kept, F.col(html).alias("_html"), F.col(url).alias("_url"), F.xxhash64(url, html).alias("_source"))
+    if template.count() <= MAX_BROADCAST_PARTS:
+        known = {r["part"] for r in template.collect()}
         rows = rows.withColumn("_parts", F.lit(None).cast("array<bigint>"))
     else:
-        known = {}
-        own = F.udf(_host, "string")
-        rows = rows.withColumn("_host", own("_url")).join(parts.withColumnsRenamed({"host": "_host", "parts": "_parts"}), "_host", "left")
+        known = frozenset()
+        own = seen.join(template, "part").groupBy(F.col("source").alias("_source")).agg(F.collect_set("part").alias("_parts"))
+        rows = rows.join(own, "_source", "left")
     rows = rows.select(*kept, "_html", "_url", "_parts")
     schema = ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept), "text string, n_chars bigint"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for source, address, listed in zip(*(batch.column(len(kept) + i).to_pylist() for i in range(3)), strict=True):
-                host = _host(address)
-                elements, stretches = read_page(source or "")
-                template = set(listed) if listed else known.get(host, set())
-                texts.append(main_text(elements, stretches, _hashes(host, elements), template))
+            for code, address, listed in zip(*(batch.column(len(kept) + i).to_pylist() for i in range(3)), strict=True):
+                elements, stretches = read_page(code or "")
+                texts.append(main_text(elements, stretches, _hashes(_host(address), elements), set(listed) if listed else known))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i) for i in range(len(kept))), pa.array(texts, pa.string()),
                  pa.array(np.array([len(t) for t in texts], dtype=np.int64))], names=[*kept, "text", "n_chars"])

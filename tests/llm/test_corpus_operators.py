@@ -78,6 +78,23 @@ def test_shards_are_even_and_gapless(odd_docs, no_docs):
     assert sharding.shard(no_docs).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    # 200 texts, each in four copies that take 8% of a shard together.
+    small = [(i, f"some text {i % 200:03}") for i in range(800)]
+    rows = sharding.shard(spark.createDataFrame(small, "doc_id long, text string")).collect()
+    own = defaultdict(set)
+    for r in rows:
+        own[r.text_crc32].add(r.shard)
+    assert len(own) == 200 and all(len(shards) == 1 for shards in own.values()) and len({r.shard for r in rows}) == 16
+
+    # Copies of one text that fill several shards are still divided evenly.
+    large = small + [(1000 + i, "the same words again") for i in range(3000)]
+    sizes = Counter()
+    for r in sharding.shard(spark.createDataFrame(large, "doc_id long, text string")).collect():
+        sizes[r.shard] += r["size"]
+    assert len(sizes) == 16 and max(sizes.values()) < 1.15 * min(sizes.values())
+
+
 def test_quality_counts_match_brute_force(spark, odd_docs, no_docs):
     labels = odd_docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
     found = {r.doc_id: r for r in quality_rules.quality_rules(odd_docs, labels).collect()}
