@@ -6,6 +6,7 @@ checkpoint folder and reads them again, so that a lost executor costs one stage
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,23 @@ from navsentry.session import tables_root
 KEEP_FROM = 0.3
 
 
+def _keeping_columns(docs: DataFrame, operate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``operate`` leaves of ``docs``; columns that are named like one of its results keep their own values."""
+    needed = ("doc_id", "text")
+    apart = {c: c if c in needed else f"_own_{c}" for c in docs.columns}
+    return operate(docs.withColumnsRenamed(apart)).select(*(F.col(own).alias(c) for c, own in apart.items()))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the byte-level classifier does not reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality_net.quality_classifier(docs, labels, keep=docs.columns).filter(F.col("score") >= KEEP_FROM).select(docs.columns)
+    return _keeping_columns(docs, lambda own: quality_net.quality_classifier(own, labels, keep=own.columns).filter(F.col("score") >= KEEP_FROM))
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that an earlier document or line already has."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    left = _keeping_columns(docs, line_dedup.drop_repeated_lines)
+    return left.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else left
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
