@@ -1,15 +1,17 @@
 """Language-model scores of whole texts by prediction by partial matching over byte contexts.
 
 The model is a trie of contexts, counted over all training texts.  A line that training has seen is predicted whole.
-Otherwise the model escapes to the line's words, and spells each word byte by byte: the context is everything
-the word has so far, and where that has not seen the next byte, the last four bytes, then three, and so on
-to none, leaving out the bytes that the longer context has ruled out (escape estimate D, symbol exclusion).
+Otherwise the model escapes to the line's words, and spells them byte by byte, with one space between two words.  The
+context is everything the word has so far, once that is three bytes, and where that has not seen the next byte, the last
+four bytes of the text, then three, and so on to none, leaving out the bytes that the longer context has ruled out
+(escape estimate D, symbol exclusion).  Contexts run on from word to word and from line to line, so the order of words counts.
 Copied passages thus cost little, words seen in training about their own frequency, and new words their spelling.
 
-Lines and word-long contexts grow with the corpus.  They stay in Spark: each distinct word is scored once, in groups
-of words with the same first three bytes, and texts meet the scores in joins.  Only two tables with a fixed largest
-size go to every task: the contexts of up to four bytes, if they are few enough, and the most frequent words.  With more
-contexts, each group of words meets those it needs in a join; none is left out.
+Lines and word-long contexts grow with the corpus.  They stay in Spark.  Only a word's first three bytes depend on what stands
+before it, and on no more than three bytes of that: these seven bytes are a joint.  Each distinct joint is scored once, and so is the rest of
+each distinct word, in groups of words with the same first three bytes; texts meet the scores in joins.  Only two tables with a fixed largest
+size go to every task: the contexts of up to four bytes, if they are few enough, and the most frequent words and joints.  With more
+contexts, joints and groups of words meet those they need in a join; none is left out.
 
 The base score of a text is its unigram log probability with 0.5 added to every count.  A to Z count as lower case.  Null
 counts as an empty text, whose only token is the end.  With nothing to learn from, words are spelled from equally likely
@@ -29,15 +31,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from navsentry.llm.frames import settle
-from navsentry.llm.text import Texts, slices
+from navsentry.llm.text import Texts, mix, slices
 
-FREQUENT_WORDS = 1_000_000  # 24 bytes each in every task
+FREQUENT_PARTS = 1_000_000  # words and joints, 24 bytes each in every task
 SHORT_CONTEXTS = 1_000_000  # of each length up to which they go to every task, 16 bytes each
 ORDER = 4
 DISCOUNT = 0.5  # what each byte seen after a context gives up to bytes not seen there
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = 0x20  # stands before and after every word
+_KEY = (1 << 8 * (ORDER + 1)) - 1  # the bits of a context and its next byte
 
 
 def _lowered(texts: Texts) -> Texts:
@@ -61,8 +64,38 @@ def _lines(texts: Texts, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return starts[held], ends[held], np.append(first[:-1][held], first[-1])
 
 
+def _joints(texts: Texts, begin: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """What stands around the start of each word, as one number: three bytes, the space and the word's first three bytes.
+
+    Zeros stand for what lies before the text and after the word's own closing space.
+    """
+    data, starts = _letters(texts.data, begin, stop)
+    first = texts.per_text(begin)
+    text_start = np.repeat(starts[first[:-1]], np.diff(first))
+    joint = np.zeros(len(begin), dtype=np.int64)
+    for k in range(1 - ORDER, ORDER):
+        at = starts[:-1] + k
+        inside = (at >= text_start) & (k <= stop - begin + 1)
+        joint = joint << 8 | np.where(inside, data[np.clip(at, 0, len(data) - 1)], 0)
+    return joint
+
+
+def _joint_bytes(joint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte to predict, with its last ``ORDER`` bytes as one number, and its joint."""
+    keys, which, left = [], [], np.arange(len(joint))
+    for k in range(ORDER - 2, -1, -1):
+        keys.append(joint[left] >> 8 * k & _KEY)
+        which.append(left)
+        left = left[keys[-1] & 0xFF != _SPACE]
+    return np.concatenate(keys), np.concatenate(which)
+
+
+def _joint_hashes(joint: np.ndarray) -> np.ndarray:
+    return mix(joint.astype(np.uint64) | np.uint64(1 << 63))
+
+
 def counted_parts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
-    """``hash, word, learned, seen`` of each distinct word, and of each line with a null ``word``.
+    """``hash, word, joint, learned, seen`` of each distinct word, joint and line; what a row is not is null.
 
     ``learned`` counts the training texts, ``seen`` all texts.
     """
@@ -73,18 +106,25 @@ def counted_parts(docs: DataFrame, learn: Column, text: str = "text") -> DataFra
             for start, end, texts in slices(batch.column(0)):
                 texts = _lowered(texts)
                 words = texts.words()
-                for kind, (begin, stop) in enumerate((words, _lines(texts, words[0])[:2])):
+                lines = _lines(texts, words[0])[:2]
+                joints = _joints(texts, *words)
+                for kind, begin, hashes in (("word", words[0], texts.hashes(*words)), ("joint", words[0], _joint_hashes(joints)),
+                                            ("line", lines[0], texts.hashes(*lines))):
                     owner = np.repeat(learns[start:end], np.diff(texts.per_text(begin)))
-                    found, first, which, seen = np.unique(texts.hashes(begin, stop), return_index=True, return_inverse=True, return_counts=True)
-                    spelled = pa.nulls(len(found), pa.binary()) if kind else _gather(texts.data, begin[first], stop[first])
+                    found, first, which, seen = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+                    word, joint = pa.nulls(len(found), pa.binary()), pa.nulls(len(found), pa.int64())
+                    if kind == "word":
+                        word = _gather(texts.data, begin[first], words[1][first])
+                    elif kind == "joint":
+                        joint = pa.array(joints[first])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.view(np.int64)), spelled, pa.array(np.bincount(which, owner, len(found)).astype(np.int64)), pa.array(seen)],
-                        names=["hash", "word", "learned", "seen"])
+                        [pa.array(found.view(np.int64)), word, joint, pa.array(np.bincount(which, owner, len(found)).astype(np.int64)), pa.array(seen)],
+                        names=["hash", "word", "joint", "learned", "seen"])
 
     rows = docs.select(text, F.coalesce(learn, F.lit(False)).alias("learn"))
-    return (rows.mapInArrow(count, "hash bigint, word binary, learned bigint, seen bigint")
-            .withColumn("line", F.col("word").isNull())
-            .groupBy("line", "hash").agg(F.first("word").alias("word"), F.sum("learned").alias("learned"), F.sum("seen").alias("seen")))
+    return (rows.mapInArrow(count, "hash bigint, word binary, joint bigint, learned bigint, seen bigint")
+            .withColumn("line", F.col("word").isNull() & F.col("joint").isNull())
+            .groupBy("line", "joint", "hash").agg(F.first("word").alias("word"), F.sum("learned").alias("learned"), F.sum("seen").alias("seen")))
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
@@ -141,30 +181,30 @@ class ShortContexts:
         return result
 
 
-def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The words one after the other, each between spaces, and where each begins (with its first space); then the end."""
-    offsets = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
-    lengths = np.diff(offsets)
-    begins = np.concatenate(([0], np.cumsum(lengths + 2)))
-    data = np.full(begins[-1], _SPACE, dtype=np.uint8)
-    source = np.frombuffer(words.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
-    data[np.arange(len(source)) + np.repeat(begins[:-1] + 1 - (offsets[:-1] - offsets[0]), lengths)] = source
-    return data, begins
+def _letters(source: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words one after the other with a space before each and after the last, and where each begins (with its space); then the end."""
+    lengths = stop - begin
+    starts = np.concatenate(([0], np.cumsum(lengths + 1)))
+    data = np.full(starts[-1] + 1, _SPACE, dtype=np.uint8)
+    within = np.arange(lengths.sum()) - np.repeat(starts[:-1] - np.arange(len(lengths)), lengths)
+    data[within + np.repeat(starts[:-1] + 1, lengths)] = source[within + np.repeat(begin, lengths)]
+    return data, starts
 
 
-def _spelled_bytes(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte to predict: itself with its last ``ORDER`` bytes as one number, its place (from 1), its word, and where it is.
+def _later_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, Texts]:
+    """Every byte after a word's first three: itself with its last ``ORDER`` bytes as one number, its word, where that begins and where it is.
 
-    Contexts begin with the space before the word; zeros stand for what is missing.
+    The last value has the words that these places are in.
     """
-    word = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
-    place = np.arange(len(data)) - begins[word]
-    at = np.flatnonzero(place > 0)
-    place, word = place[at], word[at]
-    key = data[at].astype(np.int64)
-    for k in range(1, ORDER + 1):
-        key |= np.where(place >= k, data[np.maximum(at - k, 0)], 0).astype(np.int64) << 8 * k
-    return key, place, word, at
+    offsets = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    data, starts = _letters(np.frombuffer(words.buffers()[2], dtype=np.uint8), offsets[:-1], offsets[1:])
+    n = np.maximum(np.diff(offsets) + 2 - ORDER, 0)
+    word = np.repeat(np.arange(len(words)), n)
+    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + starts[word] + ORDER
+    key = np.zeros(len(at), dtype=np.int64)
+    for k in range(ORDER, -1, -1):
+        key = key << 8 | data[at - k]
+    return key, word, starts[word], at, Texts(data, starts)
 
 
 @dataclass
@@ -185,19 +225,22 @@ class NeededContexts:
         return _step(count, total, kinds, out, gone) + rest
 
 
-def _longest_contexts(words: DataFrame) -> DataFrame:
-    """``key, n``: how often training words have each byte after each ``ORDER`` bytes."""
+def _longest_contexts(words: DataFrame, joints: DataFrame) -> DataFrame:
+    """``key, n``: how often training texts have each byte after each ``ORDER`` bytes."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                key, _, word, _ = _spelled_bytes(*_letters(batch.column(0)))
-                weight = batch.column(1).to_numpy()[word]
-                found, which = np.unique(key, return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(which, weight).astype(np.int64))], names=["key", "n"])
+    def counting(find: Callable[[pa.Array], tuple[np.ndarray, ...]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if len(batch):
+                    key, owner = find(batch.column(0))[:2]
+                    found, which = np.unique(key, return_inverse=True)
+                    n = np.bincount(which, batch.column(1).to_numpy()[owner], len(found)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["key", "n"])
+        return count
 
-    return settle(words.filter("learned > 0").select("word", "learned").mapInArrow(count, "key bigint, n bigint")
-                  .groupBy("key").agg(F.sum("n").alias("n")))
+    learned = [rows.filter("learned > 0").select(part, "learned").mapInArrow(counting(find), "key bigint, n bigint")
+               for rows, part, find in ((words, "word", _later_bytes), (joints, "joint", lambda x: _joint_bytes(x.to_numpy())))]
+    return settle(learned[0].unionByName(learned[1]).groupBy("key").agg(F.sum("n").alias("n")))
 
 
 def _of_order(longest: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,28 +249,22 @@ def _of_order(longest: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     return found["key"].to_numpy().astype(np.int64), found["n"].to_numpy().astype(np.float64)
 
 
-def short_contexts(words: DataFrame) -> ShortContexts:
-    """All contexts of up to ``ORDER`` bytes, counted over all training words."""
-    return _all_contexts(_longest_contexts(words))
+def short_contexts(words: DataFrame, joints: DataFrame) -> ShortContexts:
+    """All contexts of up to ``ORDER`` bytes, counted over all training texts."""
+    return _all_contexts(_longest_contexts(words, joints))
 
 
 def _all_contexts(longest: DataFrame) -> ShortContexts:
     return ShortContexts(*map(list, zip(*(_of_order(longest, k) for k in range(ORDER + 1)), strict=True)))
 
 
-def _needed_contexts(words: DataFrame, longest: DataFrame) -> DataFrame:
-    """``_letters, key, count, total, kinds, rest`` of every byte to predict in the words that begin with ``_letters``.
+def _needed_contexts(wanted: DataFrame, longest: DataFrame) -> DataFrame:
+    """The ``wanted`` rows with ``count, total, kinds, rest`` of their ``key``, a byte to predict with its context.
 
     Contexts with the same last two bytes meet in one task, which thus has all that the longer ones escape to; those of one byte
     and none are at most 65,792 and go to every task.
     """
 
-    def want(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                key, _, word, _ = _spelled_bytes(*_letters(batch.column(0)))
-                yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(word)), pa.array(key)], names=["_letters", "key"])
-
     shortest = [_of_order(longest, k) for k in (0, 1)]
 
     def look_up(wanted: pa.Table, known: pa.Table) -> pa.Table:
@@ -244,7 +281,7 @@ def _needed_contexts(words: DataFrame, longest: DataFrame) -> DataFrame:
         rest = contexts.log10(key, none, none) - _step(count, total, kinds, none, none)
         return pa.table({"key": key, "count": count, "total": total, "kinds": kinds, "rest": rest})
 
-    wanted = settle(words.select("word", "_letters").mapInArrow(want, "_letters binary, key bigint").distinct())
+    wanted = settle(wanted)
     last_two = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)).alias("_last")
     values = (wanted.select("key").distinct().groupBy(last_two).cogroup(longest.groupBy(last_two))
               .applyInArrow(look_up, "key bigint, count double, total double, kinds double, rest double"))
@@ -252,57 +289,80 @@ def _needed_contexts(words: DataFrame, longest: DataFrame) -> DataFrame:
 
 
 def _spelling(short: ShortContexts | NeededContexts) -> Callable[[pa.Table], pa.Table]:
-    """log10 probability of each word of a group that holds all words with the same first three bytes."""
+    """log10 probability of what follows the first three bytes of each word, in a group that holds all words with the same three."""
 
     def score(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        data, begins = _letters(rows["word"].chunk(0))
-        key, place, word, at = _spelled_bytes(data, begins)
-
-        # All that the word has so far is a context.  Up to three bytes and the space, that is a short context too.
-        texts = Texts(data, begins)
-        far = place > ORDER - 1
-        learned = rows["learned"].to_numpy().astype(np.float64)[word[far]]
-        begin, end = begins[word[far]], at[far]
+        key, word, begin, end, texts = _later_bytes(rows["word"].chunk(0))
+
+        # All that the word has so far is a context.
+        learned = rows["learned"].to_numpy().astype(np.float64)[word]
         _, context = np.unique(texts.hashes(begin, end), return_inverse=True)
         _, first, event = np.unique(texts.hashes(begin, end + 1), return_index=True, return_inverse=True)
         count = np.bincount(event, learned, len(first))
+        context_of = context[first]
         size = int(context.max(initial=-1)) + 1
-        shorter = np.where(count > 0, short.count(key[far][first]), 0)
-        total, kinds, out, gone = (np.bincount(context[first], x, size)[context] for x in (count, count > 0, shorter, shorter > 0))
+        shorter = np.where(count > 0, short.count(key[first]), 0)
+        total, kinds, out, gone = (np.bincount(context_of, x, size)[context] for x in (count, count > 0, shorter, shorter > 0))
         count = count[event]
 
-        result = np.zeros(len(at))
-        result[far] = np.where(total > 0, np.log10(np.where(count > 0, np.maximum(count, 1) - DISCOUNT, DISCOUNT * np.maximum(kinds, 1)) / np.maximum(total, 1)), 0)
-        ruled_out, n_gone, open_ = np.zeros(len(at)), np.zeros(len(at)), np.ones(len(at), dtype=bool)
-        ruled_out[far], n_gone[far], open_[far] = out, gone, count == 0
-        result[open_] += short.log10(key[open_], ruled_out[open_], n_gone[open_])
+        result = np.where(total > 0, np.log10(np.where(count > 0, np.maximum(count, 1) - DISCOUNT, DISCOUNT * np.maximum(kinds, 1)) / np.maximum(total, 1)), 0)
+        left = count == 0
+        result[left] += short.log10(key[left], out[left], gone[left])
         return pa.table({"hash": rows["hash"], "learned": rows["learned"], "seen": rows["seen"],
-                         "spelled": pa.array(np.bincount(word, result, len(rows)))})
+                         "spelled": pa.array(np.bincount(word, result, len(rows)), pa.float64())})
 
     return score
 
 
-def spelled_words(words: DataFrame, limit: int = SHORT_CONTEXTS) -> DataFrame:
-    """``hash, learned, seen, spelled``: each distinct word's log10 probability under the trie.
+def spelled_parts(words: DataFrame, joints: DataFrame, limit: int = SHORT_CONTEXTS) -> DataFrame:
+    """``hash, learned, seen, spelled``: log10 probabilities under the trie of the first bytes of words, and of the rest of words.
 
-    Up to ``limit`` contexts of a length go to every task.
+    The first belong to the ``joints``, whose ``learned`` is null here.  Up to ``limit`` contexts of a length go to every task.
     """
-    longest = _longest_contexts(words)
+    longest = _longest_contexts(words, joints)
     schema = "hash bigint, learned bigint, seen bigint, spelled double"
     words = words.select("hash", "word", "learned", "seen").withColumn("_letters", F.substring("word", 1, 3))
+    joints = joints.select("hash", "joint", "seen")
     if longest.count() <= limit:
-        return words.groupBy("_letters").applyInArrow(_spelling(_all_contexts(longest)), schema)
+        short = _all_contexts(longest)
+
+        def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                key, which = _joint_bytes(batch.column(1).to_numpy())
+                none = np.zeros(len(key))
+                spelled = np.bincount(which, short.log10(key, none, none), len(batch))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.nulls(len(batch), pa.int64()), batch.column(2), pa.array(spelled, pa.float64())],
+                                                 names=["hash", "learned", "seen", "spelled"])
+
+        return words.groupBy("_letters").applyInArrow(_spelling(short), schema).unionByName(joints.mapInArrow(begin, schema))
+
+    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                key, word = _later_bytes(batch.column(0))[:2]
+                yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(word)), pa.array(key)], names=["_letters", "key"])
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, which = _joint_bytes(batch.column(1).to_numpy())
+            which = pa.array(which)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(which), batch.column(2).take(which), pa.array(key)], names=["hash", "seen", "key"])
 
     def score(rows: pa.Table, needed: pa.Table) -> pa.Table:
         needed = needed.sort_by("key")
         return _spelling(NeededContexts(needed["key"].to_numpy(), [needed[c].to_numpy() for c in ("count", "total", "kinds", "rest")]))(rows)
 
-    return words.groupBy("_letters").cogroup(_needed_contexts(words, longest).groupBy("_letters")).applyInArrow(score, schema)
+    needed = _needed_contexts(words.select("word", "_letters").mapInArrow(later, "_letters binary, key bigint").distinct(), longest)
+    share = F.when(F.col("count") > 0, F.col("count") - DISCOUNT).otherwise(DISCOUNT * F.col("kinds")) / F.col("total")
+    begun = (_needed_contexts(joints.mapInArrow(first, "hash bigint, seen bigint, key bigint"), longest)
+             .groupBy("hash", "seen").agg(F.sum(F.when(F.col("total") > 0, F.log10(share)).otherwise(0.0) + F.col("rest")).alias("spelled")))
+    return (words.groupBy("_letters").cogroup(needed.groupBy("_letters")).applyInArrow(score, schema)
+            .unionByName(begun.withColumn("learned", F.lit(None).cast("bigint"))))
 
 
 def _frequent(words: DataFrame, limit: int) -> pa.Table:
-    """The words seen most often: all above the lowest count that leaves no more than ``limit``."""
+    """The words and joints seen most often: all above the lowest count that leaves no more than ``limit``."""
     level = F.floor(F.log2("seen") * 16).cast("int")
     total, least = 0, None
     for found, n in sorted(words.groupBy(level).count().collect(), reverse=True):
@@ -314,13 +374,13 @@ def _frequent(words: DataFrame, limit: int) -> pa.Table:
 
 
 def score_texts(docs: DataFrame, learn: Column, text: str = "text", keep: Sequence[str] = ("doc_id",),
-                frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+                frequent_parts: int = FREQUENT_PARTS) -> DataFrame:
     """The ``keep`` columns with ``n_tokens, n_known, train_tokens, base_score, score`` (log10) of each whole text.
 
     Texts for which ``learn`` holds are the training texts; all texts are scored.
     """
     parts = settle(counted_parts(docs, learn, text))
-    words = settle(spelled_words(parts.filter("not line")))
+    words = settle(spelled_parts(parts.filter("word is not null"), parts.filter("joint is not null")))
     known_lines = parts.filter("line and learned > 0").select(F.col("hash").alias("_line"), F.col("learned").alias("_times"))
     n_texts = docs.filter(learn).count()
     n_words, distinct = words.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count(F.when(F.col("learned") > 0, 1))).first()
@@ -331,11 +391,11 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", keep: Sequen
     line_ends, text_ends = (n_lines + 0.5) / (n_lines + n_words + 1), (n_texts + 0.5) / (n_texts + n_lines + 1)
     spell_line = (distinct_lines + 0.5) / (n_lines + distinct_lines + 1)
 
-    frequent = _frequent(words, frequent_words).sort_by("hash")
-    hashes, learned, spelled = (frequent[c].to_numpy() for c in ("hash", "learned", "spelled"))
-    base = np.log10((learned + 0.5) / room)
+    frequent = _frequent(words, frequent_parts).sort_by("hash")
+    hashes, spelled, learned = frequent["hash"].to_numpy(), frequent["spelled"].to_numpy(), frequent["learned"].fill_null(0).to_numpy()
+    base = np.where(frequent["learned"].is_valid().to_numpy(), np.log10((learned + 0.5) / room), 0)
     own = [docs.schema[c] for c in keep]
-    # A row for each text (no line), one for each of its lines, and one for each word outside the frequent ones.
+    # A row for each text (no line), one for each of its lines, and one for each word or joint outside the frequent ones.
     fields = "_row bigint, _place int, _line bigint, _word bigint, n bigint, n_known bigint, base double, spelled double"
     schema = T.StructType([*own, *T.StructType.fromDDL(fields).fields])
 
@@ -347,9 +407,10 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", keep: Sequen
                 begin, stop = texts.words()
                 line_start, line_end, first = _lines(texts, begin)
                 n_in_line = np.diff(first)
-                line = np.repeat(np.arange(len(line_start)), n_in_line)
+                line = np.tile(np.repeat(np.arange(len(line_start)), n_in_line), 2)  # of each word, then of each joint
                 text_of = np.repeat(np.arange(len(texts)), np.diff(texts.per_text(line_start)))
-                found, which = np.unique(texts.hashes(begin, stop).view(np.int64), return_inverse=True)
+                hashed = np.concatenate([texts.hashes(begin, stop), _joint_hashes(_joints(texts, begin, stop))])
+                found, which = np.unique(hashed.view(np.int64), return_inverse=True)
                 here, *values = _find(hashes, found, np.ones(len(hashes)), learned > 0, base, spelled)
                 known, base_sum, spelled_sum = (np.bincount(line, v[which], len(line_start)) for v in values)
                 rare = np.flatnonzero(here[which] == 0)
@@ -376,7 +437,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", keep: Sequen
             .join(words.select(F.col("hash").alias("_word"), "learned", F.col("spelled").alias("_each")), "_word")
             .select("_row", "_place", F.lit(None).cast("bigint").alias("_line"), F.lit(0).cast("bigint").alias("n"),
                     F.when(F.col("learned") > 0, F.col("n")).otherwise(0).alias("n_known"),
-                    (F.col("n") * F.log10((F.col("learned") + 0.5) / room)).alias("base"), (F.col("n") * F.col("_each")).alias("spelled")))
+                    F.coalesce(F.col("n") * F.log10((F.col("learned") + 0.5) / room), F.lit(0.0)).alias("base"), (F.col("n") * F.col("_each")).alias("spelled")))
     lines = (rows.filter("_line is not null").select(*rare.columns).unionByName(rare)
              .groupBy("_row", "_place").agg(F.max("_line").alias("_line"), *(F.sum(c).alias(c) for c in ("n", "n_known", "base", "spelled"))))
     by_words = (F.col("spelled") + F.col("n") * float(np.log10(1 - line_ends)) + float(np.log10(line_ends)) + float(np.log10(spell_line)))

@@ -226,7 +226,7 @@ def test_line_dedup_takes_odd_rows(odd_docs, no_docs):
 
 
 def test_scores_are_log_probabilities(odd_docs, no_docs):
-    rows = lm_scoring.score_texts(odd_docs, F.col("doc_id") % 5 != 1, frequent_words=20).collect()
+    rows = lm_scoring.score_texts(odd_docs, F.col("doc_id") % 5 != 1, frequent_parts=20).collect()
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     docs = [(r.doc_id, [*WORD.findall((r.text or "").translate(lower)), ""]) for r in odd_docs.collect()]
     counts = Counter(w for i, tokens in docs if i % 5 != 1 for w in tokens)
@@ -237,10 +237,16 @@ def test_scores_are_log_probabilities(odd_docs, no_docs):
     assert lm_scoring.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def _words_alone(spark, counted):
+    """Words and joints of texts of one word each, from ``(word, learned, seen)``."""
+    words = [(i, bytearray(w), n, m) for i, (w, n, m) in enumerate(counted)]
+    joints = [(-1 - i, int.from_bytes(b"\0\0\0 " + (w + b" ")[:3].ljust(3, b"\0"), "big"), n, m) for i, (w, n, m) in enumerate(counted)]
+    return (spark.createDataFrame(words, "hash long, word binary, learned long, seen long"),
+            spark.createDataFrame(joints, "hash long, joint long, learned long, seen long"))
+
+
 def test_next_bytes_share_one_probability(spark):
-    words = spark.createDataFrame([(i, bytearray(w), n, n) for i, (w, n) in enumerate([(b"the", 5), (b"then", 2), (b"of", 7), (b"a", 3)])],
-                                  "hash long, word binary, learned long, seen long")
-    short = lm_scoring.short_contexts(words)
+    short = lm_scoring.short_contexts(*_words_alone(spark, [(b"the", 5, 5), (b"then", 2, 2), (b"of", 7, 7), (b"a", 3, 3)]))
     for context in (b"\0\0\0 ", b"\0 th", b" the", b"zzzz"):
         keys = np.array([int.from_bytes(context, "big") << 8 | byte for byte in range(256)])
         assert (10 ** short.log10(keys, np.zeros(256), np.zeros(256))).sum() == pytest.approx(1)
@@ -249,11 +255,69 @@ def test_next_bytes_share_one_probability(spark):
 def test_rare_contexts_count_however_many_there_are(spark):
     # Made-up words: one very frequent, the others seldom.
     seldom = [f"{a}{b}{c}ing{a}".encode() for a in "bdfg" for b in "aeio" for c in "klmn"]
-    rows = [(0, bytearray(b"the"), 10**9, 10**9)] + [(i, bytearray(w), i % 3, 3) for i, w in enumerate(seldom, 1)]
-    words = spark.createDataFrame(rows, "hash long, word binary, learned long, seen long")
-    assert sum(lm_scoring.short_contexts(words).counts[4] < 1000) > 50
-    few, many = ({r.hash: r.spelled for r in lm_scoring.spelled_words(words, limit).collect()} for limit in (10**6, 10))
-    assert len(few) == len(rows) and many == pytest.approx(few)
+    parts = _words_alone(spark, [(b"the", 10**9, 10**9)] + [(w, i % 3, 3) for i, w in enumerate(seldom, 1)])
+    assert sum(lm_scoring.short_contexts(*parts).counts[4] < 1000) > 50
+    few, many = ({r.hash: r.spelled for r in lm_scoring.spelled_parts(*parts, limit).collect()} for limit in (10**6, 10))
+    assert len(few) == 2 * (len(seldom) + 1) and many == pytest.approx(few)
+
+
+def _plain_scores(training: list[str], texts: list[str]) -> list[float]:
+    """The scores of ``texts``, one byte after the other."""
+    discount = 0.5
+    follow = defaultdict(Counter)  # next bytes after up to four bytes, and after all that a word has so far
+    lines = Counter()
+
+    def steps(text):
+        """For every byte, in words: what stands before it in the text and in its word."""
+        before = b"\0\0\0 "
+        for word in text.split():
+            for at, byte in enumerate(word.encode() + b" "):
+                yield before, (b"word", word.encode()[:at]) if at > 2 else None, byte
+                before += bytes([byte])
+
+    for text in training:
+        lines.update(x for x in text.split("\n") if x.split())
+        for before, own, byte in steps(text):
+            for k in range(5):
+                follow[before[len(before) - k:]][byte] += 1
+            if own:
+                follow[own][byte] += 1
+
+    def log10(before, own, byte):
+        result, ruled_out = 0.0, set()
+        for context in [own] * bool(own) + [before[len(before) - k:] for k in range(4, -1, -1)]:
+            left = {b: n for b, n in follow[context].items() if b not in ruled_out}
+            if byte in left:
+                return result + math.log10((left[byte] - discount) / sum(left.values()))
+            if left:
+                result += math.log10(discount * len(left) / sum(left.values()))
+            ruled_out |= set(follow[context])
+        return result - math.log10(256 - len(ruled_out))
+
+    n_lines, n_words, n_texts = lines.total(), sum(len(t.split()) for t in training), len(training)
+    line_ends, text_ends = (n_lines + 0.5) / (n_lines + n_words + 1), (n_texts + 0.5) / (n_texts + n_lines + 1)
+    spell_line = (len(lines) + 0.5) / (n_lines + len(lines) + 1)
+    scores = []
+    for text in texts:
+        spelled, score = iter(steps(text)), math.log10(text_ends)
+        for line in (x for x in text.split("\n") if x.split()):
+            bytes_of_line = sum(len(w.encode()) + 1 for w in line.split())
+            by_words = sum(log10(*next(spelled)) for _ in range(bytes_of_line)) + len(line.split()) * math.log10(1 - line_ends)
+            likely = 10 ** by_words * line_ends * spell_line + lines[line] / n_lines * (1 - spell_line)
+            score += math.log10(likely) + math.log10(1 - text_ends)
+        scores.append(score)
+    return scores
+
+
+@pytest.mark.parametrize("limit", [10**6, 10])
+def test_scores_match_a_plain_loop(spark, limit, monkeypatch):
+    monkeypatch.setattr(lm_scoring.spelled_parts, "__defaults__", (limit,))
+    training = ["the river runs under the old stone bridge", "a stone under the bridge\nthe river", "old rivers run  a while\n\nthe river", "é漢 a"]
+    others = ["the river runs under", "under runs river the", "the river", "stony bridges\nthe river", "é x 漢漢", "a\nb"]
+    docs = spark.createDataFrame(list(enumerate(training + others)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") < len(training), frequent_parts=5).collect()}
+    assert [found[i] for i in range(len(found))] == pytest.approx(_plain_scores(training, training + others))
+    assert abs(found[4] - found[5]) > 0.1  # the same words in another order
 
 
 def test_top_k_matches_brute_force(spark):
