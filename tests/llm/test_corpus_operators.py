@@ -64,6 +64,26 @@ def test_mix_comes_near_the_target(spark):
         assert r.taken == pytest.approx(r.target, rel=0.01)
 
 
+def test_targets_are_reshared_until_none_is_above_its_limit(spark):
+    # Made-up sizes: b reaches its limit at once, and f only by what is shared again.
+    words = {"a": 400, "b": 3, "c": 90, "d": 150, "e": 200, "f": 78, None: 41}
+    rows = [(i, "w " * n, source) for i, (source, n) in enumerate(words.items())]
+    found = {r.doc_id: r.target for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    weights = {source: (1, 2, 3)[i % 3] for i, source in enumerate(words)}
+    targets, steps, left = {}, 0, sum(words.values())
+    while True:
+        free = [x for x in words if x not in targets]
+        shares = {x: left * weights[x] / sum(weights[y] for y in free) for x in free}
+        above = {x: 3 * words[x] for x in free if shares[x] > 3 * words[x]}
+        if not above:
+            break
+        targets |= above
+        left, steps = left - sum(above.values()), steps + 1
+    targets |= shares
+    assert steps > 1
+    assert [found[i] for i in range(len(rows))] == pytest.approx(list(targets[source] for source in words))
+
+
 def test_shards_are_even_and_gapless(odd_docs, no_docs):
     small = odd_docs.filter("doc_id != 104")
     rows = sharding.shard(small, shards=4, slot_rows=3).collect()
