@@ -14,8 +14,9 @@ again, so that only lines meet which agree in more than one place.  No pair with
 A change takes at most one different word from a line.  With all words in one order, the same for every line, two rewordings
 therefore share one of the first limit + 1 different words of each, so a line is filed under few of its words.  Rare words come
 first: a table of fixed size says roughly how often each occurs.  A change also flips at most two bits of a line's parity, which has one
-bit for each 64th of all words and tells most chance meetings without a look at the texts.  Lines that meet too many others there are filed again under
-runs of ``RUN`` words, of which a change breaks ``RUN``, rarest first.  Words are compared by 20 bits of their hashes.
+bit for each 64th of all words and tells most chance meetings without a look at the texts.  By the same count, rewordings share two of the
+first limit + 2 words, and three of the first limit + 3: where too many lines meet under one word, they are filed again under it and each
+later one, and so on.  Words are compared by 20 bits of their hashes.
 
 Null texts stay null, and empty ones empty.  Rows with equal key and text count as one and get equal results.  A text all of
 whose lines are repeats becomes empty.
@@ -35,8 +36,9 @@ MIN_CHARS = 20
 _MAP_BITS = 1 << 25  # 8 MB at most in every task
 BUCKET_LINES = 50  # lines filed under one segment up to which all are compared
 WORDS_A_CHANGE = 10
-RUN = 3
+SHARED_WORDS = 3  # rare words that lines must share to meet where fewer would bring too many together
 SLOTS = 1 << 18
+_FILL = [2**63 - SHARED_WORDS + i for i in range(1, SHARED_WORDS)]  # after all words in the common order
 LONG_WORD = 20  # mean characters a word from which a line counts as written without spaces
 
 
@@ -160,20 +162,6 @@ def _only_by_characters(line: Column, edits: int) -> Column:
     return (n <= 2 * edits * WORDS_A_CHANGE) | (F.length(line) > LONG_WORD * (n - 2 * edits))
 
 
-def _runs(words: Column) -> Column:
-    """A hash of every ``RUN`` words in a row, each once and in order; none for lines in which no word may change."""
-
-    def hashes(own: Column) -> Column:
-        each = F.transform(F.sequence(F.lit(0), F.size(own) - RUN), lambda i: F.xxhash64(*(F.get(own, i + k) for k in range(RUN))))
-        return F.when(F.size(own) >= WORDS_A_CHANGE, F.sort_array(F.array_distinct(each)))
-
-    return F.get(F.transform(F.array(words), hashes), F.lit(0))  # splits the line once, not for every run
-
-
-def _first_runs(runs: Column, n_words: Column) -> Column:
-    return F.slice(runs, F.lit(1), F.floor(n_words / WORDS_A_CHANGE).cast("int") * RUN + 1)
-
-
 def _rarity(lines: DataFrame) -> Column:
     """How often each slot of word hashes occurs: one byte for each of ``SLOTS``, on a logarithmic scale."""
     words = lines.select(_words(F.col("text")).alias("words")).filter(F.size("words") >= WORDS_A_CHANGE).select(F.explode("words").alias("word"))
@@ -185,11 +173,13 @@ def _rarity(lines: DataFrame) -> Column:
 
 
 def _rarest_words(words: Column, rarity: Column) -> Column:
-    """``keys``, the hashes of as many of a line's rarest words as it takes to share one with each rewording, and its ``parity``.
+    """``keys``, the hashes of as many of a line's rarest words as it takes to share ``SHARED_WORDS`` with each rewording, and its ``parity``.
 
-    Null for lines in which no word may change.
+    Lines with fewer different words all share the words in ``_FILL`` besides.  Null for lines in which no word may change.
     """
     one = F.lit(1).cast("bigint")
+    wanted = F.floor(F.size(words) / WORDS_A_CHANGE).cast("int") + SHARED_WORDS
+    fill = F.array(*(F.lit(x) for x in _FILL))
 
     def placed(code: Column) -> Column:
         level = F.ascii(F.substring(rarity, code.bitwiseAND(F.lit(SLOTS - 1)).cast("int") + 1, F.lit(1)).cast("string"))
@@ -198,8 +188,8 @@ def _rarest_words(words: Column, rarity: Column) -> Column:
     def described(codes: Column) -> Column:
         flip = F.aggregate(codes, F.lit(0).cast("bigint"), lambda bits, code: bits.bitwiseXOR(
             F.call_function("shiftleft", one, code.bitwiseAND(F.lit(63)).cast("int"))))
-        keys = F.slice(F.sort_array(F.array_distinct(codes)), F.lit(1), F.floor(F.size(codes) / WORDS_A_CHANGE).cast("int") + 1)
-        return F.struct(keys.alias("keys"), flip.alias("parity"))
+        keys = F.slice(F.sort_array(F.array_distinct(codes)), F.lit(1), wanted)
+        return F.struct(F.when(F.size(keys) < wanted, F.concat(keys, fill)).otherwise(keys).alias("keys"), flip.alias("parity"))
 
     codes = F.transform(F.transform(words, lambda w: F.xxhash64(w)), placed)
     return F.when(F.size(words) >= WORDS_A_CHANGE, F.get(F.transform(F.array(codes), described), F.lit(0)))
@@ -231,25 +221,29 @@ def _rewordings(lines: DataFrame, texts: DataFrame, bucket_lines: int) -> DataFr
 
     ``lines`` has ``line, first, n_words, words``, and ``texts`` finds ``line, text``.
     """
-    rows = lines.select("line", "n_words", "words.parity", F.explode("words.keys").alias("key"))
-    crowded = settle(rows.groupBy("key").count().filter(F.col("count") > bucket_lines).select("key"))
-    calm = rows.join(crowded, "key", "left_anti").withColumn("order", F.col("line"))
-    found = settle(_reworded(_meet(calm, calm, "order", "parity"), texts))
-    if crowded.isEmpty():
-        return found
-    busy = settle(rows.join(crowded, "key").select("line").distinct())
-    runs = settle(_wanted_texts(texts, busy).join(busy, "line").dropDuplicates(["line"])
-                  .select("line", F.explode(_runs(_words(F.col("text")))).alias("key")))
-    rarest = (runs.join(runs.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key")
-              .groupBy("line").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("runs"))
-              .join(lines.select("line", "first", "n_words"), "line")
-              .select("line", "first", "n_words", F.explode(_first_runs(F.col("runs"), F.col("n_words"))).alias("run")))
-    rows = settle(rarest.filter("run.n > 1").select("line", "first", "n_words", F.col("run.key").alias("key")))
+    about = ["line", "first", "n_words", "parity", "rare"]
+    rows = (lines.select("line", "first", "n_words", "words.parity", F.col("words.keys").alias("rare"), F.posexplode("words.keys").alias("at", "key"))
+            .filter(f"at <= floor(n_words / {WORDS_A_CHANGE})"))
+    met = None
+    for shared in range(1, SHARED_WORDS + 1):
+        crowded = settle(rows.groupBy("key").count().filter(F.col("count") > bucket_lines).select("key"))
+        calm = rows.join(crowded, "key", "left_anti")
+        pairs = _meet(calm, calm, "line", "parity")
+        met = pairs if met is None else met.unionByName(pairs)
+        if crowded.isEmpty():
+            return settle(_reworded(met, texts))
+        busy = rows.join(crowded, "key")
+        if shared < SHARED_WORDS:
+            # The next word that two lines share comes later in the common order.
+            rows = (busy.withColumnsRenamed({"at": "before", "key": "with"}).select(*about, "before", "with", F.posexplode("rare").alias("at", "word"))
+                    .filter("at > before").select(*about, "at", F.xxhash64("with", "word").alias("key")))
+    found = settle(_reworded(met, texts))
+    rows = settle(busy.select("line", "first", "n_words", "parity", "key"))
     # Most of a large group of rewordings are close to its first line, and need no look at the others.
-    heads = rows.groupBy("key").agg(F.min(F.struct("first", "line", "n_words")).alias("head")).select("key", "head.*")
-    near_head = settle(_reworded(_meet(heads, rows, "first"), texts))
+    heads = rows.groupBy("key").agg(F.min(F.struct("first", "line", "n_words", "parity")).alias("head")).select("key", "head.*")
+    near_head = settle(_reworded(_meet(heads, rows, "first", "parity"), texts))
     open_ = rows.join(near_head.select(F.col("b").alias("line")).distinct(), "line", "left_anti")
-    return found.unionByName(near_head).unionByName(_reworded(_meet(rows, open_, "first"), texts))
+    return found.unionByName(near_head).unionByName(_reworded(_meet(rows, open_, "first", "parity"), texts))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, text: str = "text", key: str = "doc_id",
