@@ -12,8 +12,8 @@ A segment that very many lines share would give too many pairs: there, the rest
 again, so that only lines meet which agree in more than one place.  No pair within the limit is missed.
 
 A change takes at most one different word from a line.  With all words in one order, the same for every line, two rewordings
-therefore share one of the first limit + 1 different words of each, so a line is filed under few of its words.  Rare words come
-first: a table of fixed size says roughly how often each occurs.  A change also flips at most two bits of a line's parity, which has one
+therefore share one of the first limit + 1 different words of each, so a line is filed under few of its words.  Long words come
+first, since they are rare as a rule.  A change also flips at most two bits of a line's parity, which has one
 bit for each 64th of all words and tells most chance meetings without a look at the texts.  By the same count, rewordings share two of the
 first limit + 2 words, and three of the first limit + 3: where too many lines meet under one word, they are filed again under it and each
 later one, and so on.  Words are compared by 20 bits of their hashes.
@@ -37,7 +37,7 @@ _MAP_BITS = 1 << 25  # 8 MB at most in every task
 BUCKET_LINES = 50  # lines filed under one segment up to which all are compared
 WORDS_A_CHANGE = 10
 SHARED_WORDS = 3  # rare words that lines must share to meet where fewer would bring too many together
-SLOTS = 1 << 18
+BROADCAST_KEYS = 1_000_000  # 8 bytes each
 _FILL = [2**63 - SHARED_WORDS + i for i in range(1, SHARED_WORDS)]  # after all words in the common order
 LONG_WORD = 20  # mean characters a word from which a line counts as written without spaces
 
@@ -156,43 +156,39 @@ def _words(line: Column) -> Column:
     return F.when(F.length(line) > LONG_WORD * F.size(words), F.split(line, "")).otherwise(words)
 
 
-def _only_by_characters(line: Column, edits: int) -> Column:
-    """Whether lines within ``edits`` characters of this one may be no rewordings: an edit can change two words."""
-    n = F.size(F.split(line, " "))
-    return (n <= 2 * edits * WORDS_A_CHANGE) | (F.length(line) > LONG_WORD * (n - 2 * edits))
+def _only_by_characters(length: Column, n: Column, edits: int) -> Column:
+    """Whether lines within ``edits`` characters of one with ``n`` words may be no rewordings: an edit can change two words."""
+    return (n <= 2 * edits * WORDS_A_CHANGE) | (length > LONG_WORD * (n - 2 * edits))
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """How often each slot of word hashes occurs: one byte for each of ``SLOTS``, on a logarithmic scale."""
-    words = lines.select(_words(F.col("text")).alias("words")).filter(F.size("words") >= WORDS_A_CHANGE).select(F.explode("words").alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(SLOTS - 1)).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-    level = F.least(F.floor(4 * F.log2(F.coalesce("n", F.lit(0)) + 1)), F.lit(126)) + 1
-    in_order = F.sort_array(F.collect_list(F.struct("id", F.lpad(F.hex(level), 2, "0").alias("level"))))
-    table = lines.sparkSession.range(SLOTS).join(counts, "id", "left").agg(F.unhex(F.array_join(F.transform(in_order, lambda x: x["level"]), "")))
-    return F.lit(bytes(table.first()[0]))
+def _ranked(word: Column) -> Column:
+    """A hash of a word that orders long words, which are rare as a rule, before short ones."""
+    rank = F.lit(127) - F.least(F.octet_length(word), F.lit(127))
+    return F.shiftleft(rank.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
 
-def _rarest_words(words: Column, rarity: Column) -> Column:
-    """``keys``, the hashes of as many of a line's rarest words as it takes to share ``SHARED_WORDS`` with each rewording, and its ``parity``.
+def _described(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """``line, place, keys, n_words, rare, parity`` of each of the ``lines`` (``line, place, text``).
 
-    Lines with fewer different words all share the words in ``_FILL`` besides.  Null for lines in which no word may change.
+    ``keys`` has the hashes for ``edits``, and ``rare`` those of as many of a line's rarest words as it takes to share
+    ``SHARED_WORDS`` with each rewording.  Lines with fewer different words all share the words in ``_FILL`` besides.
+    Null for lines too short, and ``rare`` for lines in which no word may change.
     """
-    one = F.lit(1).cast("bigint")
-    wanted = F.floor(F.size(words) / WORDS_A_CHANGE).cast("int") + SHARED_WORDS
-    fill = F.array(*(F.lit(x) for x in _FILL))
-
-    def placed(code: Column) -> Column:
-        level = F.ascii(F.substring(rarity, code.bitwiseAND(F.lit(SLOTS - 1)).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(code, 8))
-
-    def described(codes: Column) -> Column:
-        flip = F.aggregate(codes, F.lit(0).cast("bigint"), lambda bits, code: bits.bitwiseXOR(
-            F.call_function("shiftleft", one, code.bitwiseAND(F.lit(63)).cast("int"))))
-        keys = F.slice(F.sort_array(F.array_distinct(codes)), F.lit(1), wanted)
-        return F.struct(F.when(F.size(keys) < wanted, F.concat(keys, fill)).otherwise(keys).alias("keys"), flip.alias("parity"))
-
-    codes = F.transform(F.transform(words, lambda w: F.xxhash64(w)), placed)
-    return F.when(F.size(words) >= WORDS_A_CHANGE, F.get(F.transform(F.array(codes), described), F.lit(0)))
+    text, one = F.col("text"), F.lit(1).cast("bigint")
+    wanted = F.floor(F.col("n_words") / WORDS_A_CHANGE).cast("int") + SHARED_WORDS
+    parity = F.aggregate("codes", F.lit(0).cast("bigint"), lambda bits, code: bits.bitwiseXOR(
+        F.call_function("shiftleft", one, code.bitwiseAND(F.lit(63)).cast("int"))))
+    # Each step uses the columns of the one before more than once, so that none is computed twice.
+    return (lines.select("line", "place", "text", F.length(text).alias("length"), F.split(text, " ").alias("spaced"))
+            .select("line", "place", "text", "length", F.size("spaced").alias("n_spaced"),
+                    F.when(F.col("length") > LONG_WORD * F.size("spaced"), F.split(text, "")).otherwise(F.col("spaced")).alias("words"))
+            .select("line", "place", F.size("words").alias("n_words"),
+                    F.when((F.col("length") >= min_chars) & _only_by_characters(F.col("length"), F.col("n_spaced"), edits),
+                           F.array(*(_hash(text, way, edits) for way in _keys(edits)))).alias("keys"),
+                    F.when((F.col("length") >= min_chars) & (F.size("words") >= WORDS_A_CHANGE), F.transform("words", _ranked)).alias("codes"))
+            .select("line", "place", "n_words", "keys", parity.alias("parity"),
+                    F.slice(F.sort_array(F.array_distinct("codes")), F.lit(1), wanted).alias("rare"))
+            .withColumn("rare", F.when(F.size("rare") < wanted, F.concat("rare", F.array(*(F.lit(x) for x in _FILL)))).otherwise(F.col("rare"))))
 
 
 def _word_codes(words: Column) -> Column:
@@ -216,17 +212,22 @@ def _meet(ones: DataFrame, others: DataFrame, order: str, parity: str | None = N
     return one.join(two, "key").filter(f"p < q and abs(n - m) <= {limit} and bit_count(x ^ y) <= 2 * {limit}").select("a", "b")
 
 
+def _small(keys: DataFrame) -> DataFrame:
+    """The settled ``keys``, sent to every executor if they are few."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def _rewordings(lines: DataFrame, texts: DataFrame, bucket_lines: int) -> DataFrame:
     """Pairs ``a, b`` of rewordings, at least one with an earlier line for each line that has any.
 
-    ``lines`` has ``line, first, n_words, words``, and ``texts`` finds ``line, text``.
+    ``lines`` has ``line, first, n_words, rare, parity``, and ``texts`` finds ``line, text``.
     """
     about = ["line", "first", "n_words", "parity", "rare"]
-    rows = (lines.select("line", "first", "n_words", "words.parity", F.col("words.keys").alias("rare"), F.posexplode("words.keys").alias("at", "key"))
+    rows = (lines.select(*about, F.posexplode("rare").alias("at", "key"))
             .filter(f"at <= floor(n_words / {WORDS_A_CHANGE})"))
     met = None
     for shared in range(1, SHARED_WORDS + 1):
-        crowded = settle(rows.groupBy("key").count().filter(F.col("count") > bucket_lines).select("key"))
+        crowded = _small(settle(rows.groupBy("key").count().filter(F.col("count") > bucket_lines).select("key")))
         calm = rows.join(crowded, "key", "left_anti")
         pairs = _meet(calm, calm, "line", "parity")
         met = pairs if met is None else met.unionByName(pairs)
@@ -250,18 +251,13 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MI
                         bucket_lines: int = BUCKET_LINES) -> DataFrame:
     """``docs`` with repeated lines gone from the text, and ``n_lines`` and ``n_repeats``: the lines before, and those gone."""
     own = F.xxhash64(F.col(text))
-    line = F.col("text")
     lines = (docs.select(F.col(key).alias("key"), own.alias("row"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
              .filter(F.col("text").rlike(r"[^\t-\r ]"))
              .select("key", "row", "at", "text", F.xxhash64("text").alias("line")))
     places = F.struct("key", "row", "at")
-    long_enough = F.length(line) >= min_chars
-    keys = F.when(long_enough & _only_by_characters(line, edits), F.array(*(_hash(line, way, edits) for way in _keys(edits))))
-    words = _words(line)
-    distinct = stored(lines.select("line", places.alias("place"), keys.alias("keys"), F.size(words).alias("n_words"),
-                                   F.when(long_enough, _rarest_words(words, _rarity(lines))).alias("words"))
+    distinct = stored(_described(lines.select("line", places.alias("place"), "text"), edits, min_chars)
                       .groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"),
-                                           *(F.first(c).alias(c) for c in ("keys", "n_words", "words"))))
+                                           *(F.first(c).alias(c) for c in ("keys", "n_words", "rare", "parity"))))
     texts = lines.select("line", "text")
     similar = settle(_similar_lines(distinct.select("line", "keys"), texts, edits, bucket_lines)
                      .unionByName(_rewordings(distinct, texts, bucket_lines)))
