@@ -14,7 +14,7 @@ again, so that only lines meet which agree in more than one place.  No pair with
 A change takes at most one different word from a line.  With all words in one order, the same for every line, two rewordings
 therefore share one of the first limit + 1 different words of each, so a line is filed under few of its words.  Long words come
 first, since they are rare as a rule.  A change also flips at most two bits of a line's parity, which has one
-bit for each 64th of all words and tells most chance meetings without a look at the texts.  By the same count, rewordings share two of the
+bit for each 64th of all words (each 128th for long lines) and tells most chance meetings without a look at the texts.  By the same count, rewordings share two of the
 first limit + 2 words, and three of the first limit + 3: where too many lines meet under one word, they are filed again under it and each
 later one, and so on.  Words are compared by 20 bits of their hashes.
 
@@ -35,7 +35,9 @@ EDITS = 1
 MIN_CHARS = 20
 _MAP_BITS = 1 << 25  # 8 MB at most in every task
 BUCKET_LINES = 50  # lines filed under one segment up to which all are compared
+WORD_LINES = 16  # the same for lines under one rare word, of which each line has several
 WORDS_A_CHANGE = 10
+LONG_LINE = 80  # words from which one parity says too little
 SHARED_WORDS = 3  # rare words that lines must share to meet where fewer would bring too many together
 BROADCAST_KEYS = 1_000_000  # 8 bytes each
 _FILL = [2**63 - SHARED_WORDS + i for i in range(1, SHARED_WORDS)]  # after all words in the common order
@@ -168,7 +170,7 @@ def _ranked(word: Column) -> Column:
 
 
 def _described(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``line, place, keys, n_words, rare, parity`` of each of the ``lines`` (``line, place, text``).
+    """``line, place, keys, n_words, rare, parity, half_parity`` of each of the ``lines`` (``line, place, text``).
 
     ``keys`` has the hashes for ``edits``, and ``rare`` those of as many of a line's rarest words as it takes to share
     ``SHARED_WORDS`` with each rewording.  Lines with fewer different words all share the words in ``_FILL`` besides.
@@ -176,8 +178,12 @@ def _described(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """
     text, one = F.col("text"), F.lit(1).cast("bigint")
     wanted = F.floor(F.col("n_words") / WORDS_A_CHANGE).cast("int") + SHARED_WORDS
-    parity = F.aggregate("codes", F.lit(0).cast("bigint"), lambda bits, code: bits.bitwiseXOR(
-        F.call_function("shiftleft", one, code.bitwiseAND(F.lit(63)).cast("int"))))
+
+    def parity(codes: Column) -> Column:
+        return F.aggregate(codes, F.lit(0).cast("bigint"), lambda bits, code: bits.bitwiseXOR(
+            F.call_function("shiftleft", one, code.bitwiseAND(F.lit(63)).cast("int"))))
+
+    half = F.filter("codes", lambda code: code.bitwiseAND(F.lit(64)) != 0)
     # Each step uses the columns of the one before more than once, so that none is computed twice.
     return (lines.select("line", "place", "text", F.length(text).alias("length"), F.split(text, " ").alias("spaced"))
             .select("line", "place", "text", "length", F.size("spaced").alias("n_spaced"),
@@ -186,7 +192,8 @@ def _described(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
                     F.when((F.col("length") >= min_chars) & _only_by_characters(F.col("length"), F.col("n_spaced"), edits),
                            F.array(*(_hash(text, way, edits) for way in _keys(edits)))).alias("keys"),
                     F.when((F.col("length") >= min_chars) & (F.size("words") >= WORDS_A_CHANGE), F.transform("words", _ranked)).alias("codes"))
-            .select("line", "place", "n_words", "keys", parity.alias("parity"),
+            .select("line", "place", "n_words", "keys", parity(F.col("codes")).alias("parity"),
+                    F.when(F.col("n_words") >= LONG_LINE, parity(half)).otherwise(F.lit(0)).alias("half_parity"),
                     F.slice(F.sort_array(F.array_distinct("codes")), F.lit(1), wanted).alias("rare"))
             .withColumn("rare", F.when(F.size("rare") < wanted, F.concat("rare", F.array(*(F.lit(x) for x in _FILL)))).otherwise(F.col("rare"))))
 
@@ -203,13 +210,16 @@ def _reworded(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return _with_texts(settle(pairs.distinct()), texts, _word_codes(_words(F.col("text")))).filter(F.expr(f"levenshtein(x, y, {limit}) >= 0")).select("a", "b")
 
 
-def _meet(ones: DataFrame, others: DataFrame, order: str, parity: str | None = None) -> DataFrame:
+def _meet(ones: DataFrame, others: DataFrame, order: str) -> DataFrame:
     """Pairs ``a, b`` with a common ``key``, ``a`` first by the column ``order``, whose numbers of words and parities allow a rewording."""
-    bits = F.lit(0) if parity is None else F.col(parity)
-    one = ones.select("key", F.col("line").alias("a"), F.col("n_words").alias("n"), F.col(order).alias("p"), bits.alias("x"))
-    two = others.select("key", F.col("line").alias("b"), F.col("n_words").alias("m"), F.col(order).alias("q"), bits.alias("y"))
+    one = ones.select("key", F.col("line").alias("a"), F.col("n_words").alias("n"), F.col(order).alias("p"),
+                      F.col("parity").alias("x"), F.col("half_parity").alias("hx"))
+    two = others.select("key", F.col("line").alias("b"), F.col("n_words").alias("m"), F.col(order).alias("q"),
+                        F.col("parity").alias("y"), F.col("half_parity").alias("hy"))
     limit = f"floor(least(n, m) / {WORDS_A_CHANGE})"
-    return one.join(two, "key").filter(f"p < q and abs(n - m) <= {limit} and bit_count(x ^ y) <= 2 * {limit}").select("a", "b")
+    # Two long lines are compared in each half of their words.
+    flips = f"if(least(n, m) >= {LONG_LINE}, bit_count(hx ^ hy) + bit_count(x ^ hx ^ y ^ hy), bit_count(x ^ y))"
+    return one.join(two, "key").filter(f"p < q and abs(n - m) <= {limit} and {flips} <= 2 * {limit}").select("a", "b")
 
 
 def _small(keys: DataFrame) -> DataFrame:
@@ -220,31 +230,32 @@ def _small(keys: DataFrame) -> DataFrame:
 def _rewordings(lines: DataFrame, texts: DataFrame, bucket_lines: int) -> DataFrame:
     """Pairs ``a, b`` of rewordings, at least one with an earlier line for each line that has any.
 
-    ``lines`` has ``line, first, n_words, rare, parity``, and ``texts`` finds ``line, text``.
+    ``lines`` has ``line, first, n_words, rare, parity, half_parity``, and ``texts`` finds ``line, text``.
     """
-    about = ["line", "first", "n_words", "parity", "rare"]
+    about = ["line", "first", "n_words", "parity", "half_parity", "rare"]
     rows = (lines.select(*about, F.posexplode("rare").alias("at", "key"))
             .filter(f"at <= floor(n_words / {WORDS_A_CHANGE})"))
     met = None
     for shared in range(1, SHARED_WORDS + 1):
         crowded = _small(settle(rows.groupBy("key").count().filter(F.col("count") > bucket_lines).select("key")))
         calm = rows.join(crowded, "key", "left_anti")
-        pairs = _meet(calm, calm, "line", "parity")
+        pairs = _meet(calm, calm, "line")
         met = pairs if met is None else met.unionByName(pairs)
         if crowded.isEmpty():
             return settle(_reworded(met, texts))
         busy = rows.join(crowded, "key")
         if shared < SHARED_WORDS:
             # The next word that two lines share comes later in the common order.
-            rows = (busy.withColumnsRenamed({"at": "before", "key": "with"}).select(*about, "before", "with", F.posexplode("rare").alias("at", "word"))
-                    .filter("at > before").select(*about, "at", F.xxhash64("with", "word").alias("key")))
+            rows = (busy.withColumnsRenamed({"at": "before", "key": "with"})
+                    .select(*about, "before", "with", F.posexplode("rare").alias("at", "word"))
+                    .filter(f"at > before and at <= floor(n_words / {WORDS_A_CHANGE}) + {shared}").select(*about, "at", F.xxhash64("with", "word").alias("key")))
     found = settle(_reworded(met, texts))
-    rows = settle(busy.select("line", "first", "n_words", "parity", "key"))
+    rows = settle(busy.select("line", "first", "n_words", "parity", "half_parity", "key"))
     # Most of a large group of rewordings are close to its first line, and need no look at the others.
-    heads = rows.groupBy("key").agg(F.min(F.struct("first", "line", "n_words", "parity")).alias("head")).select("key", "head.*")
-    near_head = settle(_reworded(_meet(heads, rows, "first", "parity"), texts))
+    heads = rows.groupBy("key").agg(F.min(F.struct("first", "line", "n_words", "parity", "half_parity")).alias("head")).select("key", "head.*")
+    near_head = settle(_reworded(_meet(heads, rows, "first"), texts))
     open_ = rows.join(near_head.select(F.col("b").alias("line")).distinct(), "line", "left_anti")
-    return found.unionByName(near_head).unionByName(_reworded(_meet(rows, open_, "first", "parity"), texts))
+    return found.unionByName(near_head).unionByName(_reworded(_meet(rows, open_, "first"), texts))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, text: str = "text", key: str = "doc_id",
@@ -257,10 +268,10 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MI
     places = F.struct("key", "row", "at")
     distinct = stored(_described(lines.select("line", places.alias("place"), "text"), edits, min_chars)
                       .groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"),
-                                           *(F.first(c).alias(c) for c in ("keys", "n_words", "rare", "parity"))))
+                                           *(F.first(c).alias(c) for c in ("keys", "n_words", "rare", "parity", "half_parity"))))
     texts = lines.select("line", "text")
     similar = settle(_similar_lines(distinct.select("line", "keys"), texts, edits, bucket_lines)
-                     .unionByName(_rewordings(distinct, texts, bucket_lines)))
+                     .unionByName(_rewordings(distinct, texts, min(bucket_lines, WORD_LINES))))
     firsts = distinct.select("line", "first")
     late = (similar.join(firsts.withColumnsRenamed({"line": "a", "first": "of_a"}), "a").join(firsts.withColumnsRenamed({"line": "b", "first": "of_b"}), "b")
             .select(F.when(F.col("of_a") < F.col("of_b"), F.col("b")).otherwise(F.col("a")).alias("line")).distinct().withColumn("late", F.lit(True)))
