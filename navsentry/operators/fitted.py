@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from navsentry.operators import outliers
+from navsentry.operators.joins import by_fund
 from navsentry.operators.scoring import DETECTOR_FEATURES, DetectorParams, with_materiality, with_statistical_flag
 from navsentry.schemas import DETECTOR_MODELS
 
@@ -78,7 +79,7 @@ def fit_detectors(training_rows: DataFrame, params: DetectorParams = DetectorPar
         model = fit_fund(rows, params)
         return pd.DataFrame([[model.get(name) for name in names]], columns=names)
 
-    return training_rows.select("fund_id", "price_date", *DETECTOR_FEATURES).groupBy("fund_id").applyInPandas(fit, DETECTOR_MODELS)
+    return by_fund(training_rows.select("fund_id", "price_date", *DETECTOR_FEATURES)).groupBy("fund_id").applyInPandas(fit, DETECTOR_MODELS)
 
 
 def score_new_rows(rows: DataFrame, models: DataFrame, params: DetectorParams = DetectorParams()) -> DataFrame:
@@ -90,5 +91,5 @@ def score_new_rows(rows: DataFrame, models: DataFrame, params: DetectorParams =
             return pd.DataFrame(columns=schema.fieldNames(), dtype=object)
         return score_fund(new, None if model.empty else model.iloc[0].to_dict(), params)
 
-    scored = rows.groupBy("fund_id").cogroup(models.groupBy("fund_id")).applyInPandas(score, schema)
+    scored = by_fund(rows).groupBy("fund_id").cogroup(by_fund(models).groupBy("fund_id")).applyInPandas(score, schema)
     return with_statistical_flag(with_materiality(scored), params.z_threshold)

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from navsentry.schemas import LINEAGE, STORED_TABLES, ddl
+from navsentry.schemas import LINEAGE, ROW_GROUP_ROWS, STORED_TABLES, ddl
 from navsentry.session import checkpoint_dir, tables_root
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -151,7 +151,8 @@ class TableStore:
 
     def _write_plain(self, table: str, df: DataFrame) -> str:
         location = f"{self.path(table)}__{uuid.uuid4().hex}"
-        self._conform(table, df).write.mode("errorifexists").parquet(location)
+        options = {"parquet.block.row.count.limit": ROW_GROUP_ROWS[table]} if table in ROW_GROUP_ROWS else {}
+        self._conform(table, df).write.mode("errorifexists").options(**options).parquet(location)
         return location
 
     def replace_months(self, table: str, df: DataFrame, months: set[int]) -> None:

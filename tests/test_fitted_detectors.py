@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,16 @@ def test_stored_models_score_in_a_later_session_and_ignore_later_prices(spark):
     assert len(early) == 28 and len(again) == 60 + 30 and all(again[k] == r for k, r in early.items())
 
 
+def test_readers_take_few_models_into_memory_at_once(spark):
+    store = TableStore(spark, "fitted_detectors_size_test")
+    store.create("detector_models", schemas.DETECTOR_MODELS)
+    history = spark.createDataFrame(pd.concat([fund_rows(3, f) for f in range(100)]))
+    store.replace("detector_models", fitted.fit_detectors(history, scoring.DetectorParams(n_trees=2)).coalesce(1))
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in store.read("detector_models").inputFiles()]
+    groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(groups) == 100 and max(groups) <= 32
+
+
 def test_scores_do_not_depend_on_prices_after_the_split(spark, sf0001):
     scored = jobs.new_price_scoring(spark, sf0001).toPandas()
     screen = jobs.materiality_breach(spark, sf0001).filter("price_date > '2024-06-30'").toPandas()
