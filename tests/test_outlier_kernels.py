@@ -46,3 +46,18 @@ def test_grouped_call_keeps_order_and_other_columns():
     straight, turned = score(rows), score(rows.take(mixed))
     assert turned.equals(straight.take(mixed)) and straight.select(rows.column_names).equals(rows)
     assert np.array_equal(straight["raw_lof"].to_numpy(), outliers.local_outlier_factor_scores(x, 5))
+
+
+def test_nearest_places_of_distances_that_differ_in_the_last_digit():
+    dist = np.nextafter(np.full((3, 40), 0.7), np.random.default_rng(5).integers(0, 2, (3, 40)))
+    dist[2, :20] = np.inf
+    assert np.array_equal(outliers._smallest(dist, 6), np.argsort(dist, axis=1, kind="stable")[:, :6])
+
+
+def test_both_children_of_a_split_have_rows_beside_an_infinite_value():
+    x = np.random.default_rng(4).normal(size=(50, 2))
+    x[7, 0] = -np.inf
+    forest = outliers.grow_forest(x, n_trees=20)
+    split = np.flatnonzero(forest.feature >= 0)
+    reached = np.bincount(np.concatenate([np.arange(20), forest.child[split], forest.child[split] + 1]))
+    assert np.array_equal(reached, np.ones(len(forest.feature)))
