@@ -32,6 +32,9 @@ KEY = ["fund_id", "price_date"]
 # What people and models have added to an anomaly since it was found.
 FINISHED_WORK = ["anomaly_cause", "llm_rationale", "llm_confidence", "reviewed", "created_at"]
 
+# What flag counts and anomalies need of the scored rows.
+SCORES_KEPT = ["nav_id", *[c for c in scoring.ANOMALY_COLUMNS if c not in FINISHED_WORK]]
+
 
 class StageError(RuntimeError):
     """A stage failed; the tables of earlier stages stay written."""
@@ -52,10 +55,11 @@ def load_funds(store: TableStore, raw: RawTables) -> None:
 
 
 def load_panel(store: TableStore, raw: RawTables, run_time,
-               loaded: DataFrame | None = None) -> None:
+               loaded: DataFrame | None = None, featured: bool = False) -> None:
     """Store the panel built from the feed (or an already built ``loaded`` panel).
 
-    Fund-days stored before keep their ``created_at``.
+    Fund-days stored before keep their ``created_at``.  With ``featured`` the panel is stored with its features, as
+    ``compute_features`` would leave it, but written once.
     """
     built = loaded if loaded is not None else panel.nav_panel(raw.nav_prices, store.read("dim_fund"))
     rows = built.withColumns({
@@ -65,6 +69,8 @@ def load_panel(store: TableStore, raw: RawTables, run_time,
         "return_7d_avg": F.lit(None).cast("double"),
         "created_at": F.lit(run_time).cast("timestamp_ntz"),
     })
+    if featured:
+        rows = features.with_features(by_fund(rows))
     store.replace_carrying("fact_nav_pricing", rows, KEY, ["created_at"])
 
 
@@ -102,7 +108,7 @@ def detect_anomalies(store: TableStore, params: scoring.DetectorParams, run_time
     """Score the stored panel and make the flagged rows the anomaly table."""
     dim = store.read("dim_fund")
     rows = scoring.scoring_input(by_fund(store.read("fact_nav_pricing")), dim)
-    scored = store.materialize(scoring.score(rows, params))
+    scored = store.materialize(scoring.score(rows, params).select(*SCORES_KEPT))
     # Per-fund counts grow with the number of funds, so they go to a table;
     # only the total row reaches the log.
     store.create("flag_counts", FLAG_COUNTS)

@@ -95,6 +95,23 @@ def test_feed_stream_stops_and_goes_on(spark, sf0001):
     assert sorted(map(tuple, feed_stream.feed_completeness(state).collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_panel_is_stored_with_its_features_in_one_write(spark, sf0001):
+    raw, found = RawTables(spark, sf0001), []
+    for featured in (False, True):
+        store = _store(spark)
+        lifecycle.create_all(store)
+        pipeline.load_funds(store, raw)
+        pipeline.load_panel(store, raw, "2025-01-01 00:00:00", featured=featured)
+        if not featured:
+            pipeline.compute_features(store)
+        found.append(store.rows("fact_nav_pricing"))
+    apart, once = found
+    assert once.count() > 0 and once.filter("drawdown is not null").count() > 0
+    assert once.exceptAll(apart).isEmpty() and apart.exceptAll(once).isEmpty()
+    writes = spark.read.parquet(f"{store.root}/_snapshots").filter("table_name = 'fact_nav_pricing'")
+    assert writes.count() == 1
+
+
 def test_rationale_runs_resume_and_never_redo(spark, sf0001):
     from navsentry.operators import scoring
     from navsentry.plans import rationales
