@@ -70,6 +70,14 @@ def test_drawdown_against_trailing_peak(spark):
     assert dd == pytest.approx([0.0, 0.0, -0.1, 0.0])
 
 
+@pytest.mark.parametrize("window", [1, 7, 25, 60])
+def test_drawdown_over_long_windows_matches_a_plain_loop(spark, window):
+    navs = [None if i % 17 == 3 else 100.0 + (i * 37) % 41 - 0.3 * i for i in range(130)]
+    known = [[v for v in navs[max(0, i - window + 1):i + 1] if v is not None] for i in range(130)]
+    expected = [(v - max(seen)) / max(seen) if v is not None else None for v, seen in zip(navs, known, strict=True)]
+    assert _col(features.drawdown(_panel(spark, [0.0] * 130, navs=navs), window), "drawdown") == expected
+
+
 def test_warm_up_hides_all_four_features(spark):
     returns = [0.001 * ((i * 3) % 7 - 3) for i in range(30)]
     featured = features.with_features(_panel(spark, returns)).orderBy("price_date").collect()
