@@ -77,7 +77,9 @@ def merge_months(store: TableStore, won: DataFrame) -> DataFrame:
 def _replace_funds(store: TableStore, table: str, affected: DataFrame, rows: DataFrame) -> None:
     """Make ``rows`` all that a monthly table has of the ``affected`` funds, writing only months in which a row differs."""
     old = store.rows(table).join(affected, "fund_id", "left_semi")
-    content = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in old.columns if c != "created_at"]).alias("_content")
+    # A hash passes over NULLs, so what is missing counts by itself.
+    compared = [F.col(f.name).cast(f.dataType) for f in old.schema if f.name != "created_at"]
+    content = F.xxhash64(*compared, *[c.isNull() for c in compared]).alias("_content")
     both = old.select(*KEY, content).unionByName(rows.select(*KEY, content))
     months = months_in(both.groupBy(*KEY, "_content").agg(F.count(F.lit(1)).alias("n")).filter("n = 1"))
     if months:

@@ -76,3 +76,19 @@ def test_months_without_news_keep_their_files(spark, sf0001):
     assert sum(r.rows_before + r.inserted_rows for r in report) == panel.count()
     again = daily_update.merge_months(store, daily_update.winning_prices(store, late, TIME))
     assert again.filter("is_rewritten").count() == 0
+
+
+def test_an_anomaly_loses_a_text_of_one_zero_character(spark):
+    # A made-up row: its cause is the character that once stood for a missing one.
+    store = _store(spark)
+    store.create("fact_anomalies")
+    row = spark.createDataFrame([(1, 7, "\0")], "anomaly_id long, fund_id long, anomaly_cause string")
+    missing = [f for f in store.read("fact_anomalies").schema if f.name not in row.columns]
+    row = row.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing}).withColumn("price_date", F.lit("2024-03-01").cast("date"))
+    store.replace("fact_anomalies", row)
+    funds = row.select("fund_id")
+    daily_update._replace_funds(store, "fact_anomalies", funds, row.withColumn("anomaly_cause", F.lit(None).cast("string")))
+    assert [r.anomaly_cause for r in store.read("fact_anomalies").collect()] == [None]
+    files = store.folders("fact_anomalies")
+    daily_update._replace_funds(store, "fact_anomalies", funds, row.withColumns({"anomaly_cause": F.lit(None), "fund_id": F.col("fund_id").cast("int")}))
+    assert store.folders("fact_anomalies") == files
